@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vibralert.operators import decode, envelopes, outputs, profiles, scoring
 from vibralert.plans.bootstrap import ProfileSnapshot, save_profile_snapshot
-from vibralert.plans.grading import ALERT_KEYS, destinations, grade_records
+from vibralert.plans.grading import DESTINATIONS, destinations, grade_records
 from vibralert.schemas import AXES
 from vibralert.sinks.tables import read_table, write_table
 from vibralert.sources import tables
@@ -267,7 +267,7 @@ def write_destinations(graded: DataFrame, out_dir: str) -> dict:
     spark = graded.sparkSession
     staged = write_table(graded, f"{out_dir}/_graded")
     frames = destinations(spark.read.parquet(staged))
-    return {name: write_table(frame, f"{out_dir}/{name}") for name, frame in frames.items()}
+    return {name: write_table(frames[name], f"{out_dir}/{name}") for name in DESTINATIONS}
 
 
 def batch_backfill(spark: SparkSession, folder: str, out_dir=None) -> DataFrame:

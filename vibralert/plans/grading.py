@@ -18,6 +18,8 @@ from vibralert.schemas import AXES, PROFILE_ROLES
 ALERT_KEYS = ["partition", "offset", "deviceId", "msgID", "utcTime", "level"]
 DESTINATIONS = ("dashboard", "rejects", "alert_audit", "commands", "alert_posts")
 
+ALERT_COLUMNS = ALERT_KEYS + ["alert_id"]
+
 
 def grade_records(records: DataFrame, profiles: DataFrame, profile_rows=None) -> DataFrame:
     """Every topic record decoded and, when valid and profiled, graded.
@@ -57,8 +59,9 @@ def alert_part(graded: DataFrame) -> DataFrame:
 
 def destinations(graded: DataFrame) -> dict:
     """The five destination frames of a graded frame, by destination name."""
-    audit = audit_rows(alert_part(graded), ALERT_KEYS + ["alert_id"])
+    audit = audit_rows(alert_part(graded), ALERT_COLUMNS)
     return {
+        "alerts": alert_part(graded).select(*ALERT_COLUMNS),
         "dashboard": dashboard_records(valid_part(graded), keep=["partition", "offset"]),
         "rejects": graded.where(F.col("reject_reason").isNotNull()).select(
             "partition", "offset", "payload", "reject_reason"
