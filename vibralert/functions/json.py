@@ -21,15 +21,19 @@ STRICT_JSON = {
     "allowUnquotedControlChars": "false",
 }
 
-# Text that is one JSON object: an opening brace first and a closing brace
-# last, white space aside.  The reader stops after the first value, so this
-# also refuses text trailing the object.
-_OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*$"
+# White space JSON allows between tokens.
+JSON_WHITESPACE = " \t\n\r"
 
 
 def is_json_object_text(text: Column) -> Column:
-    """True when ``text`` has the outline of a single JSON object."""
-    return text.rlike(_OBJECT_TEXT)
+    """True when ``text`` opens with ``{`` and closes with ``}``, white space aside.
+
+    The JSON reader stops after the first complete value, so this also
+    refuses text trailing an object.  Only the two ends are inspected, which
+    keeps the check cheap on long payloads.
+    """
+    trimmed = F.trim(text, F.lit(JSON_WHITESPACE))
+    return trimmed.startswith(F.lit("{")) & trimmed.endswith(F.lit("}"))
 
 
 def parse_json_once(df: DataFrame, text: Column, schema: DataType, alias: str,

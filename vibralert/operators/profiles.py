@@ -119,20 +119,28 @@ def grade_profiles(lookup: DataFrame) -> DataFrame:
 
     ``lookup`` has the columns of ``replay_replies``.  The result has
     ``device_id``, ``deviceId`` (colon-free), the 18 ``<role>_<axis>`` doubles
-    and ``reason`` (null for an accepted profile).
+    and ``reason`` (null for an accepted profile).  The body is parsed once,
+    then each of the first three records once.
     """
     per_device = _per_device(lookup).withColumn("deviceId", colon_free(F.col("device_id")))
-    same_form = Window.partitionBy("deviceId")
-    records = _record_array(F.col("body"))
-    values = {}
-    for index, role in enumerate(PROFILE_ROLES):
-        rec = _record(F.get(records, index))
-        for axis in AXES:
-            values[f"{role}_{axis}"] = number_from_text(rec.getField(THRESHOLD_AXIS_FIELDS[axis]))
+    keep = list(per_device.columns)
+    parsed = per_device.select(
+        *keep, F.inline(F.array(F.struct(_record_array(F.col("body")).alias("_records"))))
+    )
+    roles = {role: _record(F.get(F.col("_records"), i)).alias(f"_{role}")
+             for i, role in enumerate(PROFILE_ROLES)}
+    split = parsed.select(*keep, "_records", F.inline(F.array(F.struct(*roles.values()))))
+    values = {
+        f"{role}_{axis}": number_from_text(F.col(f"_{role}").getField(THRESHOLD_AXIS_FIELDS[axis]))
+        for role in PROFILE_ROLES
+        for axis in AXES
+    }
     any_bad = None
     for value in values.values():
         cond = value.isNull()
         any_bad = cond if any_bad is None else (any_bad | cond)
+    records = F.col("_records")
+    same_form = Window.partitionBy("deviceId")
     reason = (
         F.when(F.col("answers") == 0, F.lit("no_reply"))
         .when((F.col("answers") > 1) | (F.count("*").over(same_form) > 1), F.lit("duplicate_profile"))
@@ -141,7 +149,7 @@ def grade_profiles(lookup: DataFrame) -> DataFrame:
         .when(F.size(records) < 3, F.lit("short_profile"))
         .when(any_bad, F.lit("bad_number"))
     )
-    return per_device.select(
+    return split.select(
         "device_id",
         "deviceId",
         *[value.alias(name) for name, value in values.items()],

@@ -31,8 +31,13 @@ def topic_filter(spark: SparkSession, folder: str, topic: str = decode.READINGS_
     return decode.topic_records(tables.messages(spark, folder), topic)
 
 
+def _records(spark, folder, topic=decode.READINGS_TOPIC):
+    """Topic records spread over the cores before the CPU-heavy decode."""
+    return tables.spread(topic_filter(spark, folder, topic))
+
+
 def _decoded(spark, folder, topic=decode.READINGS_TOPIC, keep=("partition", "offset")):
-    return decode.decode_payloads(topic_filter(spark, folder, topic), keep=list(keep))
+    return decode.decode_payloads(_records(spark, folder, topic), keep=list(keep))
 
 
 def decode_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +70,8 @@ def unwrap_envelopes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _envelope_decoded(spark, folder):
-    return envelopes.decode_envelopes(unwrap_envelopes(spark, folder))
+    lines = tables.spread(tables.envelopes(spark, folder))
+    return envelopes.decode_envelopes(envelopes.unwrap(lines))
 
 
 def envelope_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,7 +233,7 @@ def profile_level_changes(spark: SparkSession, folder: str,
 
 def _graded_records(spark, folder, snapshot=None):
     snap = snapshot or profile_snapshot(spark, folder)
-    return grade_records(topic_filter(spark, folder), snap.profiles(spark), snap.profile_rows)
+    return grade_records(_records(spark, folder), snap.profiles(spark), snap.profile_rows)
 
 
 def dashboard_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,6 +284,6 @@ def batch_backfill(spark: SparkSession, folder: str, out_dir=None) -> DataFrame:
     """
     out_dir = out_dir or new_work_dir(spark, "backfill")
     snap = profile_snapshot(spark, folder, f"{out_dir}/bootstrap")
-    graded = grade_records(topic_filter(spark, folder), snap.profiles(spark), snap.profile_rows)
+    graded = grade_records(_records(spark, folder), snap.profiles(spark), snap.profile_rows)
     paths = write_destinations(graded, out_dir)
     return read_table(spark, paths["alert_audit"])

@@ -39,12 +39,16 @@ def save_profile_snapshot(spark: SparkSession, lookup: DataFrame, work_dir: str)
 
     The replies are written first so the profile and refusal tables are both
     computed from the same saved answers, and a rerun over the same replies
-    writes the same snapshot.
+    writes the same snapshot.  The graded registry (one row per device) is
+    cached between the two writes.
     """
     replies_path = write_table(lookup, f"{work_dir}/threshold_lookup")
     saved = spark.read.parquet(replies_path)
-    graded = grade_profiles(saved)
-    profiles_path = write_table(accepted_profiles(graded), f"{work_dir}/profiles")
-    rejects_path = write_table(refused_devices(graded), f"{work_dir}/profile_rejects")
+    graded = grade_profiles(saved).cache()
+    try:
+        profiles_path = write_table(accepted_profiles(graded), f"{work_dir}/profiles")
+        rejects_path = write_table(refused_devices(graded), f"{work_dir}/profile_rejects")
+    finally:
+        graded.unpersist()
     rows = spark.read.parquet(profiles_path).count()
     return ProfileSnapshot(replies_path, profiles_path, rejects_path, rows)

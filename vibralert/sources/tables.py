@@ -30,3 +30,18 @@ def devices(spark: SparkSession, folder: str) -> DataFrame:
 
 def threshold_replies(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "threshold_replies"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over the cluster's cores when it arrives in fewer
+    partitions than there are cores.
+
+    Parquet splits a file only at row-group boundaries, so a small archive of
+    one large row group would otherwise be decoded by a single task.  Large
+    inputs already have at least as many splits as cores and pass through
+    untouched, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -19,6 +19,7 @@ from vibralert.plans.grading import DESTINATIONS, destinations, grade_records
 from vibralert.schemas import PROFILE_SCHEMA
 from vibralert.sinks.delivery import deliver_alert_posts, deliver_commands
 from vibralert.sinks.tables import write_batch
+from vibralert.sources.tables import spread
 
 
 @dataclass
@@ -58,7 +59,7 @@ class FanoutWriter:
     def __call__(self, records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
         profiles = spark.read.schema(PROFILE_SCHEMA).parquet(self.profiles_path)
-        graded = grade_records(records, profiles, self.profile_rows)
+        graded = grade_records(spread(records), profiles, self.profile_rows)
         graded = graded.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             frames = destinations(graded)
