@@ -118,11 +118,12 @@ def stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts the stream appended, graded against the saved profile snapshot."""
     work = new_work_dir(spark, "stream-alerts")
     snap = bootstrap(spark, folder, work)
-    q = jobs.start_alert_table_stream(replay_messages(spark, folder), snap.profiles_path,
-                                      snap.profile_rows, f"{work}/checkpoint", f"{work}/alerts",
-                                      trigger=AVAILABLE_NOW)
+    writer = FanoutWriter(snap.profiles_path, snap.profile_rows, f"{work}/out",
+                          destination_names=("alerts",))
+    q = jobs.start_fanout_stream(replay_messages(spark, folder), writer, f"{work}/checkpoint",
+                                 trigger=AVAILABLE_NOW)
     jobs.run_until_done(q)
-    return spark.read.parquet(f"{work}/alerts")
+    return read_table(spark, writer.path("alerts"))
 
 
 def _dry_run_writer(work: str, snap: ProfileSnapshot) -> FanoutWriter:
