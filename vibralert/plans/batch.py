@@ -18,7 +18,7 @@ from vibralert.sources import tables
 from vibralert.workspace import new_work_dir
 
 # The registry id whose profile scores every reading in shared-profile mode
-# (the single device the original application fetched thresholds for).
+# (one-profile mode grades every reading against this device's thresholds).
 DEFAULT_LAUNCH_DEVICE = "02:5E:FF:00:00:01"
 
 READING_KEYS = ["partition", "offset", "deviceId", "msgID", "utcTime"]
