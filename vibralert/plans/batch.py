@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vibralert.operators import decode, envelopes, outputs, profiles, scoring
 from vibralert.plans.bootstrap import ProfileSnapshot, save_profile_snapshot
-from vibralert.plans.grading import DESTINATIONS, destinations, grade_records
+from vibralert.plans.grading import DESTINATIONS, destinations, grade_records, stage
 from vibralert.schemas import AXES
 from vibralert.sinks.tables import read_table, write_table
 from vibralert.sources import tables
@@ -243,7 +243,7 @@ def dashboard_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _saved_destination(spark, folder, name):
-    frames = destinations(_graded_records(spark, folder))
+    frames = destinations(stage(_graded_records(spark, folder)))
     path = write_table(frames[name], f"{new_work_dir(spark, name)}/{name}")
     return spark.read.parquet(path)
 
@@ -266,12 +266,14 @@ def alert_posts(spark: SparkSession, folder: str) -> DataFrame:
 def write_destinations(graded: DataFrame, out_dir: str) -> dict:
     """Write the five destination tables of a graded frame, replacing earlier runs.
 
-    The graded frame is saved first, so each destination reads the decoded
-    and graded rows instead of parsing the source again, and a lost executor
-    re-reads saved files rather than recomputing the whole lineage.
+    The narrow stage is saved first, sorted by record kind within each
+    partition (a local sort, no shuffle): each destination then reads only the
+    columns and, through row-group statistics, mostly only the row groups of
+    its kind, instead of parsing the source again; a lost executor re-reads
+    saved files rather than recomputing the lineage.
     """
     spark = graded.sparkSession
-    staged = write_table(graded, f"{out_dir}/_graded")
+    staged = write_table(stage(graded).sortWithinPartitions("kind"), f"{out_dir}/_stage")
     frames = destinations(spark.read.parquet(staged))
     return {name: write_table(frames[name], f"{out_dir}/{name}") for name in DESTINATIONS}
 

@@ -2,16 +2,17 @@
 
 ``grade_records`` turns topic records into one wide frame: the decoded
 reading, its reject reason, the matched profile, deviations and level.
-``destinations`` projects that frame into the five outputs (dashboard
-records, rejects, alert audit, device commands, alert posts), so a batch
-table or a micro-batch is parsed and graded a single time.
+``stage`` narrows it to what the outputs need, and ``destinations`` projects
+the stage into the five outputs (dashboard records, rejects, alert audit,
+device commands, alert posts), so a batch table or a micro-batch is parsed
+and graded a single time.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vibralert.operators.decode import decode_payloads
-from vibralert.operators.outputs import audit_rows, command_rows, dashboard_records, post_rows
+from vibralert.operators.outputs import command_rows, dashboard_json, diagnostic, log_line, post_rows
 from vibralert.operators.scoring import alert_id, attach_profiles, grade_columns
 from vibralert.schemas import AXES, PROFILE_ROLES
 
@@ -44,26 +45,39 @@ def grade_records(records: DataFrame, profiles: DataFrame, profile_rows=None) ->
     )
 
 
-def valid_part(graded: DataFrame) -> DataFrame:
-    return graded.where(F.col("reject_reason").isNull())
+def stage(graded: DataFrame) -> DataFrame:
+    """The narrow per-record result every destination is projected from.
 
-
-def alert_part(graded: DataFrame) -> DataFrame:
-    """Alerts (level 1 or 2) with their ``alert_id``; the profile columns and
-    deviations stay attached for the diagnostic text."""
-    alerts = graded.where(F.col("level") > 0)
-    return alerts.withColumn(
-        "alert_id", alert_id(F.col("deviceId"), F.col("msgID"), F.col("utcTime"), F.col("level"))
+    Columns: ``partition, offset, payload`` (rejected rows only),
+    ``reject_reason``, ``deviceId, msgID, utcTime, level``, ``alert_id`` and
+    ``diagnostic`` (alerts only), ``dashboard`` (valid rows only) and ``kind``
+    (0 rejected, 1 valid, 2 alert).  Profile limits and deviations are used
+    for the diagnostic and then dropped, so a saved or persisted stage is much
+    narrower than the graded frame.
+    """
+    is_alert = F.coalesce(F.col("level") > 0, F.lit(False))
+    is_valid = F.col("reject_reason").isNull()
+    kind = F.when(~is_valid, F.lit(0)).when(is_alert, F.lit(2)).otherwise(F.lit(1))
+    return graded.select(
+        "partition", "offset", "payload", "reject_reason", "deviceId", "msgID", "utcTime", "level",
+        F.when(is_alert, alert_id(F.col("deviceId"), F.col("msgID"), F.col("utcTime"),
+                                  F.col("level"))).alias("alert_id"),
+        F.when(is_alert, diagnostic()).alias("diagnostic"),
+        F.when(is_valid, dashboard_json()).alias("dashboard"),
+        kind.alias("kind"),
     )
 
 
-def destinations(graded: DataFrame) -> dict:
-    """The five destination frames of a graded frame, by destination name."""
-    audit = audit_rows(alert_part(graded), ALERT_COLUMNS)
+def destinations(staged: DataFrame) -> dict:
+    """The destination frames of a staged frame, by destination name."""
+    alerts = staged.where(F.col("kind") == 2)
+    audit = alerts.select(*ALERT_COLUMNS, "diagnostic", log_line().alias("log_line"))
+    valid = staged.where(F.col("kind") >= 1)
     return {
-        "alerts": alert_part(graded).select(*ALERT_COLUMNS),
-        "dashboard": dashboard_records(valid_part(graded), keep=["partition", "offset"]),
-        "rejects": graded.where(F.col("reject_reason").isNotNull()).select(
+        "alerts": alerts.select(*ALERT_COLUMNS),
+        "dashboard": valid.select("partition", "offset", F.col("dashboard").alias("key"),
+                                  F.col("dashboard").alias("value")),
+        "rejects": staged.where(F.col("kind") == 0).select(
             "partition", "offset", "payload", "reject_reason"
         ),
         "alert_audit": audit,

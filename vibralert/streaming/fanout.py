@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vibralert.plans.grading import DESTINATIONS, destinations, grade_records
+from vibralert.plans.grading import DESTINATIONS, destinations, grade_records, stage
 from vibralert.schemas import PROFILE_SCHEMA
 from vibralert.sinks.delivery import deliver_alert_posts, deliver_commands
 from vibralert.sinks.tables import write_batch
@@ -59,10 +59,10 @@ class FanoutWriter:
     def __call__(self, records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
         profiles = spark.read.schema(PROFILE_SCHEMA).parquet(self.profiles_path)
-        graded = grade_records(spread(records), profiles, self.profile_rows)
-        graded = graded.persist(StorageLevel.MEMORY_AND_DISK)
+        staged = stage(grade_records(spread(records), profiles, self.profile_rows))
+        staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            frames = destinations(graded)
+            frames = destinations(staged)
             written = {}
             for name in self.destination_names:
                 written[name] = self.write_destination(name, frames[name], batch_id)
@@ -73,7 +73,7 @@ class FanoutWriter:
                 deliver_alert_posts(spark.read.parquet(written["alert_posts"]),
                                     d.transport_factory, d.url, d.user, d.password)
         finally:
-            graded.unpersist()
+            staged.unpersist()
 
 
 def records_of(messages: DataFrame, topic: str) -> DataFrame:
