@@ -168,26 +168,35 @@ def refused_devices(graded: DataFrame) -> DataFrame:
     return graded.where(F.col("reason").isNotNull()).select("device_id", "reason")
 
 
+def _launch_rows(profiles: DataFrame, launch_device: str):
+    """The launch device's profile rows (at most two are fetched)."""
+    chosen = profiles.where(F.col("deviceId") == colon_free(F.lit(launch_device)))
+    return chosen, chosen.limit(2).collect()
+
+
+def _require_one(rows, launch_device: str):
+    if len(rows) != 1:
+        raise ValueError(
+            f"launch device {launch_device!r} has {len(rows)} accepted profiles; exactly one is needed"
+        )
+
+
 def shared_profile(profiles: DataFrame, launch_device: str) -> DataFrame:
     """The one profile that scores every reading, chosen by a registry id.
 
     Raises ``ValueError`` when the device has no accepted profile, so nothing
     is scored without it.  The frame is a filter over the (small, keyed)
-    profile snapshot; only its row count is checked here.
+    profile snapshot.
     """
-    chosen = profiles.where(F.col("deviceId") == colon_free(F.lit(launch_device)))
-    found = chosen.limit(2).count()
-    if found != 1:
-        raise ValueError(
-            f"launch device {launch_device!r} has {found} accepted profiles; exactly one is needed"
-        )
+    chosen, rows = _launch_rows(profiles, launch_device)
+    _require_one(rows, launch_device)
     return chosen
 
 
-def profile_values(profile: DataFrame) -> dict:
-    """The 18 limits of a one-row profile as Python floats (checked to be one row)."""
-    rows = profile.limit(2).collect()
-    if len(rows) != 1:
-        raise ValueError(f"expected one profile row, found {len(rows)}")
+def shared_profile_values(profiles: DataFrame, launch_device: str) -> dict:
+    """The launch device's 18 limits as Python floats, fetched in one small job;
+    ``ValueError`` when the device has no accepted profile."""
+    _, rows = _launch_rows(profiles, launch_device)
+    _require_one(rows, launch_device)
     row = rows[0].asDict()
     return {name: row[name] for name in row if name != "deviceId"}

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from vibralert.schemas import AXES, PROFILE_ROLES
 
 # Profiles are broadcast to the readings when the snapshot has at most this
-# many rows (one row per device, about 160 bytes each); larger fleets use a
-# shuffle join, where adaptive execution splits a hot device's partition.
-BROADCAST_PROFILE_ROWS = 2_000_000
+# many rows: one row per device of 19 values, about 200 bytes in memory, so
+# at most about 100 MB per executor.  Larger fleets use a shuffle join, where
+# adaptive execution splits the partition of a hot device.
+BROADCAST_PROFILE_ROWS = 500_000
 
 
 def deviation(reading: Column, baseline: Column) -> Column:

@@ -146,7 +146,8 @@ def shared_profile(spark: SparkSession, folder: str, launch_device: str = DEFAUL
 # --- grading ----------------------------------------------------------------
 
 def _shared_graded(spark, folder, launch_device, snapshot=None):
-    values = profiles.profile_values(shared_profile(spark, folder, launch_device, snapshot))
+    snap = snapshot or profile_snapshot(spark, folder)
+    values = profiles.shared_profile_values(snap.profiles(spark), launch_device)
     return scoring.grade_shared(valid_readings(spark, folder), values, READING_KEYS)
 
 
@@ -216,7 +217,7 @@ def profile_level_changes(spark: SparkSession, folder: str,
     device's own profile through the (broadcast when small) profile join.
     """
     snap = profile_snapshot(spark, folder)
-    values = profiles.profile_values(profiles.shared_profile(snap.profiles(spark), launch_device))
+    values = profiles.shared_profile_values(snap.profiles(spark), launch_device)
     shared = scoring.grade_columns(scoring.shared_limits(values))["level"]
     readings = valid_readings(spark, folder).withColumn("shared_level", shared)
     graded = scoring.grade_per_device(
