@@ -28,3 +28,15 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
         reader = reader.schema(schema)
     df = reader.parquet(path)
     return df.drop("batch_id") if "batch_id" in df.columns else df
+
+
+def publish_to_kafka(records: DataFrame, topic: str, options: dict) -> None:
+    """Publish ``key, value`` text records to a Kafka topic as UTF-8 bytes.
+
+    ``options`` carries ``kafka.bootstrap.servers`` and any ``kafka.*``
+    security settings (for example SASL_SSL with PLAIN credentials supplied by
+    the caller).  The write fails as a whole when the producer reports an
+    error.
+    """
+    binary = records.selectExpr("CAST(key AS BINARY) AS key", "CAST(value AS BINARY) AS value")
+    binary.write.format("kafka").options(**options).option("topic", topic).save()

@@ -22,6 +22,34 @@ def _topic_list(topics) -> list:
     return [t for t in topics if t != ""]
 
 
+def kafka_source_options(brokers: str, topics, starting: str = "latest",
+                         fail_on_data_loss: bool = False, max_per_trigger=None,
+                         options=None) -> dict:
+    """Options of the Kafka source for a subscription.
+
+    ``startingOffsets`` takes effect only for a query without a checkpoint;
+    afterwards the checkpoint decides where reading resumes.  Consumer
+    settings go under the ``kafka.`` prefix, e.g. ``kafka.security.protocol``,
+    ``kafka.sasl.mechanism`` and ``kafka.sasl.jaas.config`` for an
+    authenticated cluster; ``groupIdPrefix`` names the consumer group.
+    """
+    if starting not in STARTING_POSITIONS:
+        raise ValueError(f"starting must be one of {STARTING_POSITIONS}, not {starting!r}")
+    wanted = _topic_list(topics)
+    if not brokers or not wanted:
+        raise ValueError("brokers and at least one topic are required")
+    out = {
+        "kafka.bootstrap.servers": brokers,
+        "subscribe": ",".join(wanted),
+        "startingOffsets": starting,
+        "failOnDataLoss": str(bool(fail_on_data_loss)).lower(),
+    }
+    if max_per_trigger:
+        out["maxOffsetsPerTrigger"] = str(int(max_per_trigger))
+    out.update(options or {})
+    return out
+
+
 def message_stream(
     spark: SparkSession,
     topics="sensor_raw",
@@ -49,20 +77,9 @@ def message_stream(
     if not wanted:
         raise ValueError("no topic to subscribe to")
     if source == "kafka":
-        if not brokers:
-            raise ValueError("brokers are required for the kafka source")
-        reader = (
-            spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", brokers)
-            .option("subscribe", ",".join(wanted))
-            .option("startingOffsets", starting)
-            .option("failOnDataLoss", str(bool(fail_on_data_loss)).lower())
-        )
-        if max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", int(max_per_trigger))
-        for key, value in (options or {}).items():
-            reader = reader.option(key, value)
-        stream = reader.load()
+        opts = kafka_source_options(brokers, wanted, starting, fail_on_data_loss,
+                                    max_per_trigger, options)
+        stream = spark.readStream.format("kafka").options(**opts).load()
     elif source == "files":
         if not folder:
             raise ValueError("folder is required for the files source")
