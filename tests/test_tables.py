@@ -8,6 +8,8 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from vibralert.operators.decode import REJECT_REASONS
+from vibralert.operators.profiles import PROFILE_REJECT_REASONS
 from vibralert.plans import batch
 from vibralert.plans.reference_sql import reference_sql
 from vibralert.schemas import AXES
@@ -38,6 +40,7 @@ def test_reject_reasons_match_plain_rules(spark, sf001, expected):
     got = Counter((r["partition"], r["offset"], r["reject_reason"])
                   for r in batch.reject_readings(spark, sf001).collect())
     assert got == want
+    assert {reason for _, _, reason in got} <= set(REJECT_REASONS)
 
 
 def test_valid_readings_match_plain_rules(spark, sf001, expected):
@@ -109,8 +112,10 @@ def test_alert_laws(spark, sf001):
 def test_profiles_and_rejects_partition_the_registry(spark, sf001):
     registry = {r["device_id"] for r in pq.read_table(f"{sf001}/devices.parquet").to_pylist()}
     accepted = {r["deviceId"] for r in batch.threshold_profiles(spark, sf001).collect()}
-    refused = [r["device_id"] for r in batch.profile_rejects(spark, sf001).collect()]
+    rejects = batch.profile_rejects(spark, sf001).collect()
+    refused = [r["device_id"] for r in rejects]
     assert len(refused) == len(set(refused))
+    assert {r["reason"] for r in rejects} <= set(PROFILE_REJECT_REASONS)
     for d in registry:
         assert (d.replace(":", "") in accepted) != (d in refused)
 

@@ -19,6 +19,7 @@ from vibralert.plans import batch
 from vibralert.plans.bootstrap import save_profile_snapshot
 from vibralert.schemas import PROFILE_SCHEMA
 from vibralert.sinks.delivery import SpoolSender
+from vibralert.sinks.tables import publish_to_kafka
 from vibralert.sources import tables
 from vibralert.sources.maintenance import DryRunTransport, HttpTransport, lookup_thresholds
 from vibralert.operators.profiles import threshold_requests
@@ -41,6 +42,8 @@ def _parser():
     b = sub.add_parser("backfill", help="grade a stored archive into the destination tables")
     b.add_argument("--tables", required=True, help="folder with sensor_messages, devices, threshold_replies")
     b.add_argument("--out", required=True, help="folder for the destination tables (replaced)")
+    b.add_argument("--brokers", help="also publish the dashboard records to Kafka")
+    b.add_argument("--dashboard-topic", default="dashboard")
 
     s = sub.add_parser("bootstrap", help="look up thresholds and save the profile snapshot")
     s.add_argument("--tables", required=True, help="folder with the devices registry export")
@@ -71,6 +74,9 @@ def main(argv=None):
     spark = SparkSession.builder.appName(f"vibralert-{args.command}").getOrCreate()
     if args.command == "backfill":
         batch.batch_backfill(spark, args.tables, out_dir=args.out)
+        if args.brokers:
+            dashboard = spark.read.parquet(f"{args.out.rstrip('/')}/dashboard").select("key", "value")
+            publish_to_kafka(dashboard, args.dashboard_topic, {"kafka.bootstrap.servers": args.brokers})
         return 0
     if args.command == "bootstrap":
         if args.recorded:

@@ -82,11 +82,6 @@ def decode_payloads(records: DataFrame, payload: str = "payload", keep=None) ->
     )
 
 
-def decoded_readings(records: DataFrame) -> DataFrame:
-    """Every record of ``topic_records`` with its decoded fields, valid or not."""
-    return decode_payloads(records, keep=["partition", "offset"]).drop("reject_reason")
-
-
 def valid_readings(decoded: DataFrame) -> DataFrame:
     """Rows of ``decode_payloads`` that passed validation (no reject reason)."""
     return decoded.where(F.col("reject_reason").isNull()).drop("reject_reason")

@@ -52,9 +52,6 @@ THRESHOLD_RECORD_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType()) for name in THRESHOLD_FIELDS]
 )
 
-READING_COLUMNS = ("deviceId", "msgID", "utcTime") + AXES
-
-
 def profile_columns():
     """Flat column names of a profile: baseline_<axis>, limit1_<axis>, limit2_<axis>."""
     return [f"{role}_{axis}" for role in PROFILE_ROLES for axis in AXES]
