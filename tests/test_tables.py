@@ -149,3 +149,17 @@ def test_backfill_equals_batch_destinations(spark, sf001, scratch):
     again = _rows(batch.batch_backfill(spark, sf001, out_dir=out))
     assert again == first
     assert _rows(spark.read.parquet(f"{out}/commands")) == _rows(batch.device_commands(spark, sf001))
+
+
+def test_device_alert_summary(spark, sf001):
+    want = {}
+    for r in batch.severity_per_device(spark, sf001).collect():
+        row = want.setdefault(r["deviceId"], {"readings": 0, 0: 0, 1: 0, 2: 0, "graded": False})
+        row["readings"] += 1
+        if r["level"] is not None:
+            row[r["level"]] += 1
+            row["graded"] = True
+    got = {r["deviceId"]: {"readings": r["readings"], 0: r["level0"], 1: r["level1"], 2: r["level2"],
+                           "graded": r["graded"]}
+           for r in batch.device_alert_summary(spark, sf001).collect()}
+    assert got == want

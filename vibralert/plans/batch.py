@@ -209,6 +209,24 @@ def unprofiled_devices(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def device_alert_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device: valid readings, readings at each level and whether it is graded.
+
+    A maintenance overview of which devices breach their limits and how often.
+    ``graded`` is false for devices without an accepted profile (all their
+    level counts are then 0).  Counting is partial before the shuffle, so a
+    hot device reaches its reducer as a few partial counts.
+    """
+    levels = severity_per_device(spark, folder)
+    return levels.groupBy("deviceId").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(F.col("level") == 0).alias("level0"),
+        F.count_if(F.col("level") == 1).alias("level1"),
+        F.count_if(F.col("level") == 2).alias("level2"),
+        F.max(F.col("level").isNotNull()).alias("graded"),
+    )
+
+
 def profile_level_changes(spark: SparkSession, folder: str,
                           launch_device: str = DEFAULT_LAUNCH_DEVICE) -> DataFrame:
     """Readings whose per-device level differs from the shared-profile level.
