@@ -117,3 +117,21 @@ def test_fanout_counts(spark, sf001):
 
 def test_envelope_stream_matches_batch(spark, sf001):
     assert rows(replay.envelope_stream(spark, sf001)) == rows(batch.envelope_alerts(spark, sf001))
+
+
+class AlwaysFails(FanoutWriter):
+    """A destination that rejects every write (made up for the test)."""
+
+    def write_destination(self, name, frame, batch_id):
+        raise Crash("made-up destination failure")
+
+
+def test_one_failed_stream_ends_the_job(spark, landing, snapshot, scratch):
+    failing = AlwaysFails(snapshot.profiles_path, snapshot.profile_rows, f"{scratch}/out")
+    slow = {"processingTime": "1 second"}
+    q1 = jobs.start_fanout_stream(stream(spark, landing), failing, f"{scratch}/ck1", trigger=slow)
+    q2 = jobs.start_console_stream(stream(spark, landing), f"{scratch}/ck2", sink="parquet",
+                                   path=f"{scratch}/display", trigger=slow)
+    with pytest.raises(RuntimeError, match="failed"):
+        jobs.run_together(spark, [q1, q2])
+    assert not q1.isActive and not q2.isActive

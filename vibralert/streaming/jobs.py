@@ -126,23 +126,26 @@ def run_until_done(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def run_together(spark, queries) -> None:
-    """Wait for all queries; when one fails, stop the others and raise.
+def run_together(spark, queries, poll_seconds: float = 0.5) -> None:
+    """Wait for all ``queries``; when one fails, stop the others and raise.
 
-    Queries that end normally (``availableNow``) are waited out one by one;
-    continuous queries keep this call blocking until one of them fails.
+    Each query is watched on its own (the session-wide ``awaitAnyTermination``
+    would also report failures of unrelated earlier queries).  Queries that
+    end normally (``availableNow``) are waited out; continuous queries keep
+    this call blocking until one of them fails.
     """
-    queries = list(queries)
-    pending = {q.id for q in queries}
+    pending = list(queries)
     try:
         while pending:
-            spark.streams.awaitAnyTermination()
-            for q in queries:
-                if q.id in pending and not q.isActive:
+            for q in list(pending):
+                try:
+                    done = q.awaitTermination(poll_seconds)
+                except Exception as err:
+                    raise RuntimeError(f"stream {q.name or q.id} failed") from err
+                if done or not q.isActive:
                     if q.exception() is not None:
                         raise RuntimeError(f"stream {q.name or q.id} failed: {q.exception()}")
-                    pending.discard(q.id)
-            spark.streams.resetTerminated()
+                    pending.remove(q)
     finally:
         for q in queries:
             if q.isActive:
