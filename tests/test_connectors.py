@@ -17,13 +17,14 @@ NOW = {"availableNow": True}
 def test_kafka_source_options():
     opts = kafka_source_options("b1:9092,b2:9092", "sensor_raw,other", "earliest",
                                 max_per_trigger=1000,
-                                options={"kafka.security.protocol": "SASL_SSL"})
+                                options={"kafka.security.protocol": "SASL_SSL"}, min_partitions=64)
     assert opts == {
         "kafka.bootstrap.servers": "b1:9092,b2:9092",
         "subscribe": "sensor_raw,other",
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
         "maxOffsetsPerTrigger": "1000",
+        "minPartitions": "64",
         "kafka.security.protocol": "SASL_SSL",
     }
     with pytest.raises(ValueError):
@@ -80,3 +81,16 @@ def test_display_stream_to_memory(spark, sf001, scratch):
                                   trigger=NOW)
     jobs.run_until_done(q)
     assert spark.table("display_rows").count() == batch.valid_readings(spark, sf001).count()
+
+
+def test_recommended_settings_never_override(spark):
+    from vibralert.settings import RECOMMENDED, apply_recommended
+
+    before = {k: spark.conf.get(k, None) for k in RECOMMENDED}
+    changed = apply_recommended(spark)
+    for key, value in before.items():
+        if value not in (None, ""):
+            assert key not in changed and spark.conf.get(key) == value
+    for key in changed:
+        if before[key] in (None, ""):
+            spark.conf.unset(key)

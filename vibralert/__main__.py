@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 
 from vibralert.plans import batch
 from vibralert.plans.bootstrap import save_profile_snapshot
+from vibralert.settings import apply_recommended
 from vibralert.schemas import PROFILE_SCHEMA
 from vibralert.sinks.delivery import SpoolSender
 from vibralert.sinks.tables import publish_to_kafka
@@ -66,12 +67,14 @@ def _parser():
     m.add_argument("--password-env", default="MAINTENANCE_PASSWORD")
     m.add_argument("--dry-run", action="store_true", help="record deliveries instead of sending")
     m.add_argument("--trigger-seconds", type=int, default=2)
+    m.add_argument("--max-records-per-batch", type=int, default=5_000_000)
     return p
 
 
 def main(argv=None):
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"vibralert-{args.command}").getOrCreate()
+    apply_recommended(spark)
     if args.command == "backfill":
         batch.batch_backfill(spark, args.tables, out_dir=args.out)
         if args.brokers:
@@ -113,8 +116,11 @@ def main(argv=None):
     writer = FanoutWriter(profiles_path, profile_rows, f"{out}/tables", command_sender=sender,
                           alert_delivery=delivery)
 
+    cores = spark.sparkContext.defaultParallelism
+
     def source():
-        return message_stream(spark, args.topics, args.starting, "kafka", brokers=args.brokers)
+        return message_stream(spark, args.topics, args.starting, "kafka", brokers=args.brokers,
+                              max_per_trigger=args.max_records_per_batch, min_partitions=cores)
 
     queries = [
         jobs.start_fanout_stream(source(), writer, f"{out}/checkpoints/alerts", trigger=trigger),

@@ -24,9 +24,14 @@ def _topic_list(topics) -> list:
 
 def kafka_source_options(brokers: str, topics, starting: str = "latest",
                          fail_on_data_loss: bool = False, max_per_trigger=None,
-                         options=None) -> dict:
+                         options=None, min_partitions=None, group_id_prefix=None) -> dict:
     """Options of the Kafka source for a subscription.
 
+    Readings are keyed by device, so a hot device fills one topic partition;
+    ``min_partitions`` (for example the cluster's core count) lets Spark split
+    large offset ranges of one topic partition over several tasks, and
+    ``max_per_trigger`` bounds the records of one micro-batch.
+
     ``startingOffsets`` takes effect only for a query without a checkpoint;
     afterwards the checkpoint decides where reading resumes.  Consumer
     settings go under the ``kafka.`` prefix, e.g. ``kafka.security.protocol``,
@@ -46,6 +51,10 @@ def kafka_source_options(brokers: str, topics, starting: str = "latest",
     }
     if max_per_trigger:
         out["maxOffsetsPerTrigger"] = str(int(max_per_trigger))
+    if min_partitions:
+        out["minPartitions"] = str(int(min_partitions))
+    if group_id_prefix:
+        out["groupIdPrefix"] = group_id_prefix
     out.update(options or {})
     return out
 
@@ -61,6 +70,7 @@ def message_stream(
     fail_on_data_loss: bool = False,
     max_per_trigger=None,
     options=None,
+    min_partitions=None,
 ) -> DataFrame:
     """A stream of message records of the listed topics (exact names).
 
@@ -78,7 +88,7 @@ def message_stream(
         raise ValueError("no topic to subscribe to")
     if source == "kafka":
         opts = kafka_source_options(brokers, wanted, starting, fail_on_data_loss,
-                                    max_per_trigger, options)
+                                    max_per_trigger, options, min_partitions)
         stream = spark.readStream.format("kafka").options(**opts).load()
     elif source == "files":
         if not folder:
