@@ -84,3 +84,23 @@ def test_spool_sender_records_calls(spark, scratch):
                                "device string, body string, message_id string, correlation_id string")
     deliver_commands(df, lambda: SpoolSender(f"{scratch}/spool"))
     assert spark.read.json(f"{scratch}/spool").count() == 3
+
+
+def test_concurrent_sends_deliver_each_row_once(spark, sf001, scratch):
+    outbox = batch.device_commands(spark, sf001)
+    deliver_commands(outbox, lambda: SpoolSender(f"{scratch}/cmds"), max_in_flight=8)
+    sent = spark.read.json(f"{scratch}/cmds").select("device", "body", "message_id", "correlation_id")
+    want = outbox.select("device", "body", "message_id", "correlation_id")
+    assert Counter(tuple(r) for r in sent.collect()) == Counter(tuple(r) for r in want.collect())
+    posts = batch.alert_posts(spark, sf001)
+    deliver_alert_posts(posts, lambda: DryRunTransport(f"{scratch}/posts"), "dry-run://alerts", "u", "p",
+                        max_in_flight=8)
+    bodies = [r["body"] for r in spark.read.json(f"{scratch}/posts").where("method = 'POST'").collect()]
+    assert Counter(bodies) == Counter(r["body"] for r in posts.collect())
+
+
+def test_concurrent_failure_fails_the_batch(spark, sf001, scratch):
+    posts = batch.alert_posts(spark, sf001)
+    with pytest.raises(Exception, match="status 500"):
+        deliver_alert_posts(posts, lambda: RefusingTransport(f"{scratch}/r"), "dry-run://alerts", "u", "p",
+                            max_in_flight=4)

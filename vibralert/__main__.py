@@ -68,6 +68,7 @@ def _parser():
     m.add_argument("--dry-run", action="store_true", help="record deliveries instead of sending")
     m.add_argument("--trigger-seconds", type=int, default=2)
     m.add_argument("--max-records-per-batch", type=int, default=5_000_000)
+    m.add_argument("--max-in-flight", type=int, default=16, help="concurrent alert posts per task")
     return p
 
 
@@ -111,7 +112,7 @@ def main(argv=None):
         delivery = AlertDelivery("dry-run://alerts", "", "", spool_transport)
     elif args.alert_url:
         delivery = AlertDelivery(args.alert_url, _secret(args.user_env), _secret(args.password_env),
-                                 HttpTransport)
+                                 HttpTransport, args.max_in_flight)
     trigger = {"processingTime": f"{args.trigger_seconds} seconds"}
     writer = FanoutWriter(profiles_path, profile_rows, f"{out}/tables", command_sender=sender,
                           alert_delivery=delivery)

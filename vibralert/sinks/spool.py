@@ -8,6 +8,7 @@ retries never write into the same file.
 
 import json
 import os
+import threading
 import uuid
 
 
@@ -27,6 +28,7 @@ class SpoolFile:
     def __init__(self, folder: str):
         self.folder = folder.rstrip("/")
         self._out = None
+        self._lock = threading.Lock()
 
     def _open(self):
         name = f"part-{uuid.uuid4().hex}.jsonl"
@@ -41,12 +43,15 @@ class SpoolFile:
         return filesystem.open_output_stream(f"{path}/{name}")
 
     def write(self, record: dict) -> None:
-        if self._out is None:
-            self._out = self._open()
-        self._out.write((json.dumps(record) + "\n").encode("utf-8"))
-        self._out.flush()
+        line = (json.dumps(record) + "\n").encode("utf-8")
+        with self._lock:
+            if self._out is None:
+                self._out = self._open()
+            self._out.write(line)
+            self._out.flush()
 
     def close(self) -> None:
-        if self._out is not None:
-            self._out.close()
-            self._out = None
+        with self._lock:
+            if self._out is not None:
+                self._out.close()
+                self._out = None

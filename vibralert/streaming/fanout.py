@@ -30,6 +30,7 @@ class AlertDelivery:
     user: str
     password: str
     transport_factory: object
+    max_in_flight: int = 1
 
 
 class FanoutWriter:
@@ -42,13 +43,15 @@ class FanoutWriter:
     """
 
     def __init__(self, profiles_path: str, profile_rows: int, out_dir: str,
-                 destination_names=DESTINATIONS, command_sender=None, alert_delivery=None):
+                 destination_names=DESTINATIONS, command_sender=None, alert_delivery=None,
+                 commands_in_flight: int = 1):
         self.profiles_path = profiles_path
         self.profile_rows = profile_rows
         self.out_dir = out_dir.rstrip("/")
         self.destination_names = tuple(destination_names)
         self.command_sender = command_sender
         self.alert_delivery = alert_delivery
+        self.commands_in_flight = commands_in_flight
 
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
@@ -67,11 +70,12 @@ class FanoutWriter:
             for name in self.destination_names:
                 written[name] = self.write_destination(name, frames[name], batch_id)
             if self.command_sender is not None and "commands" in written:
-                deliver_commands(spark.read.parquet(written["commands"]), self.command_sender)
+                deliver_commands(spark.read.parquet(written["commands"]), self.command_sender,
+                                 self.commands_in_flight)
             if self.alert_delivery is not None and "alert_posts" in written:
                 d = self.alert_delivery
                 deliver_alert_posts(spark.read.parquet(written["alert_posts"]),
-                                    d.transport_factory, d.url, d.user, d.password)
+                                    d.transport_factory, d.url, d.user, d.password, d.max_in_flight)
         finally:
             staged.unpersist()
 
