@@ -43,3 +43,51 @@ def python_decode(payload):
     if any(not NUMBER.match(fields[a]) for a in AXES):
         return "bad_number", fields
     return None, fields
+
+
+PROFILE_FIELDS = {"gyroX": "GYROX", "gyroY": "GYROY", "gyroZ": "GYROZ",
+                  "accX": "ACCX", "accY": "ACCY", "accZ": "ACCZ"}
+
+
+def python_profiles(registry, replies):
+    """(device_id -> reason or None, deviceId -> 18 values) by the profile rules."""
+    answers = {}
+    for device_id, status, body, replied_at in set(replies):
+        answers.setdefault(device_id, set()).add((status, body, replied_at))
+    forms = {}
+    for device_id in registry:
+        forms.setdefault(device_id.replace(":", ""), []).append(device_id)
+    reasons, profiles = {}, {}
+    for device_id in registry:
+        got = answers.get(device_id, set())
+        if not got:
+            reasons[device_id] = "no_reply"
+            continue
+        if len(got) > 1 or len(forms[device_id.replace(":", "")]) > 1:
+            reasons[device_id] = "duplicate_profile"
+            continue
+        status, body, _ = next(iter(got))
+        if status != 200:
+            reasons[device_id] = "http_error"
+            continue
+        try:
+            records = json.loads(body, parse_constant=_refuse_constant) if body is not None else None
+        except ValueError:
+            records = None
+        if not isinstance(records, list):
+            reasons[device_id] = "malformed_body"
+            continue
+        if len(records) < 3:
+            reasons[device_id] = "short_profile"
+            continue
+        values = {}
+        for role, record in zip(("baseline", "limit1", "limit2"), records[:3]):
+            for axis, key in PROFILE_FIELDS.items():
+                text = _as_text(record.get(key)) if isinstance(record, dict) else None
+                values[f"{role}_{axis}"] = _number(text) if text is not None and NUMBER.match(text) else None
+        if any(v is None for v in values.values()):
+            reasons[device_id] = "bad_number"
+            continue
+        reasons[device_id] = None
+        profiles[device_id.replace(":", "")] = values
+    return reasons, profiles

@@ -13,7 +13,7 @@ from vibralert.operators.profiles import PROFILE_REJECT_REASONS
 from vibralert.plans import batch
 from vibralert.plans.reference_sql import reference_sql
 from vibralert.schemas import AXES
-from tests.rules import _number, python_decode
+from tests.rules import _number, python_decode, python_profiles
 
 @pytest.fixture(scope="module")
 def topic_rows(sf001):
@@ -163,3 +163,17 @@ def test_device_alert_summary(spark, sf001):
                            "graded": r["graded"]}
            for r in batch.device_alert_summary(spark, sf001).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_profiles_match_plain_rules(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    registry = {r["device_id"] for r in pq.read_table(f"{folder}/devices.parquet").to_pylist()}
+    replies = [(r["device_id"], r["status"], r["body"], r["replied_at"])
+               for r in pq.read_table(f"{folder}/threshold_replies.parquet").to_pylist()]
+    reasons, want = python_profiles(registry, replies)
+    got_reasons = {r["device_id"]: r["reason"] for r in batch.profile_rejects(spark, folder).collect()}
+    assert got_reasons == {d: r for d, r in reasons.items() if r is not None}
+    got = {r["deviceId"]: {k: v for k, v in r.asDict().items() if k != "deviceId"}
+           for r in batch.threshold_profiles(spark, folder).collect()}
+    assert got == want
