@@ -48,7 +48,7 @@ def save_profile_snapshot(spark: SparkSession, lookup: DataFrame, work_dir: str)
     try:
         profiles_path = write_table(accepted_profiles(graded), f"{work_dir}/profiles")
         rejects_path = write_table(refused_devices(graded), f"{work_dir}/profile_rejects")
+        rows = accepted_profiles(graded).count()
     finally:
         graded.unpersist()
-    rows = spark.read.parquet(profiles_path).count()
     return ProfileSnapshot(replies_path, profiles_path, rejects_path, rows)
