@@ -94,3 +94,32 @@ def test_recommended_settings_never_override(spark):
     for key in changed:
         if before[key] in (None, ""):
             spark.conf.unset(key)
+
+
+def test_salted_join_spreads_a_hot_device(spark):
+    from vibralert.schemas import AXES, profile_columns
+
+    schema = "deviceId string, msgID string, utcTime string, " + ", ".join(f"{a} double" for a in AXES)
+    hot = [("HOT", str(i), f"t{i}", float(i), 0.0, 0.0, 0.0, 0.0, 1.0) for i in range(2000)]
+    readings = spark.createDataFrame(hot + [("COLD", "1", "t", 0.0, 0.0, 0.0, 0.0, 0.0, 1.0)], schema)
+    names = profile_columns()
+    profiles = spark.createDataFrame([("HOT", *[1.0] * len(names)), ("COLD", *[1.0] * len(names))],
+                                     "deviceId string, " + ", ".join(f"{n} double" for n in names))
+    side = profiles.select("deviceId", *names, F.lit(True).alias("_profiled"))
+    settings = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        joined = scoring.salted_join(readings, side).withColumn("_task", F.spark_partition_id())
+        hot_rows = joined.where("deviceId = 'HOT'")
+        tasks = hot_rows.select("_task").distinct().count()
+        matched = hot_rows.where(F.col("_profiled")).count()
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+    assert matched == 2000
+    assert tasks > 4

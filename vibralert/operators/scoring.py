@@ -17,6 +17,11 @@ from vibralert.schemas import AXES, PROFILE_ROLES
 # adaptive execution splits the partition of a hot device.
 BROADCAST_PROFILE_ROWS = 500_000
 
+# Buckets a device's readings are spread over in the shuffle-join fallback, so
+# a device sending a third of all readings still fills many tasks; each
+# profile row is copied once per bucket.
+JOIN_SALT_BUCKETS = 32
+
 
 def deviation(reading: Column, baseline: Column) -> Column:
     """Absolute deviation of a reading from its baseline, in double precision."""
@@ -90,8 +95,23 @@ def attach_profiles(readings: DataFrame, profiles: DataFrame, profile_rows=None)
     if profile_rows is None:
         profile_rows = profiles.count()
     if profile_rows <= BROADCAST_PROFILE_ROWS:
-        side = F.broadcast(side)
-    return readings.join(side, "deviceId", "left")
+        return readings.join(F.broadcast(side), "deviceId", "left")
+    return salted_join(readings, side)
+
+
+def salted_join(readings: DataFrame, side: DataFrame) -> DataFrame:
+    """Left join on ``deviceId`` with each device's readings spread over
+    ``JOIN_SALT_BUCKETS`` buckets.
+
+    The bucket is a hash of the reading's own fields (deterministic, so a
+    retried task sends every row to the same place); the profile side is
+    copied into every bucket, so each reading still meets exactly its
+    device's profile.
+    """
+    spread_key = F.pmod(F.xxhash64("utcTime", "msgID", *AXES), F.lit(JOIN_SALT_BUCKETS))
+    left = readings.withColumn("_bucket", spread_key.cast("int"))
+    right = side.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALT_BUCKETS - 1))))
+    return left.join(right, ["deviceId", "_bucket"], "left").drop("_bucket")
 
 
 def grade_per_device(readings: DataFrame, profiles: DataFrame, keep, profile_rows=None,
