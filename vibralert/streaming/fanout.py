@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vibralert.plans.grading import DESTINATIONS, destinations, grade_records, stage
 from vibralert.schemas import PROFILE_SCHEMA
@@ -79,9 +78,3 @@ class FanoutWriter:
         finally:
             staged.unpersist()
 
-
-def records_of(messages: DataFrame, topic: str) -> DataFrame:
-    """``partition, offset, payload`` of the records of one topic (exact name)."""
-    return messages.where(F.col("topic") == F.lit(topic)).select(
-        "partition", "offset", F.col("value").cast("string").alias("payload")
-    )

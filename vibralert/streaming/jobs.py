@@ -15,7 +15,7 @@ from vibralert.operators import decode, envelopes, outputs, scoring
 from vibralert.schemas import AXES, PROFILE_SCHEMA
 from vibralert.sinks.tables import write_batch
 from vibralert.sources.tables import spread
-from vibralert.streaming.fanout import FanoutWriter, records_of
+from vibralert.streaming.fanout import FanoutWriter
 
 CONSOLE_COLUMNS = ["partition", "offset", "deviceId", "utcTime", *AXES]
 ALERT_COLUMNS = ["partition", "offset", "deviceId", "msgID", "utcTime", "level", "alert_id"]
@@ -39,7 +39,7 @@ def _start(frame, checkpoint, sink, path=None, trigger=None, query_name=None, op
 
 def _valid(messages: DataFrame, topic: str) -> DataFrame:
     return decode.valid_readings(
-        decode.decode_payloads(records_of(messages, topic), keep=["partition", "offset"])
+        decode.decode_payloads(decode.topic_records(messages, topic), keep=["partition", "offset"])
     )
 
 
@@ -58,7 +58,8 @@ def start_console_stream(messages: DataFrame, checkpoint: str, sink: str = "cons
 def start_reject_stream(messages: DataFrame, checkpoint: str, path: str,
                         topic=decode.READINGS_TOPIC, trigger=None) -> StreamingQuery:
     """Quarantine of damaged records, appended per micro-batch; never stops for them."""
-    decoded = decode.decode_payloads(records_of(messages, topic), keep=["partition", "offset", "payload"])
+    records = decode.topic_records(messages, topic)
+    decoded = decode.decode_payloads(records, keep=["partition", "offset", "payload"])
     return _start(decode.rejected_records(decoded), checkpoint, "parquet", path, trigger)
 
 
@@ -92,7 +93,8 @@ def start_alert_table_stream(messages: DataFrame, profiles_path: str, profile_ro
 def start_fanout_stream(messages: DataFrame, writer: FanoutWriter, checkpoint: str,
                         topic=decode.READINGS_TOPIC, trigger=None) -> StreamingQuery:
     """The alert query: every micro-batch graded once and routed by ``writer``."""
-    return _writer(records_of(messages, topic), checkpoint, trigger).foreachBatch(writer).start()
+    records = decode.topic_records(messages, topic)
+    return _writer(records, checkpoint, trigger).foreachBatch(writer).start()
 
 
 def start_envelope_stream(lines: DataFrame, profiles_path: str, profile_rows: int,
@@ -110,7 +112,9 @@ def start_envelope_stream(lines: DataFrame, profiles_path: str, profile_rows: in
                 decode.valid_readings(decoded), profiles,
                 keep=["sequenceNumber", "deviceId", "msgID", "utcTime"], profile_rows=profile_rows,
             )
-            alerts = scoring.raise_alerts(graded, ["sequenceNumber", "deviceId", "msgID", "utcTime", "level"])
+            alerts = scoring.raise_alerts(
+                graded, ["sequenceNumber", "deviceId", "msgID", "utcTime", "level"]
+            )
             write_batch(alerts, f"{out_dir}/alerts", batch_id)
         finally:
             decoded.unpersist()
