@@ -24,6 +24,7 @@ device = st.text(alphabet="0123456789ABCDEFabcdef:- ", min_size=0, max_size=17)
 
 @st.composite
 def payload(draw):
+    """A made-up reading payload, sometimes deliberately damaged."""
     fields = {"deviceId": draw(st.one_of(device, st.none())),
               "msgID": draw(st.one_of(st.text(max_size=5), st.none())),
               "utctime": draw(st.one_of(st.text(max_size=25), st.none()))}

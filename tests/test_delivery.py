@@ -59,6 +59,7 @@ def test_failed_send_fails_the_batch(spark, sf001):
 def test_alert_posts_carry_session_credentials(spark, sf001, scratch):
     outbox = batch.alert_posts(spark, sf001)
     spool = f"{scratch}/sent"
+    # The user name and password below are made up for the test.
     deliver_alert_posts(outbox, lambda: DryRunTransport(spool), "dry-run://alerts", "ops", "s3cret")
     sent = spark.read.json(spool).collect()
     auth = "Basic " + base64.b64encode(b"ops:s3cret").decode()

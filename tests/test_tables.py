@@ -177,3 +177,22 @@ def test_profiles_match_plain_rules(spark, data_dir, scale):
     got = {r["deviceId"]: {k: v for k, v in r.asDict().items() if k != "deviceId"}
            for r in batch.threshold_profiles(spark, folder).collect()}
     assert got == want
+
+
+def test_replacing_refuses_foreign_folders(spark, scratch):
+    import os
+
+    from vibralert.sinks.tables import write_table
+
+    target = f"{scratch}/table"
+    write_table(spark.range(3), target)
+    write_table(spark.range(5), target)
+    assert spark.read.parquet(target).count() == 5
+    foreign = f"{scratch}/notes"
+    os.makedirs(foreign)
+    # A made-up file standing for someone else's data in the target folder.
+    with open(f"{foreign}/readme.txt", "w") as handle:
+        handle.write("kept")
+    with pytest.raises(ValueError, match="refusing to replace"):
+        write_table(spark.range(1), foreign)
+    assert os.path.exists(f"{foreign}/readme.txt")

@@ -2,14 +2,47 @@
 
 Batch runs replace a table as a whole; stream micro-batches replace only
 their own ``batch_id=<n>`` partition, so a replayed micro-batch rewrites its
-rows instead of adding copies.
+rows instead of adding copies.  A folder is only ever replaced when it holds
+nothing but a table Spark wrote (part files, commit markers, batch
+partitions); anything else there is refused, never deleted.
 """
 
+import fnmatch
+
 from pyspark.sql import DataFrame, SparkSession
 
+# Entry names a Spark-written Parquet table folder may contain.
+TABLE_ENTRY_PATTERNS = ("part-*", ".part-*", "_SUCCESS", "._SUCCESS.crc", "_committed_*",
+                        "_started_*", "batch_id=*", "_temporary")
+
+
+def _entries(spark: SparkSession, path: str):
+    """Names in folder ``path``, or None when it does not exist."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    if not fs.getFileStatus(hpath).isDirectory():
+        return [hpath.getName()]
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise unless ``path`` is absent or holds only a Spark-written table."""
+    names = _entries(spark, path)
+    if names is None:
+        return
+    strangers = [n for n in names if not any(fnmatch.fnmatch(n, p) for p in TABLE_ENTRY_PATTERNS)]
+    if strangers:
+        raise ValueError(
+            f"refusing to replace {path}: it holds {strangers[:3]}, not a table written here"
+        )
+
 
 def write_table(df: DataFrame, path: str) -> str:
-    """Write ``df`` as Parquet at ``path``, replacing what was there."""
+    """Write ``df`` as Parquet at ``path``, replacing an earlier table there."""
+    check_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
     return path
 
@@ -17,6 +50,7 @@ def write_table(df: DataFrame, path: str) -> str:
 def write_batch(df: DataFrame, path: str, batch_id: int) -> str:
     """Write one micro-batch's rows under ``path/batch_id=<n>``, replacing only them."""
     target = f"{path.rstrip('/')}/batch_id={int(batch_id)}"
+    check_replaceable(df.sparkSession, target)
     df.write.mode("overwrite").parquet(target)
     return target
 
