@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vibralert.operators import decode, envelopes, outputs, profiles, scoring
-from vibralert.plans.bootstrap import ProfileSnapshot, save_profile_snapshot
+from vibralert.plans.bootstrap import ProfileSnapshot, save_profile_snapshot, save_profiles_only
 from vibralert.plans.grading import DESTINATIONS, destinations, grade_records, stage
 from vibralert.schemas import AXES
 from vibralert.sinks.tables import read_table, write_table
@@ -91,7 +91,7 @@ def envelope_rejects(spark: SparkSession, folder: str, work_dir=None) -> DataFra
 
 def envelope_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts of readings unwrapped from envelopes, graded per device."""
-    snap = profile_snapshot(spark, folder)
+    snap = grading_profiles(spark, folder)
     readings = envelope_readings(spark, folder)
     graded = scoring.grade_per_device(
         readings, snap.profiles(spark),
@@ -126,9 +126,15 @@ def profile_snapshot(spark: SparkSession, folder: str, work_dir=None) -> Profile
     return save_profile_snapshot(spark, recorded_lookup(spark, folder), work_dir)
 
 
+def grading_profiles(spark: SparkSession, folder: str, work_dir=None) -> ProfileSnapshot:
+    """Save only the accepted profiles, which is all a grading job reads."""
+    work_dir = work_dir or new_work_dir(spark, "profiles")
+    return save_profiles_only(spark, recorded_lookup(spark, folder), work_dir)
+
+
 def threshold_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """One baseline and two limit sets per device with a usable reply (saved snapshot)."""
-    return profile_snapshot(spark, folder).profiles(spark)
+    return grading_profiles(spark, folder).profiles(spark)
 
 
 def profile_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,14 +145,14 @@ def profile_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def shared_profile(spark: SparkSession, folder: str, launch_device: str = DEFAULT_LAUNCH_DEVICE,
                    snapshot=None) -> DataFrame:
     """The launch device's profile; an error when it has none."""
-    snap = snapshot or profile_snapshot(spark, folder)
+    snap = snapshot or grading_profiles(spark, folder)
     return profiles.shared_profile(snap.profiles(spark), launch_device)
 
 
 # --- grading ----------------------------------------------------------------
 
 def _shared_graded(spark, folder, launch_device, snapshot=None):
-    snap = snapshot or profile_snapshot(spark, folder)
+    snap = snapshot or grading_profiles(spark, folder)
     values = profiles.shared_profile_values(snap.profiles(spark), launch_device)
     return scoring.grade_shared(valid_readings(spark, folder), values, READING_KEYS)
 
@@ -172,7 +178,7 @@ def shared_profile_alerts(spark: SparkSession, folder: str,
 
 
 def _per_device_graded(spark, folder, snapshot=None):
-    snap = snapshot or profile_snapshot(spark, folder)
+    snap = snapshot or grading_profiles(spark, folder)
     return scoring.grade_per_device(
         valid_readings(spark, folder), snap.profiles(spark), keep=READING_KEYS + list(AXES),
         profile_rows=snap.profile_rows,
@@ -234,7 +240,7 @@ def profile_level_changes(spark: SparkSession, folder: str,
     Both levels come from one pass: the shared profile as constants and the
     device's own profile through the (broadcast when small) profile join.
     """
-    snap = profile_snapshot(spark, folder)
+    snap = grading_profiles(spark, folder)
     values = profiles.shared_profile_values(snap.profiles(spark), launch_device)
     shared = scoring.grade_columns(scoring.shared_limits(values))["level"]
     readings = valid_readings(spark, folder).withColumn("shared_level", shared)
@@ -251,7 +257,7 @@ def profile_level_changes(spark: SparkSession, folder: str,
 # --- destinations -------------------------------------------------------------
 
 def _graded_records(spark, folder, snapshot=None):
-    snap = snapshot or profile_snapshot(spark, folder)
+    snap = snapshot or grading_profiles(spark, folder)
     return grade_records(_records(spark, folder), snap.profiles(spark), snap.profile_rows)
 
 

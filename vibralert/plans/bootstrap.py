@@ -19,9 +19,9 @@ from vibralert.sinks.tables import write_table
 class ProfileSnapshot:
     """Saved outputs of one bootstrap run."""
 
-    replies_path: str
+    replies_path: object
     profiles_path: str
-    rejects_path: str
+    rejects_path: object
     profile_rows: int
 
     def profiles(self, spark: SparkSession) -> DataFrame:
@@ -52,3 +52,18 @@ def save_profile_snapshot(spark: SparkSession, lookup: DataFrame, work_dir: str)
     finally:
         graded.unpersist()
     return ProfileSnapshot(replies_path, profiles_path, rejects_path, rows)
+
+
+def save_profiles_only(spark: SparkSession, lookup: DataFrame, work_dir: str) -> ProfileSnapshot:
+    """Save just the accepted profiles, for jobs that only grade readings.
+
+    The lookup is read straight from its inputs; replies and refusals are
+    not kept (``save_profile_snapshot`` keeps them).
+    """
+    graded = grade_profiles(lookup).cache()
+    try:
+        profiles_path = write_table(accepted_profiles(graded), f"{work_dir}/profiles")
+        rows = accepted_profiles(graded).count()
+    finally:
+        graded.unpersist()
+    return ProfileSnapshot(None, profiles_path, None, rows)
