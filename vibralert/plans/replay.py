@@ -117,7 +117,7 @@ def stream_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 def stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts the stream appended, graded against the saved profile snapshot."""
     work = new_work_dir(spark, "stream-alerts")
-    snap = bootstrap(spark, folder, work)
+    snap = batch.grading_profiles(spark, folder, f"{work}/snapshot")
     writer = FanoutWriter(snap.profiles_path, snap.profile_rows, f"{work}/out",
                           destination_names=("alerts",))
     q = jobs.start_fanout_stream(replay_messages(spark, folder), writer, f"{work}/checkpoint",
@@ -162,7 +162,7 @@ def alert_stream(spark: SparkSession, folder: str) -> DataFrame:
 def stream_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Rows each destination received from the alert stream."""
     work = new_work_dir(spark, "fanout")
-    snap = bootstrap(spark, folder, work)
+    snap = batch.grading_profiles(spark, folder, f"{work}/snapshot")
     writer = FanoutWriter(snap.profiles_path, snap.profile_rows, f"{work}/out")
     q = jobs.start_fanout_stream(replay_messages(spark, folder), writer, f"{work}/checkpoint",
                                  trigger=AVAILABLE_NOW)
