@@ -9,6 +9,7 @@ the session's shared checkpoint folder and return what was written.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vibralert.functions.time import device_time, seconds_between
 from vibralert.operators import decode, envelopes, outputs, profiles, scoring
 from vibralert.plans.bootstrap import ProfileSnapshot, save_profile_snapshot, save_profiles_only
 from vibralert.plans.grading import DESTINATIONS, destinations, grade_records, stage
@@ -233,6 +234,34 @@ def device_alert_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def clock_skew_readings(spark: SparkSession, folder: str, late_after_seconds: float = 600.0,
+                        ahead_after_seconds: float = 60.0) -> DataFrame:
+    """Valid readings whose device clock disagrees with the broker's time.
+
+    ``lag_seconds`` is broker time minus device time: readings delivered more
+    than ``late_after_seconds`` after they were taken are ``late`` (queued or
+    replayed), readings stamped more than ``ahead_after_seconds`` after the
+    broker received them are ``ahead`` (a device clock running fast).
+    Readings whose time text is in no known form are left out.  Grading never
+    depends on this; it is a data-quality report for the device fleet.
+    """
+    messages = tables.messages(spark, folder)
+    records = messages.where(F.col("topic") == F.lit(decode.READINGS_TOPIC)).select(
+        "partition", "offset", F.col("value").cast("string").alias("payload"),
+        F.col("timestamp").alias("broker_time"),
+    )
+    decoded = decode.decode_payloads(tables.spread(records),
+                                     keep=["partition", "offset", "broker_time"])
+    valid = decode.valid_readings(decoded)
+    timed = valid.select(*READING_KEYS, device_time(F.col("utcTime")).alias("device_time"),
+                         "broker_time")
+    lag = seconds_between(F.col("broker_time"), F.col("device_time"))
+    direction = (F.when(lag > late_after_seconds, F.lit("late"))
+                 .when(lag < -ahead_after_seconds, F.lit("ahead")))
+    flagged = timed.select("*", lag.alias("lag_seconds"), direction.alias("direction"))
+    return flagged.where(F.col("direction").isNotNull())
+
+
 def profile_level_changes(spark: SparkSession, folder: str,
                           launch_device: str = DEFAULT_LAUNCH_DEVICE) -> DataFrame:
     """Readings whose per-device level differs from the shared-profile level.
