@@ -52,3 +52,34 @@ def test_clock_skew_matches_plain_rules(spark, sf001):
     got = Counter((r["partition"], r["offset"], r["direction"], round(r["lag_seconds"], 3))
                   for r in batch.clock_skew_readings(spark, sf001).collect())
     assert got == want and len(got) > 0
+
+
+def test_device_daily_health_matches_plain_rules(spark, sf001):
+    from vibralert.schemas import AXES
+
+    profiles = {r["deviceId"]: r.asDict() for r in batch.threshold_profiles(spark, sf001).collect()}
+    days = {}
+    for r in batch.valid_readings(spark, sf001).collect():
+        taken = python_device_time(r["utcTime"])
+        key = (r["deviceId"], taken.date() if taken else None)
+        day = days.setdefault(key, {"readings": 0, 1: 0, 2: 0, "axes": Counter()})
+        day["readings"] += 1
+        prof = profiles.get(r["deviceId"])
+        if prof is None:
+            continue
+        devs = {a: abs(r[a] - prof[f"baseline_{a}"]) for a in AXES}
+
+        def over(role):
+            return [a for a in AXES if devs[a] == devs[a] and devs[a] > prof[f"{role}_{a}"]]
+        level = 2 if over("limit2") else 1 if over("limit1") else 0
+        if level:
+            day[level] += 1
+        day["axes"].update(over("limit1"))
+    want = {}
+    for key, day in days.items():
+        most = max(day["axes"].values(), default=0)
+        worst = next((a for a in AXES if most and day["axes"][a] == most), None)
+        want[key] = (day["readings"], day[1], day[2], worst)
+    got = {(r["deviceId"], r["day"]): (r["readings"], r["level1"], r["level2"], r["worst_axis"])
+           for r in batch.device_daily_health(spark, sf001).collect()}
+    assert got == want

@@ -234,6 +234,37 @@ def device_alert_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def device_daily_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device and UTC day of the device clock: readings, alerts by level and
+    the axis that breached its level-1 limit most often.
+
+    ``day`` is null for readings whose time text is in no known form (they are
+    kept, not dropped).  ``worst_axis`` is null on days without a breach; ties
+    go to the first axis in gyroX, gyroY, gyroZ, accX, accY, accZ order.
+    Readings of devices without a profile count in ``readings`` only.  The
+    grouping key spreads a hot device over its days and counts are combined
+    before the shuffle.
+    """
+    graded = _per_device_graded(spark, folder)
+    breaches = {
+        axis: F.count_if(~F.isnan(F.col(f"{axis}_dev")) & (F.col(f"{axis}_dev") > F.col(f"limit1_{axis}")))
+        for axis in AXES
+    }
+    daily = graded.groupBy("deviceId", F.to_date(device_time(F.col("utcTime"))).alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(F.col("level") == 1).alias("level1"),
+        F.count_if(F.col("level") == 2).alias("level2"),
+        *[expr.alias(f"_{axis}") for axis, expr in breaches.items()],
+    )
+    most = F.greatest(*[F.col(f"_{axis}") for axis in AXES])
+    worst = None
+    for axis in reversed(AXES):
+        pick = F.when((F.col(f"_{axis}") == most) & (most > 0), F.lit(axis))
+        worst = pick if worst is None else F.coalesce(pick, worst)
+    return daily.select("deviceId", "day", "readings", "level1", "level2",
+                        worst.alias("worst_axis"))
+
+
 def clock_skew_readings(spark: SparkSession, folder: str, late_after_seconds: float = 600.0,
                         ahead_after_seconds: float = 60.0) -> DataFrame:
     """Valid readings whose device clock disagrees with the broker's time.
