@@ -115,7 +115,8 @@ def main(argv=None):
                                  HttpTransport, args.max_in_flight)
     trigger = {"processingTime": f"{args.trigger_seconds} seconds"}
     writer = FanoutWriter(profiles_path, profile_rows, f"{out}/tables", command_sender=sender,
-                          alert_delivery=delivery)
+                          alert_delivery=delivery, dashboard_topic=args.dashboard_topic,
+                          kafka_options={"kafka.bootstrap.servers": args.brokers})
 
     cores = spark.sparkContext.defaultParallelism
 
@@ -127,10 +128,6 @@ def main(argv=None):
         jobs.start_fanout_stream(source(), writer, f"{out}/checkpoints/alerts", trigger=trigger),
         jobs.start_console_stream(source(), f"{out}/checkpoints/console", trigger=trigger),
     ]
-    if args.dashboard_topic:
-        queries.append(jobs.start_dashboard_stream(
-            source(), f"{out}/checkpoints/dashboard", trigger=trigger,
-            kafka={"kafka.bootstrap.servers": args.brokers, "topic": args.dashboard_topic}))
     jobs.run_together(spark, queries)
     return 0
 

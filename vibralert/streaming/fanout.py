@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from vibralert.plans.grading import DESTINATIONS, destinations, grade_records, stage
 from vibralert.schemas import PROFILE_SCHEMA
 from vibralert.sinks.delivery import deliver_alert_posts, deliver_commands
-from vibralert.sinks.tables import write_batch
+from vibralert.sinks.tables import publish_to_kafka, write_batch
 from vibralert.sources.tables import spread
 
 
@@ -37,13 +37,15 @@ class FanoutWriter:
 
     ``records`` of a micro-batch have ``partition, offset, payload``.
     ``destination_names`` picks the tables to write (all five by default, or
-    e.g. ``("alerts",)``).  ``command_sender`` and ``alert_delivery`` are
-    optional; without them nothing leaves the cluster.
+    e.g. ``("alerts",)``).  ``dashboard_topic`` (with ``kafka_options``),
+    ``command_sender`` and ``alert_delivery`` are optional; without them
+    nothing leaves the cluster.  Each is fed from its table after it is
+    written.
     """
 
     def __init__(self, profiles_path: str, profile_rows: int, out_dir: str,
                  destination_names=DESTINATIONS, command_sender=None, alert_delivery=None,
-                 commands_in_flight: int = 1):
+                 commands_in_flight: int = 1, dashboard_topic=None, kafka_options=None):
         self.profiles_path = profiles_path
         self.profile_rows = profile_rows
         self.out_dir = out_dir.rstrip("/")
@@ -51,6 +53,8 @@ class FanoutWriter:
         self.command_sender = command_sender
         self.alert_delivery = alert_delivery
         self.commands_in_flight = commands_in_flight
+        self.dashboard_topic = dashboard_topic
+        self.kafka_options = kafka_options or {}
 
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
@@ -68,6 +72,9 @@ class FanoutWriter:
             written = {}
             for name in self.destination_names:
                 written[name] = self.write_destination(name, frames[name], batch_id)
+            if self.dashboard_topic and "dashboard" in written:
+                dashboard = spark.read.parquet(written["dashboard"]).select("key", "value")
+                publish_to_kafka(dashboard, self.dashboard_topic, self.kafka_options)
             if self.command_sender is not None and "commands" in written:
                 deliver_commands(spark.read.parquet(written["commands"]), self.command_sender,
                                  self.commands_in_flight)
