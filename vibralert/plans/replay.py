@@ -4,10 +4,12 @@ The stored ``sensor_messages`` table is replayed as a file stream from the
 earliest record (in production the same jobs read the Kafka topic), and
 ``hub_envelopes`` lines as a line stream.  Streams run with the
 ``availableNow`` trigger, so each job consumes everything present, stops, and
-returns what its sinks hold.  Thresholds are looked up through an
-authenticated maintenance-system session replaying the recorded replies in
-``threshold_replies``.  All written tables go under a fresh folder in the
-session's shared checkpoint folder.
+returns what its sinks hold.  The start-up job (``bootstrap``, used by the
+application, the alert stream and the envelope stream) looks thresholds up
+through an authenticated maintenance-system session replaying the recorded
+replies in ``threshold_replies``; jobs that only grade read a profile
+snapshot built from the same replies.  All written tables go under a fresh
+folder in the session's shared checkpoint folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
