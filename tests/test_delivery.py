@@ -10,7 +10,7 @@ from vibralert.operators.profiles import replay_replies, threshold_requests
 from vibralert.plans import batch, replay
 from vibralert.sinks.delivery import SpoolSender, deliver_alert_posts, deliver_commands
 from vibralert.sources import tables
-from vibralert.sources.maintenance import DryRunTransport, Reply
+from vibralert.sources.maintenance import DryRunTransport, Reply, fingerprint
 from vibralert.workers import ship_library
 
 
@@ -62,7 +62,7 @@ def test_alert_posts_carry_session_credentials(spark, sf001, scratch):
     # The user name and password below are made up for the test.
     deliver_alert_posts(outbox, lambda: DryRunTransport(spool), "dry-run://alerts", "ops", "s3cret")
     sent = spark.read.json(spool).collect()
-    auth = "Basic " + base64.b64encode(b"ops:s3cret").decode()
+    auth = fingerprint("Basic " + base64.b64encode(b"ops:s3cret").decode())
     gets = [r for r in sent if r["method"] == "GET"]
     posts = [r for r in sent if r["method"] == "POST"]
     assert gets and all(r["headers"]["X-CSRF-TOKEN"] == "Fetch" and r["headers"]["Authorization"] == auth
@@ -105,3 +105,13 @@ def test_concurrent_failure_fails_the_batch(spark, sf001, scratch):
     with pytest.raises(Exception, match="status 500"):
         deliver_alert_posts(posts, lambda: RefusingTransport(f"{scratch}/r"), "dry-run://alerts", "u", "p",
                             max_in_flight=4)
+
+
+def test_dry_run_spool_holds_no_credentials(spark, sf001, scratch):
+    posts = batch.alert_posts(spark, sf001)
+    # The password below is made up for the test.
+    deliver_alert_posts(posts, lambda: DryRunTransport(f"{scratch}/s"), "dry-run://alerts", "ops",
+                        "not-a-real-password")
+    text = "".join(r["value"] for r in spark.read.text(f"{scratch}/s").collect())
+    assert "not-a-real-password" not in text
+    assert base64.b64encode(b"ops:not-a-real-password").decode() not in text

@@ -10,6 +10,7 @@ once.  The network layer is a ``Transport``: ``HttpTransport`` talks HTTP,
 """
 
 import base64
+import hashlib
 import urllib.error
 import urllib.request
 from dataclasses import dataclass, field
@@ -66,13 +67,20 @@ def _now():
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def fingerprint(secret: str) -> str:
+    """A one-way stand-in for a credential in recorded requests."""
+    return "sha256:" + hashlib.sha256(secret.encode("utf-8")).hexdigest()
+
+
 class DryRunTransport:
     """Records every request to a spool folder and reports success.
 
     Nothing leaves the cluster: a handshake is answered with a placeholder
     token and session cookie, every POST with status 200.  Use it to rehearse
     a deployment or to audit what would be sent; the spool is JSON lines, one
-    file per task, readable with ``spark.read.json``.
+    file per task, readable with ``spark.read.json``.  Credentials are never
+    written: the ``Authorization`` header is recorded as its SHA-256
+    fingerprint (see ``fingerprint``).
     """
 
     TOKEN = "dry-run-token"
@@ -82,7 +90,10 @@ class DryRunTransport:
         self._spool = SpoolFile(spool_dir)
 
     def send(self, method: str, url: str, headers: dict, body=None, context=None) -> list:
-        self._spool.write({"method": method, "url": url, "headers": headers, "body": body})
+        recorded = dict(headers)
+        if "Authorization" in recorded:
+            recorded["Authorization"] = fingerprint(recorded["Authorization"])
+        self._spool.write({"method": method, "url": url, "headers": recorded, "body": body})
         if method == "GET":
             return [Reply(200, "", {"x-csrf-token": self.TOKEN, "set-cookie": self.COOKIE}, _now())]
         return [Reply(200, "", {}, _now())]
