@@ -196,3 +196,14 @@ def test_replacing_refuses_foreign_folders(spark, scratch):
     with pytest.raises(ValueError, match="refusing to replace"):
         write_table(spark.range(1), foreign)
     assert os.path.exists(f"{foreign}/readme.txt")
+
+
+def test_grading_with_a_saved_snapshot(spark, sf001, scratch):
+    from vibralert.plans.bootstrap import ProfileSnapshot, save_profile_snapshot
+
+    save_profile_snapshot(spark, batch.recorded_lookup(spark, sf001), f"{scratch}/snap")
+    snap = ProfileSnapshot.open(spark, f"{scratch}/snap")
+    assert snap.rejects_path is not None and snap.profile_rows > 0
+    assert _rows(batch.alerts(spark, sf001, snapshot=snap)) == _rows(batch.alerts(spark, sf001))
+    assert _rows(batch.device_daily_health(spark, sf001, snapshot=snap)) == \
+        _rows(batch.device_daily_health(spark, sf001))

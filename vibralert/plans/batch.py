@@ -4,6 +4,11 @@ Each function takes a ``SparkSession`` and the folder holding the tables (see
 ``vibralert.sources.tables``) and returns a DataFrame.  Jobs that must save a
 table (quarantine, snapshot, outbox, audit) write it under a fresh folder in
 the session's shared checkpoint folder and return what was written.
+
+Grading jobs take an optional ``snapshot``: a ``ProfileSnapshot`` saved by the
+start-up job (``ProfileSnapshot.open`` reads one written by ``python -m
+vibralert bootstrap``).  Without one, each job builds the snapshot from the
+recorded replies in the folder first.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,9 +95,9 @@ def envelope_rejects(spark: SparkSession, folder: str, work_dir=None) -> DataFra
     return spark.read.parquet(path)
 
 
-def envelope_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def envelope_alerts(spark: SparkSession, folder: str, snapshot=None) -> DataFrame:
     """Alerts of readings unwrapped from envelopes, graded per device."""
-    snap = grading_profiles(spark, folder)
+    snap = snapshot or grading_profiles(spark, folder)
     readings = envelope_readings(spark, folder)
     graded = scoring.grade_per_device(
         readings, snap.profiles(spark),
@@ -159,23 +164,24 @@ def _shared_graded(spark, folder, launch_device, snapshot=None):
 
 
 def axis_deviations(spark: SparkSession, folder: str,
-                    launch_device: str = DEFAULT_LAUNCH_DEVICE) -> DataFrame:
+                    launch_device: str = DEFAULT_LAUNCH_DEVICE, snapshot=None) -> DataFrame:
     """Per-axis deviation of every valid reading from the shared baseline."""
-    graded = _shared_graded(spark, folder, launch_device)
+    graded = _shared_graded(spark, folder, launch_device, snapshot)
     return graded.select(*READING_KEYS, *[f"{axis}_dev" for axis in AXES])
 
 
 def severity_levels(spark: SparkSession, folder: str,
-                    launch_device: str = DEFAULT_LAUNCH_DEVICE) -> DataFrame:
+                    launch_device: str = DEFAULT_LAUNCH_DEVICE, snapshot=None) -> DataFrame:
     """Both breach flags and the level of every valid reading, shared profile."""
-    graded = _shared_graded(spark, folder, launch_device)
+    graded = _shared_graded(spark, folder, launch_device, snapshot)
     return graded.select(*READING_KEYS, "breach2", "breach1", "level")
 
 
 def shared_profile_alerts(spark: SparkSession, folder: str,
-                          launch_device: str = DEFAULT_LAUNCH_DEVICE) -> DataFrame:
+                          launch_device: str = DEFAULT_LAUNCH_DEVICE, snapshot=None) -> DataFrame:
     """Alerts of every reading graded against the shared profile."""
-    return scoring.raise_alerts(_shared_graded(spark, folder, launch_device), READING_KEYS + ["level"])
+    graded = _shared_graded(spark, folder, launch_device, snapshot)
+    return scoring.raise_alerts(graded, READING_KEYS + ["level"])
 
 
 def _per_device_graded(spark, folder, snapshot=None):
@@ -187,36 +193,36 @@ def _per_device_graded(spark, folder, snapshot=None):
     )
 
 
-def severity_per_device(spark: SparkSession, folder: str) -> DataFrame:
+def severity_per_device(spark: SparkSession, folder: str, snapshot=None) -> DataFrame:
     """Level of every valid reading against its own device's profile (null without one)."""
-    return _per_device_graded(spark, folder).select(*READING_KEYS, "level")
+    return _per_device_graded(spark, folder, snapshot).select(*READING_KEYS, "level")
 
 
-def alerts(spark: SparkSession, folder: str) -> DataFrame:
+def alerts(spark: SparkSession, folder: str, snapshot=None) -> DataFrame:
     """Every reading that breaches its own device's limits, with its alert id."""
-    return scoring.raise_alerts(_per_device_graded(spark, folder), READING_KEYS + ["level"])
+    return scoring.raise_alerts(_per_device_graded(spark, folder, snapshot), READING_KEYS + ["level"])
 
 
-def alert_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def alert_dedup(spark: SparkSession, folder: str, snapshot=None) -> DataFrame:
     """Alerts collapsed to one row per identity, with the number of copies.
 
     A grouped count: partial aggregation before the shuffle keeps a hot
     device's repeats from reaching one task as raw rows.
     """
-    return alerts(spark, folder).groupBy("deviceId", "msgID", "utcTime", "level").agg(
+    return alerts(spark, folder, snapshot).groupBy("deviceId", "msgID", "utcTime", "level").agg(
         F.count(F.lit(1)).alias("copies")
     )
 
 
-def unprofiled_devices(spark: SparkSession, folder: str) -> DataFrame:
+def unprofiled_devices(spark: SparkSession, folder: str, snapshot=None) -> DataFrame:
     """Devices sending valid readings that have no accepted profile, with reading counts."""
-    graded = severity_per_device(spark, folder)
+    graded = severity_per_device(spark, folder, snapshot)
     return graded.where(F.col("level").isNull()).groupBy("deviceId").agg(
         F.count(F.lit(1)).alias("readings")
     )
 
 
-def device_alert_summary(spark: SparkSession, folder: str) -> DataFrame:
+def device_alert_summary(spark: SparkSession, folder: str, snapshot=None) -> DataFrame:
     """Per device: valid readings, readings at each level and whether it is graded.
 
     A maintenance overview of which devices breach their limits and how often.
@@ -224,7 +230,7 @@ def device_alert_summary(spark: SparkSession, folder: str) -> DataFrame:
     level counts are then 0).  Counting is partial before the shuffle, so a
     hot device reaches its reducer as a few partial counts.
     """
-    levels = severity_per_device(spark, folder)
+    levels = severity_per_device(spark, folder, snapshot)
     return levels.groupBy("deviceId").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(F.col("level") == 0).alias("level0"),
@@ -234,7 +240,7 @@ def device_alert_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def device_daily_health(spark: SparkSession, folder: str) -> DataFrame:
+def device_daily_health(spark: SparkSession, folder: str, snapshot=None) -> DataFrame:
     """Per device and UTC day of the device clock: readings, alerts by level and
     the axis that breached its level-1 limit most often.
 
@@ -245,11 +251,12 @@ def device_daily_health(spark: SparkSession, folder: str) -> DataFrame:
     grouping key spreads a hot device over its days and counts are combined
     before the shuffle.
     """
-    graded = _per_device_graded(spark, folder)
-    breaches = {
-        axis: F.count_if(~F.isnan(F.col(f"{axis}_dev")) & (F.col(f"{axis}_dev") > F.col(f"limit1_{axis}")))
-        for axis in AXES
-    }
+    graded = _per_device_graded(spark, folder, snapshot)
+    def over_limit1(axis):
+        dev = F.col(f"{axis}_dev")
+        return F.count_if(~F.isnan(dev) & (dev > F.col(f"limit1_{axis}")))
+
+    breaches = {axis: over_limit1(axis) for axis in AXES}
     daily = graded.groupBy("deviceId", F.to_date(device_time(F.col("utcTime"))).alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(F.col("level") == 1).alias("level1"),
@@ -294,13 +301,13 @@ def clock_skew_readings(spark: SparkSession, folder: str, late_after_seconds: fl
 
 
 def profile_level_changes(spark: SparkSession, folder: str,
-                          launch_device: str = DEFAULT_LAUNCH_DEVICE) -> DataFrame:
+                          launch_device: str = DEFAULT_LAUNCH_DEVICE, snapshot=None) -> DataFrame:
     """Readings whose per-device level differs from the shared-profile level.
 
     Both levels come from one pass: the shared profile as constants and the
     device's own profile through the (broadcast when small) profile join.
     """
-    snap = grading_profiles(spark, folder)
+    snap = snapshot or grading_profiles(spark, folder)
     values = profiles.shared_profile_values(snap.profiles(spark), launch_device)
     shared = scoring.grade_columns(scoring.shared_limits(values))["level"]
     readings = valid_readings(spark, folder).withColumn("shared_level", shared)
@@ -327,25 +334,25 @@ def dashboard_feed(spark: SparkSession, folder: str) -> DataFrame:
     return outputs.dashboard_records(valid, keep=["partition", "offset"])
 
 
-def _saved_destination(spark, folder, name):
-    frames = destinations(stage(_graded_records(spark, folder)))
+def _saved_destination(spark, folder, name, snapshot=None):
+    frames = destinations(stage(_graded_records(spark, folder, snapshot)))
     path = write_table(frames[name], f"{new_work_dir(spark, name)}/{name}")
     return spark.read.parquet(path)
 
 
-def alert_audit(spark: SparkSession, folder: str) -> DataFrame:
+def alert_audit(spark: SparkSession, folder: str, snapshot=None) -> DataFrame:
     """Audit table of alerts with diagnostic text and log line (saved)."""
-    return _saved_destination(spark, folder, "alert_audit")
+    return _saved_destination(spark, folder, "alert_audit", snapshot)
 
 
-def device_commands(spark: SparkSession, folder: str) -> DataFrame:
+def device_commands(spark: SparkSession, folder: str, snapshot=None) -> DataFrame:
     """Command outbox: the command each alert sends to its device (saved)."""
-    return _saved_destination(spark, folder, "commands")
+    return _saved_destination(spark, folder, "commands", snapshot)
 
 
-def alert_posts(spark: SparkSession, folder: str) -> DataFrame:
+def alert_posts(spark: SparkSession, folder: str, snapshot=None) -> DataFrame:
     """Alert-post outbox: the JSON body posted per alert (saved)."""
-    return _saved_destination(spark, folder, "alert_posts")
+    return _saved_destination(spark, folder, "alert_posts", snapshot)
 
 
 def write_destinations(graded: DataFrame, out_dir: str) -> dict:

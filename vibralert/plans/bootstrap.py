@@ -24,6 +24,21 @@ class ProfileSnapshot:
     rejects_path: object
     profile_rows: int
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "ProfileSnapshot":
+        """A snapshot saved under ``folder`` (profiles, and replies and refusals
+        when they were kept)."""
+        folder = folder.rstrip("/")
+        rows = spark.read.schema(PROFILE_SCHEMA).parquet(f"{folder}/profiles").count()
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+        def present(name):
+            path = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+            return f"{folder}/{name}" if path.getFileSystem(conf).exists(path) else None
+
+        return cls(present("threshold_lookup"), f"{folder}/profiles", present("profile_rejects"), rows)
+
     def profiles(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(PROFILE_SCHEMA).parquet(self.profiles_path)
 
