@@ -91,3 +91,28 @@ def python_profiles(registry, replies):
         reasons[device_id] = None
         profiles[device_id.replace(":", "")] = values
     return reasons, profiles
+
+
+def jvm_double_text(x):
+    """A double as the JVM prints it: shortest digits, plain between 1e-3 and 1e7."""
+    import math
+    from decimal import Decimal
+
+    if math.isnan(x):
+        return "NaN"
+    if math.isinf(x):
+        return "Infinity" if x > 0 else "-Infinity"
+    if x == 0:
+        return "-0.0" if math.copysign(1, x) < 0 else "0.0"
+    sign, digit_tuple, exp = Decimal(repr(x)).as_tuple()
+    all_digits = "".join(map(str, digit_tuple))
+    point = len(all_digits) + exp
+    digits = all_digits.rstrip("0") or "0"
+    lead = "-" if sign else ""
+    if 1e-3 <= abs(x) < 1e7:
+        if point <= 0:
+            return lead + "0." + "0" * (-point) + digits
+        if point >= len(digits):
+            return lead + digits + "0" * (point - len(digits)) + ".0"
+        return lead + digits[:point] + "." + digits[point:]
+    return lead + digits[0] + "." + (digits[1:] or "0") + "E" + str(point - 1)

@@ -207,3 +207,48 @@ def test_grading_with_a_saved_snapshot(spark, sf001, scratch):
     assert _rows(batch.alerts(spark, sf001, snapshot=snap)) == _rows(batch.alerts(spark, sf001))
     assert _rows(batch.device_daily_health(spark, sf001, snapshot=snap)) == \
         _rows(batch.device_daily_health(spark, sf001))
+
+
+def test_alert_texts_match_plain_formatting(spark, sf001):
+    from tests.rules import jvm_double_text
+
+    profiles = {r["deviceId"]: r.asDict() for r in batch.threshold_profiles(spark, sf001).collect()}
+    readings = {(r["partition"], r["offset"]): r for r in batch.valid_readings(spark, sf001).collect()}
+    labels = [("gyroX", ": gyroDX"), ("gyroY", ": gyroDY"), ("gyroZ", ": gyroDZ"),
+              ("accX", ", accDX: "), ("accY", ", accDY: "), ("accZ", ", accDZ: ")]
+    audit = batch.alert_audit(spark, sf001).collect()
+    assert audit
+    for a in audit:
+        r = readings[(a["partition"], a["offset"])]
+        prof = profiles[r["deviceId"]]
+        role = f"limit{a['level']}"
+        text = r["utcTime"] + "".join(
+            label + jvm_double_text(abs(r[axis] - prof[f"baseline_{axis}"])) + " vs "
+            + jvm_double_text(prof[f"{role}_{axis}"])
+            for axis, label in labels
+        )
+        assert a["diagnostic"] == text
+        assert a["log_line"] == f"Alert {a['level']} for SeqNo: {r['utcTime']}"
+    commands = {(c["alert_id"], c["body"]) for c in batch.device_commands(spark, sf001).collect()}
+    assert commands == {(a["alert_id"], f"{a['level']} {a['diagnostic']}") for a in audit}
+    posts = {(p["alert_id"], p["body"]) for p in batch.alert_posts(spark, sf001).collect()}
+    assert posts == {(a["alert_id"], json.dumps({"deviceid": a["deviceId"], "alert": str(a["level"]),
+                                                 "utctime": a["utcTime"]}, separators=(",", ":"),
+                                                ensure_ascii=False))
+                     for a in audit}
+
+
+def test_dashboard_text_matches_plain_formatting(spark, sf001):
+    from tests.rules import jvm_double_text
+
+    def number(x):
+        text = jvm_double_text(x)
+        return f'"{text}"' if text in ("NaN", "Infinity", "-Infinity") else text
+
+    readings = {(r["partition"], r["offset"]): r for r in batch.valid_readings(spark, sf001).collect()}
+    for d in batch.dashboard_feed(spark, sf001).collect():
+        r = readings[(d["partition"], d["offset"])]
+        head = json.dumps({"deviceId": r["deviceId"], "utcTime": r["utcTime"]}, separators=(",", ":"),
+                          ensure_ascii=False)[:-1]
+        want = head + "".join(f',"{a}":{number(r[a])}' for a in AXES) + "}"
+        assert d["value"] == want and d["key"] == want
