@@ -3,7 +3,8 @@
 The folder is a URI of the shared file system (``file:``, ``hdfs://``,
 ``s3://`` and so on, through PyArrow's file systems) or a plain local path.
 Each writer creates its own uniquely named file, so concurrent tasks and task
-retries never write into the same file.
+retries never write into the same file.  Records are buffered and flushed
+when the writer closes, which delivery does before its task ends.
 """
 
 import json
@@ -48,7 +49,6 @@ class SpoolFile:
             if self._out is None:
                 self._out = self._open()
             self._out.write(line)
-            self._out.flush()
 
     def close(self) -> None:
         with self._lock:
