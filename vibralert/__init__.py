@@ -7,6 +7,14 @@ or 2 by how far it deviates.  Every valid reading is forwarded to a dashboard
 feed; graded breaches become device commands, maintenance-system alert posts
 and audit rows.  The same DataFrame transforms serve batch tables and
 Structured Streaming micro-batches.
+
+Where to start:
+
+``vibralert.plans.batch``      every batch job as a function of (spark, folder)
+``vibralert.plans.replay``     the streaming and delivery jobs over stored tables
+``vibralert.streaming``        the fan-out writer and stream starters for Kafka
+``vibralert.operators``        the DataFrame transforms the jobs are built from
+``python -m vibralert``        backfill, bootstrap and monitor from the command line
 """
 
 from vibralert.schemas import AXES
