@@ -5,6 +5,7 @@ import sys
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from vibralert.operators.profiles import replay_replies, threshold_requests
 from vibralert.plans import batch, replay
@@ -115,3 +116,22 @@ def test_dry_run_spool_holds_no_credentials(spark, sf001, scratch):
     text = "".join(r["value"] for r in spark.read.text(f"{scratch}/s").collect())
     assert "not-a-real-password" not in text
     assert base64.b64encode(b"ops:not-a-real-password").decode() not in text
+
+
+def test_session_and_task_caps(spark, sf001, scratch):
+    from vibralert.plans.replay import REPLAY_PASSWORD, REPLAY_URL, REPLAY_USER
+    from vibralert.sources.maintenance import ReplyLogTransport, attach_reply_log, lookup_thresholds
+
+    requests = threshold_requests(tables.devices(spark, sf001))
+    with_log = attach_reply_log(requests, tables.threshold_replies(spark, sf001))
+    capped = lookup_thresholds(with_log, ReplyLogTransport, REPLAY_URL, REPLAY_USER, REPLAY_PASSWORD,
+                               sessions=3)
+    tasks = capped.select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks == 3
+    joined = replay_replies(requests, tables.threshold_replies(spark, sf001))
+    assert Counter(tuple(r) for r in capped.collect()) == Counter(tuple(r) for r in joined.collect())
+    posts = batch.alert_posts(spark, sf001)
+    deliver_alert_posts(posts, lambda: DryRunTransport(f"{scratch}/p"), "dry-run://alerts", "u", "p", tasks=2)
+    sent = spark.read.json(f"{scratch}/p")
+    assert sent.where("method = 'GET'").count() <= 2
+    assert sent.where("method = 'POST'").count() == posts.count()

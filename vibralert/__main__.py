@@ -54,6 +54,7 @@ def _parser():
     s.add_argument("--password-env", default="MAINTENANCE_PASSWORD")
     s.add_argument("--recorded", action="store_true",
                    help="use the recorded threshold_replies table instead of calling the system")
+    s.add_argument("--sessions", type=int, help="most sessions asking the system at once")
 
     m = sub.add_parser("monitor", help="run the alert and display streams")
     m.add_argument("--brokers", required=True)
@@ -69,6 +70,7 @@ def _parser():
     m.add_argument("--trigger-seconds", type=int, default=2)
     m.add_argument("--max-records-per-batch", type=int, default=5_000_000)
     m.add_argument("--max-in-flight", type=int, default=16, help="concurrent alert posts per task")
+    m.add_argument("--delivery-tasks", type=int, help="most sessions posting alerts at once")
     return p
 
 
@@ -90,7 +92,7 @@ def main(argv=None):
                 raise SystemExit("--url is required unless --recorded is given")
             lookup = lookup_thresholds(threshold_requests(tables.devices(spark, args.tables)),
                                        HttpTransport, args.url, _secret(args.user_env),
-                                       _secret(args.password_env))
+                                       _secret(args.password_env), sessions=args.sessions)
         snap = save_profile_snapshot(spark, lookup, args.out)
         print(f"profiles: {snap.profile_rows} at {snap.profiles_path}")
         return 0
@@ -112,7 +114,7 @@ def main(argv=None):
         delivery = AlertDelivery("dry-run://alerts", "", "", spool_transport)
     elif args.alert_url:
         delivery = AlertDelivery(args.alert_url, _secret(args.user_env), _secret(args.password_env),
-                                 HttpTransport, args.max_in_flight)
+                                 HttpTransport, args.max_in_flight, args.delivery_tasks)
     trigger = {"processingTime": f"{args.trigger_seconds} seconds"}
     writer = FanoutWriter(profiles_path, profile_rows, f"{out}/tables", command_sender=sender,
                           alert_delivery=delivery, dashboard_topic=args.dashboard_topic,

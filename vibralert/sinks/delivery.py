@@ -65,16 +65,20 @@ class BoundedSends:
                 self._pool.shutdown(wait=True, cancel_futures=True)
 
 
-def deliver_commands(outbox: DataFrame, sender_factory, max_in_flight: int = 1) -> None:
+def deliver_commands(outbox: DataFrame, sender_factory, max_in_flight: int = 1,
+                     tasks=None) -> None:
     """Send every outbox command through a sender made per partition.
 
     ``sender_factory()`` returns an object with ``send(device, body,
     message_id, correlation_id)`` that returns once the send completed and
     raises on failure, and ``close()``.  The sender is opened only in
     partitions that have rows; with ``max_in_flight`` above 1 the sender must
-    accept concurrent calls.
+    accept concurrent calls.  ``tasks`` caps how many tasks send at once
+    (partitions are merged, without a shuffle).
     """
     ship_library(outbox.sparkSession)
+    if tasks:
+        outbox = outbox.coalesce(int(tasks))
 
     def send_partition(rows):
         sender = None
@@ -94,14 +98,18 @@ def deliver_commands(outbox: DataFrame, sender_factory, max_in_flight: int = 1)
 
 
 def deliver_alert_posts(outbox: DataFrame, transport_factory, url: str, user: str,
-                        password: str, max_in_flight: int = 1) -> None:
+                        password: str, max_in_flight: int = 1, tasks=None) -> None:
     """POST every outbox alert body to the maintenance system.
 
     One session per partition with rows: a token handshake first, then one
     POST per body, at most ``max_in_flight`` at a time.  Any reply status
     outside 2xx, or a transport error, fails the task and so the batch.
+    ``tasks`` caps the number of sessions open at once (partitions are
+    merged, without a shuffle).
     """
     ship_library(outbox.sparkSession)
+    if tasks:
+        outbox = outbox.coalesce(int(tasks))
 
     def post_one(session, alert, body):
         replies = session.post(body)

@@ -145,17 +145,19 @@ class MaintenanceSession:
 
 
 def lookup_thresholds(requests: DataFrame, transport_factory, url: str, user: str,
-                      password: str) -> DataFrame:
+                      password: str, sessions=None) -> DataFrame:
     """Ask the maintenance system for every request's thresholds, on the executors.
 
     ``requests`` has ``device_id`` and ``request_body`` (one row per distinct
     device) and may carry more columns for the transport.  Each partition
     opens one session (handshake only when it has a row) and POSTs each body
     once.  One output row per reply; a request with no reply gives one row
-    with null status, body and time.
+    with null status, body and time.  ``sessions`` fixes how many sessions
+    (tasks) ask at the same time, to match what the system can serve.
     """
-
     ship_library(requests.sparkSession)
+    if sessions:
+        requests = requests.repartition(int(sessions))
 
     def ask(batches):
         session = None

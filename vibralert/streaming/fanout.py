@@ -30,6 +30,7 @@ class AlertDelivery:
     password: str
     transport_factory: object
     max_in_flight: int = 1
+    tasks: object = None
 
 
 class FanoutWriter:
@@ -81,7 +82,8 @@ class FanoutWriter:
             if self.alert_delivery is not None and "alert_posts" in written:
                 d = self.alert_delivery
                 deliver_alert_posts(spark.read.parquet(written["alert_posts"]),
-                                    d.transport_factory, d.url, d.user, d.password, d.max_in_flight)
+                                    d.transport_factory, d.url, d.user, d.password,
+                                    d.max_in_flight, d.tasks)
         finally:
             staged.unpersist()
 
