@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vibralert.functions.json import is_json_object_text, parse_json_once
-from vibralert.functions.numbers import is_number_text, number_from_text
-from vibralert.schemas import AXES, CORRUPT_FIELD, WIRE_SCHEMA
+from vibralert.functions.numbers import is_number_text
+from vibralert.schemas import AXES, CORRUPT_FIELD, WIRE_FIELDS, WIRE_SCHEMA
 
 READINGS_TOPIC = "sensor_raw"
 
@@ -49,6 +49,10 @@ def decode_payloads(records: DataFrame, payload: str = "payload", keep=None) ->
     (colons removed), ``msgID``, ``utcTime``, the six axes as doubles and
     ``reject_reason`` (null for a valid reading).  Decoded fields are null when
     the payload is not a JSON object.
+
+    The work is laid out in steps that each compute a value once as a column
+    (parse, object check, fields, number checks, then values and reason), so
+    the generated code stays small and nothing is evaluated twice.
     """
     keep = list(records.columns) if keep is None else list(keep)
     text = F.col(payload)
@@ -58,26 +62,32 @@ def decode_payloads(records: DataFrame, payload: str = "payload", keep=None) ->
         _shape=F.coalesce(is_json_object_text(text), F.lit(False)),
     )
     w = F.col("_w")
-    is_object = w.isNotNull() & w.getField(CORRUPT_FIELD).isNull() & F.col("_shape")
-
-    def field(name):
-        return F.when(is_object, w.getField(name))
-
-    empty = F.col("_empty")
-    missing = _any(field(name).isNull() for name in ("deviceId", "utctime") + AXES)
-    bad_number = _any(~is_number_text(field(axis)) for axis in AXES)
+    checked = parsed.select(
+        *keep, "_empty", "_w",
+        (w.isNotNull() & w.getField(CORRUPT_FIELD).isNull() & F.col("_shape")).alias("_obj"),
+    )
+    fields = checked.select(
+        *keep, "_empty", "_obj",
+        *[F.when(F.col("_obj"), F.col("_w").getField(name)).alias(f"_f_{name}")
+          for name in WIRE_FIELDS],
+    )
+    numbers = fields.select("*", *[is_number_text(F.col(f"_f_{axis}")).alias(f"_m_{axis}")
+                                   for axis in AXES])
+    missing = _any(F.col(f"_f_{name}").isNull() for name in ("deviceId", "utctime") + AXES)
+    bad_number = _any(~F.col(f"_m_{axis}") for axis in AXES)
     reason = (
-        F.when(empty, F.lit("empty_payload"))
-        .when(~is_object, F.lit("malformed_json"))
+        F.when(F.col("_empty"), F.lit("empty_payload"))
+        .when(~F.col("_obj"), F.lit("malformed_json"))
         .when(missing, F.lit("missing_field"))
         .when(bad_number, F.lit("bad_number"))
     )
-    return parsed.select(
+    return numbers.select(
         *keep,
-        F.translate(field("deviceId"), ":", "").alias("deviceId"),
-        field("msgID").alias("msgID"),
-        field("utctime").alias("utcTime"),
-        *[number_from_text(field(axis)).alias(axis) for axis in AXES],
+        F.translate(F.col("_f_deviceId"), ":", "").alias("deviceId"),
+        F.col("_f_msgID").alias("msgID"),
+        F.col("_f_utctime").alias("utcTime"),
+        *[F.when(F.col(f"_m_{axis}"), F.col(f"_f_{axis}").try_cast("double")).alias(axis)
+          for axis in AXES],
         reason.alias("reject_reason"),
     )
 

@@ -51,19 +51,32 @@ def _limit_cols(source):
     return {f"{role}_{axis}": source(f"{role}_{axis}") for role in PROFILE_ROLES for axis in AXES}
 
 
-def grade_columns(limits: dict) -> dict:
-    """Deviations, both breach flags and the level as named column expressions.
+GRADE_COLUMNS = [f"{axis}_dev" for axis in AXES] + ["breach2", "breach1", "level"]
+
+
+def with_grades(df: DataFrame, limits: dict, usable=None) -> DataFrame:
+    """Add the six ``<axis>_dev`` deviations, ``breach2``, ``breach1`` and ``level``.
 
     ``limits`` maps each ``<role>_<axis>`` name to a column (joined profile
-    columns or literals of a shared profile).  Readings are read from the
-    axis columns of the frame.
+    columns or literals of a shared profile); readings come from the axis
+    columns.  Deviations are computed once, then the breach flags from them,
+    then the level, each step a column of its own.  With ``usable`` (a
+    condition) the added columns are null where it does not hold.
     """
-    devs = {axis: deviation(F.col(axis), limits[f"baseline_{axis}"]) for axis in AXES}
-    b2 = breach([devs[a] for a in AXES], [limits[f"limit2_{a}"] for a in AXES])
-    b1 = breach([devs[a] for a in AXES], [limits[f"limit1_{a}"] for a in AXES])
-    out = {f"{axis}_dev": devs[axis] for axis in AXES}
-    out.update({"breach2": b2, "breach1": b1, "level": level_of(b2, b1)})
-    return out
+    devs = df.select("*", *[deviation(F.col(axis), limits[f"baseline_{axis}"]).alias(f"{axis}_dev")
+                            for axis in AXES])
+    dev_cols = [F.col(f"{axis}_dev") for axis in AXES]
+    flags = devs.select(
+        "*",
+        breach(dev_cols, [limits[f"limit2_{a}"] for a in AXES]).alias("breach2"),
+        breach(dev_cols, [limits[f"limit1_{a}"] for a in AXES]).alias("breach1"),
+    )
+    graded = flags.withColumn("level", level_of(F.col("breach2"), F.col("breach1")))
+    if usable is None:
+        return graded
+    masked = [F.when(usable, F.col(name)).alias(name) for name in GRADE_COLUMNS]
+    rest = [c for c in graded.columns if c not in GRADE_COLUMNS]
+    return graded.select(*rest, *masked)
 
 
 def shared_limits(values: dict) -> dict:
@@ -78,8 +91,7 @@ def grade_shared(readings: DataFrame, values: dict, keep) -> DataFrame:
     projection: no join, no shuffle, one narrow stage over the readings.
     Output: ``keep``, six ``<axis>_dev``, ``breach2``, ``breach1``, ``level``.
     """
-    cols = grade_columns(shared_limits(values))
-    return readings.select(*keep, *[expr.alias(name) for name, expr in cols.items()])
+    return with_grades(readings, shared_limits(values)).select(*keep, *GRADE_COLUMNS)
 
 
 def attach_profiles(readings: DataFrame, profiles: DataFrame, profile_rows=None) -> DataFrame:
@@ -123,13 +135,8 @@ def grade_per_device(readings: DataFrame, profiles: DataFrame, keep, profile_row
     ``breach2``, ``breach1``, ``level``.
     """
     joined = attach_profiles(readings, profiles, profile_rows)
-    cols = grade_columns(_limit_cols(F.col))
-    profiled = F.col("_profiled").isNotNull()
-    return joined.select(
-        *keep,
-        *extra,
-        *[F.when(profiled, expr).alias(name) for name, expr in cols.items()],
-    )
+    graded = with_grades(joined, _limit_cols(F.col), usable=F.col("_profiled").isNotNull())
+    return graded.select(*keep, *extra, *GRADE_COLUMNS)
 
 
 def alert_id(device: Column, msg_id: Column, utc_time: Column, level: Column) -> Column:

@@ -309,8 +309,8 @@ def profile_level_changes(spark: SparkSession, folder: str,
     """
     snap = snapshot or grading_profiles(spark, folder)
     values = profiles.shared_profile_values(snap.profiles(spark), launch_device)
-    shared = scoring.grade_columns(scoring.shared_limits(values))["level"]
-    readings = valid_readings(spark, folder).withColumn("shared_level", shared)
+    shared = scoring.with_grades(valid_readings(spark, folder), scoring.shared_limits(values))
+    readings = shared.select(*READING_KEYS, *AXES, F.col("level").alias("shared_level"))
     graded = scoring.grade_per_device(
         readings, snap.profiles(spark), keep=READING_KEYS + ["shared_level"],
         profile_rows=snap.profile_rows,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vibralert.operators.decode import decode_payloads
 from vibralert.operators.outputs import command_rows, dashboard_json, diagnostic, log_line, post_rows
-from vibralert.operators.scoring import alert_id, attach_profiles, grade_columns
+from vibralert.operators.scoring import GRADE_COLUMNS, alert_id, attach_profiles, with_grades
 from vibralert.schemas import AXES, PROFILE_ROLES
 
 ALERT_KEYS = ["partition", "offset", "deviceId", "msgID", "utcTime", "level"]
@@ -36,12 +36,11 @@ def grade_records(records: DataFrame, profiles: DataFrame, profile_rows=None) ->
     )
     joined = attach_profiles(decoded, profiles, profile_rows)
     names = [f"{role}_{axis}" for role in PROFILE_ROLES for axis in AXES]
-    graded = grade_columns({name: F.col(name) for name in names})
     usable = F.col("_profiled").isNotNull() & F.col("reject_reason").isNull()
-    return joined.select(
+    graded = with_grades(joined, {name: F.col(name) for name in names}, usable=usable)
+    return graded.select(
         "partition", "offset", "payload", "reject_reason",
-        "deviceId", "msgID", "utcTime", *AXES, *names,
-        *[F.when(usable, expr).alias(name) for name, expr in graded.items()],
+        "deviceId", "msgID", "utcTime", *AXES, *names, *GRADE_COLUMNS,
     )
 
 
