@@ -252,3 +252,27 @@ def test_dashboard_text_matches_plain_formatting(spark, sf001):
                           ensure_ascii=False)[:-1]
         want = head + "".join(f',"{a}":{number(r[a])}' for a in AXES) + "}"
         assert d["value"] == want and d["key"] == want
+
+
+def test_envelope_alerts_match_plain_rules(spark, sf001):
+    profiles = {r["deviceId"]: r.asDict() for r in batch.threshold_profiles(spark, sf001).collect()}
+    want = Counter()
+    for r in batch.envelope_readings(spark, sf001).collect():
+        prof = profiles.get(r["deviceId"])
+        if prof is None:
+            continue
+
+        def breached(role):
+            for a in AXES:
+                dev = abs(r[a] - prof[f"baseline_{a}"])
+                if not math.isnan(dev) and dev > prof[f"{role}_{a}"]:
+                    return True
+            return False
+        level = 2 if breached("limit2") else 1 if breached("limit1") else 0
+        if level:
+            want[(r["sequenceNumber"], r["deviceId"], r["msgID"], r["utcTime"], level)] += 1
+    got = Counter((r["sequenceNumber"], r["deviceId"], r["msgID"], r["utcTime"], r["level"])
+                  for r in batch.envelope_alerts(spark, sf001).collect())
+    assert got == want
+    graded = sum(1 for r in batch.envelope_readings(spark, sf001).collect() if r["deviceId"] in profiles)
+    assert graded > 0.5 * batch.envelope_readings(spark, sf001).count()
