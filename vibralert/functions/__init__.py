@@ -3,13 +3,16 @@
 from vibralert.functions.numbers import NUMBER_TEXT_PATTERN, is_number_text, number_from_text
 from vibralert.functions.json import STRICT_JSON, is_json_object_text, parse_json_once
 from vibralert.functions.text import double_text
+from vibralert.functions.time import device_time, seconds_between
 
 __all__ = [
     "NUMBER_TEXT_PATTERN",
     "STRICT_JSON",
+    "device_time",
     "double_text",
     "is_json_object_text",
     "is_number_text",
     "number_from_text",
     "parse_json_once",
+    "seconds_between",
 ]
