@@ -123,3 +123,20 @@ def test_salted_join_spreads_a_hot_device(spark):
                 spark.conf.set(key, value)
     assert matched == 2000
     assert tasks > 4
+
+
+def test_file_replay_latest_skips_only_records_older_than_the_start(spark, scratch):
+    import datetime as dt
+
+    from vibralert.schemas import MESSAGE_SCHEMA
+
+    old = dt.datetime(2026, 3, 1)
+    new = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) + dt.timedelta(hours=1)
+    # Two made-up records: one stamped before the stream starts, one after.
+    rows = [(None, b"{}", "sensor_raw", 0, 1, old, 0), (None, b"{}", "sensor_raw", 0, 2, new, 0)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{scratch}/landing")
+    stream = message_stream(spark, starting="latest", source="files", folder=f"{scratch}/landing")
+    q = stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck") \
+        .trigger(availableNow=True).start(f"{scratch}/out")
+    jobs.run_until_done(q)
+    assert [r["offset"] for r in spark.read.schema(MESSAGE_SCHEMA).parquet(f"{scratch}/out").collect()] == [2]
