@@ -34,3 +34,14 @@ def test_stage_reads_push_the_kind(spark, sf001, scratch):
     frames = destinations(spark.read.parquet(f"{out}/_stage"))
     assert "EqualTo(kind,2)" in plan_of(frames["alert_audit"])
     assert "EqualTo(kind,0)" in plan_of(frames["rejects"])
+
+
+def test_spread_only_shuffles_inputs_with_too_few_partitions(spark):
+    from vibralert.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    wide = spread(spark.range(0, 1000, 1, cores * 2))
+    narrow = spread(spark.range(0, 1000, 1, 1))
+    assert "Exchange" not in plan_of(wide)
+    assert "RoundRobinPartitioning" in plan_of(narrow)
+    assert narrow.count() == wide.count() == 1000
