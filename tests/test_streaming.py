@@ -135,3 +135,13 @@ def test_one_failed_stream_ends_the_job(spark, landing, snapshot, scratch):
     with pytest.raises(RuntimeError, match="failed"):
         jobs.run_together(spark, [q1, q2])
     assert not q1.isActive and not q2.isActive
+
+
+def test_unreachable_dashboard_topic_ends_the_stream(spark, landing, snapshot, scratch):
+    # Brokers made up for the test; without a reachable Kafka the publish must fail the batch.
+    writer = FanoutWriter(snapshot.profiles_path, snapshot.profile_rows, f"{scratch}/out",
+                          dashboard_topic="dashboard",
+                          kafka_options={"kafka.bootstrap.servers": "unreachable.invalid:9092"})
+    with pytest.raises(Exception):
+        jobs.run_until_done(jobs.start_fanout_stream(stream(spark, landing), writer, f"{scratch}/ck",
+                                                     trigger=NOW))
