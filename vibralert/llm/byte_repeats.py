@@ -36,7 +36,7 @@ SPREAD = LENGTH - ANCHOR + 1  # places in a string where its anchor can start
 #: Sort key: the suffix, its length, what stands before it, that length.
 WIDTH = LENGTH + 1 + SPREAD - 1 + 1
 #: Bytes of text in one block of documents.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 
 
 def anchors(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -165,7 +165,10 @@ class _Block:
         self.place, self.low, high, self.area = np.concatenate(found, axis=1) if found else np.zeros((4, 0), np.int64)
         self.document = np.searchsorted(self.offsets, self.place, side="right") - 1
         keys = self._sort_keys(high + LENGTH)
-        order = np.lexsort((self.ids[self.document], np.unique(keys, return_inverse=True)[1], self.area)) if len(keys) else self.place
+        # By range, then suffix, then document; each step keeps the order of the ones before it.
+        order = np.argsort(self.ids[self.document], kind="stable")
+        order = order[np.argsort(keys[order], kind="stable")]
+        order = order[np.argsort(self.area[order], kind="stable")]
         for name in ("place", "low", "area", "document"):
             setattr(self, name, getattr(self, name)[order])
         keys = keys[order]
@@ -196,7 +199,7 @@ def _sorted_runs(ranges: int):
         if documents.num_rows and shared.num_rows:
             block = _Block(documents, shared, ranges)
             area, ids = block.area[block.first], block.ids[block.document[block.first]]
-            letters = np.frombuffer(block.keys.tobytes(), np.uint8).reshape(-1, WIDTH)
+            letters = block.keys.view(np.uint8).reshape(-1, WIDTH)
             for start, end in _stretches(area):
                 own = letters[start:end]
                 agree = np.zeros(end - start, np.uint8)
@@ -340,7 +343,7 @@ def _removed(ranges: int):
 
     def run(key: tuple, documents: pa.Table, answers: pa.Table) -> pa.Table:
         raw, offsets = byte_view(documents.column("text"))
-        change = np.zeros(len(raw) + 1, np.int64)
+        change = np.zeros(len(raw) + 1, np.int32)
         if answers.num_rows:
             block = _Block(documents, answers, ranges)
             masks = {a: m.as_buffer() for a, m in zip(answers.column("range").to_pylist(), answers.column("masks")) if m.is_valid}
@@ -348,13 +351,15 @@ def _removed(ranges: int):
             mask = np.concatenate([np.frombuffer(masks[int(area[start])], np.uint32) for start, _ in _stretches(area)] or [np.zeros(0, np.uint32)])
             entry = np.cumsum(block.first) - 1
             ids = block.ids[block.document]
-            letters = np.frombuffer(block.keys.tobytes(), np.uint8).reshape(-1, WIDTH).astype(np.int64)
-            every = (1 << letters[:, -1] + 1) - (1 << LENGTH - letters[:, LENGTH])
+            letters = block.keys.view(np.uint8).reshape(-1, WIDTH)
+            behind, ahead = letters[:, -1].astype(np.int64), letters[:, LENGTH].astype(np.int64)
+            every = (1 << behind + 1) - (1 << LENGTH - ahead)
             own = np.where(ids > ids[np.flatnonzero(block.first)][entry], every[entry], mask[entry])
-            for before in range(SPREAD):
-                starts = block.place[(own >> before & 1) == 1] - before
-                np.add.at(change, starts, 1)
-                np.add.at(change, starts + LENGTH, -1)
+            starts = np.concatenate([block.place[(own >> before & 1) == 1] - before for before in range(SPREAD)])
+            if len(starts):
+                opened = np.bincount(starts, minlength=len(raw)).astype(np.int32)
+                change[:-1] += opened
+                change[LENGTH:] -= opened[: len(raw) + 1 - LENGTH]
         gone = np.cumsum(change[:-1]) > 0
         rows = []
         for start, end in zip(offsets[:-1], offsets[1:]):
