@@ -26,6 +26,8 @@ from vibralert.sources.tables import table_path
 from vibralert.workers import ship_library
 
 ROWS, DIMENSIONS, NEIGHBOURS, PIECES = 1 << 14, 32, (1, 2), 8
+#: Numbers that describe one text.
+POOLED = 2 * DIMENSIONS + len(NEIGHBOURS) + 2
 #: Labelled documents that the network is trained on at most.
 MOST_LABELLED = 40_000
 HIDDEN, EPOCHS, BATCH, RATE = 24, 60, 256, 0.01
@@ -173,13 +175,13 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     pooled_rows = staged(documents.mapInArrow(pool, f"{kept}, vector binary"), "document-vectors")
     sample = labelled_sample(labels, "quality", MOST_LABELLED)
     learned = pooled_rows.select("doc_id", "vector").join(F.broadcast(sample), "doc_id").toPandas().sort_values(["doc_id", "vector"])
-    inputs = np.array([np.frombuffer(v, np.float32) for v in learned["vector"]]).reshape(len(learned), -1)
+    inputs = np.frombuffer(b"".join(learned["vector"]), np.float32).reshape(-1, POOLED)
     network = QualityNetwork(inputs, learned["label"].to_numpy())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                found = np.frombuffer(b"".join(batch.column(batch.num_columns - 1).to_pylist()), np.float32).reshape(len(batch), -1)
+                found = np.frombuffer(b"".join(batch.column(batch.num_columns - 1).to_pylist()), np.float32).reshape(-1, POOLED)
                 yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(network.probability(found))], [*batch.schema.names[:-1], "score"])
 
     return pooled_rows.mapInArrow(score, f"{kept}, score double")

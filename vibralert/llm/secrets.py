@@ -30,6 +30,8 @@ IDENTIFIER = r"[A-Za-z][A-Za-z0-9_-]{7,}"
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 #: Documents that give identifiers, and strings of each label, that training uses at most.
 SAMPLE_DOCUMENTS, SAMPLE_STRINGS = 2_000, 50_000
+#: Share of evenly random strings in the model of secrets, for alphabets that the samples lack.
+EVEN = 0.3
 #: Log-likelihood ratio per character from which a string counts as random.
 LEAST_RATIO = 0.8
 SPAN = "array<struct<start:bigint,kind_order:int,end:bigint,kind:string,value:string>>"
@@ -88,7 +90,8 @@ def train_ratios(samples: DataFrame) -> list[float]:
         total = {label: sum(c.get((a, b), 0) + 0.5 for b in letters) for label, c in counts.items()}
         for b in letters:
             chance = {label: (c.get((a, b), 0) + 0.5) / total[label] for label, c in counts.items()}
-            ratios.append(math.log(chance[True] / chance[False]))
+            secret = (1 - EVEN) * chance[True] + EVEN / len(letters)
+            ratios.append(math.log(secret / chance[False]))
     return ratios
 
 
