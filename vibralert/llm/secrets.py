@@ -80,19 +80,19 @@ def pair_counts(strings: DataFrame) -> dict[tuple[str, str], int]:
 def train_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of characters, from samples of ``value`` and ``is_secret``.
 
-    Every pair gets a count of one half beforehand, so a label without samples
-    stands for evenly random strings.
+    Pairs that a label rarely shows lean on how common their second character is
+    there; a label without samples stands for evenly random strings.
     """
     letters = ALPHABET + "?"
-    counts = {label: pair_counts(samples.where(F.col("is_secret") == label)) for label in (True, False)}
-    ratios = []
-    for a in letters:
-        total = {label: sum(c.get((a, b), 0) + 0.5 for b in letters) for label, c in counts.items()}
-        for b in letters:
-            chance = {label: (c.get((a, b), 0) + 0.5) / total[label] for label, c in counts.items()}
-            secret = (1 - EVEN) * chance[True] + EVEN / len(letters)
-            ratios.append(math.log(secret / chance[False]))
-    return ratios
+
+    def chances(counts: dict[tuple[str, str], int]) -> list[float]:
+        second = {b: sum(counts.get((a, b), 0) for a in letters) + 0.5 for b in letters}
+        all_ = sum(second.values())
+        first = {a: sum(counts.get((a, b), 0) for b in letters) for a in letters}
+        return [(counts.get((a, b), 0) + 2 * second[b] / all_) / (first[a] + 2) for a in letters for b in letters]
+
+    secret, ordinary = (chances(pair_counts(samples.where(F.col("is_secret") == label))) for label in (True, False))
+    return [math.log(((1 - EVEN) * s + EVEN / len(letters)) / o) for s, o in zip(secret, ordinary)]
 
 
 def randomness(value: Column, ratios: list[float]) -> Column:
