@@ -125,18 +125,52 @@ def test_salted_join_spreads_a_hot_device(spark):
     assert tasks > 4
 
 
-def test_file_replay_latest_skips_only_records_older_than_the_start(spark, scratch):
+def test_file_replay_latest_reads_every_file_that_arrives_after_the_first_start(spark, scratch):
     import datetime as dt
+    import time
 
     from vibralert.schemas import MESSAGE_SCHEMA
 
-    old = dt.datetime(2026, 3, 1)
-    new = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) + dt.timedelta(hours=1)
-    # Two made-up records: one stamped before the stream starts, one after.
-    rows = [(None, b"{}", "sensor_raw", 0, 1, old, 0), (None, b"{}", "sensor_raw", 0, 2, new, 0)]
-    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{scratch}/landing")
-    stream = message_stream(spark, starting="latest", source="files", folder=f"{scratch}/landing")
-    q = stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck") \
-        .trigger(availableNow=True).start(f"{scratch}/out")
-    jobs.run_until_done(q)
-    assert [r["offset"] for r in spark.read.schema(MESSAGE_SCHEMA).parquet(f"{scratch}/out").collect()] == [2]
+    # Made-up records; their broker times say nothing about when their files arrive.
+    def land(offset, day):
+        row = (None, b"{}", "sensor_raw", 0, offset, dt.datetime(2026, 3, day), 0)
+        spark.createDataFrame([row], MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+
+    def run():
+        stream = message_stream(spark, starting="latest", source="files", folder=f"{scratch}/landing",
+                                checkpoint=f"{scratch}/ck")
+        q = stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck") \
+            .trigger(availableNow=True).start(f"{scratch}/out")
+        jobs.run_until_done(q)
+        return sorted(r["offset"] for r in spark.read.schema(MESSAGE_SCHEMA).parquet(f"{scratch}/out").collect())
+
+    land(1, 20)
+    time.sleep(1.1)
+    assert run() == []
+    land(2, 1)  # arrives while the stream is stopped, stamped before all others
+    assert run() == [2]
+    land(3, 9)
+    assert run() == [2, 3]
+
+
+def test_threshold_lookup_uses_several_sessions_and_survives_silence(spark):
+    from pyspark.sql import functions as F
+
+    from vibralert.sources.maintenance import HttpTransport, Reply, lookup_thresholds
+
+    class Silent:
+        def send(self, method, url, headers, body=None, context=None):
+            if method == "GET":
+                return [Reply(200, "", {"x-csrf-token": "t"})]
+            return [] if "dev7" in body else [Reply(200, "[]")]
+
+        def close(self):
+            pass
+
+    requests = spark.range(300).selectExpr("concat('dev', id) device_id", "concat('dev', id, ';') request_body").distinct()
+    replies = lookup_thresholds(requests, Silent, "http://none", "user", "made-up")
+    assert replies.withColumn("task", F.spark_partition_id()).select("task").distinct().count() > 1
+    silent = replies.where("device_id = 'dev7'").collect()
+    assert len(silent) == 1 and silent[0]["status"] is None and replies.count() == 300
+    # Nothing listens on port 9 of this machine, so the connection is refused.
+    assert HttpTransport(timeout=0.2, attempts=2).send("GET", "http://127.0.0.1:9/", {}) == []

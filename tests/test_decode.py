@@ -31,6 +31,10 @@ CASES = [
     ("123", "malformed_json"),
     ("null", "malformed_json"),
     (payload() + " trailing", "malformed_json"),
+    (payload() + payload(), "malformed_json"),
+    (payload() + "," + payload(), "malformed_json"),
+    (payload() + " trailing }", "malformed_json"),
+    (payload() + "]}", "malformed_json"),
     ('{"deviceId":"x","gyroX":NaN}', "malformed_json"),
     (payload(deviceId=...), "missing_field"),
     (payload(utctime=...) .replace("}", ',"utcTime":"2024"}'), "missing_field"),
@@ -43,6 +47,9 @@ CASES = [
     (payload(accX="-inf"), "bad_number"),
     (payload(accX="0x1p3"), "bad_number"),
     (payload(accX=True), "bad_number"),
+    (payload(accX="1.5\u2028"), "bad_number"),
+    (payload(accX="1.5\u0085"), "bad_number"),
+    (payload(accX="1.5\n"), None),
     (payload(accX=" 1.5 "), None),
     (payload(accX="1e2"), None),
     (payload(accX="1.5d"), None),

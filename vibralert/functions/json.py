@@ -7,7 +7,7 @@ are switched off and refused text lands in a corrupt-record field.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 # Reader options that hold JSON to its standard syntax.
 STRICT_JSON = {
@@ -28,9 +28,8 @@ JSON_WHITESPACE = " \t\n\r"
 def is_json_object_text(text: Column) -> Column:
     """True when ``text`` opens with ``{`` and closes with ``}``, white space aside.
 
-    The JSON reader stops after the first complete value, so this also
-    refuses text trailing an object.  Only the two ends are inspected, which
-    keeps the check cheap on long payloads.
+    Only the two ends are inspected, which keeps the check cheap on long
+    payloads; ``parse_json_once`` refuses what may stand between them.
     """
     trimmed = F.trim(text, F.lit(JSON_WHITESPACE))
     return trimmed.startswith(F.lit("{")) & trimmed.endswith(F.lit("}"))
@@ -44,8 +43,23 @@ def parse_json_once(df: DataFrame, text: Column, schema: DataType, alias: str,
     every later filter that reads a parsed field (one copy per predicate).
     Producing the parsed value through a one-element generator pins it to a
     single evaluation per row, and still keeps null and malformed rows.
-    ``also`` adds further named columns computed in the same step.
+    ``also`` adds further named columns computed in the same step.  Text with
+    anything but one value, such as two objects or words after one, gives null.
     """
-    parsed = F.from_json(text, schema, STRICT_JSON)
     extra = [expr.alias(name) for name, expr in also.items()]
-    return df.select(*keep, F.inline(F.array(F.struct(parsed.alias(alias), *extra))))
+    return df.select(*keep, F.inline(F.array(F.struct(one_value(text, schema).alias(alias), *extra))))
+
+
+def one_value(text: Column, schema: DataType) -> Column:
+    """``text`` as exactly one JSON value of ``schema``, else null.
+
+    The JSON reader stops after the first complete value.  Here the text is one
+    field of an object and a second field follows it; only if the text ends with
+    its value does the reader come to that field, which holds the text's length.
+    """
+    size = F.length(text).cast("string")
+    whole = F.concat(F.lit('{"value":'), text, F.lit(',"size":"'), size, F.lit('"}'))
+    fields = StructType([StructField("value", schema), StructField("size", StringType())])
+    # Held in an array of one element, the text is parsed once for both uses.
+    parsed = F.array(F.from_json(whole, fields, STRICT_JSON))
+    return F.get(F.transform(parsed, lambda both: F.when(both["size"] == size, both["value"])), F.lit(0))

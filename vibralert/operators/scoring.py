@@ -115,13 +115,14 @@ def salted_join(readings: DataFrame, side: DataFrame) -> DataFrame:
     """Left join on ``deviceId`` with each device's readings spread over
     ``JOIN_SALT_BUCKETS`` buckets.
 
-    The bucket is a hash of the reading's own fields (deterministic, so a
-    retried task sends every row to the same place); the profile side is
+    The bucket is a hash of the record's position and fields (deterministic, so a
+    retried task sends every row to the same place, and damaged records without
+    any field spread as well); the profile side is
     copied into every bucket, so each reading still meets exactly its
     device's profile.
     """
-    spread_key = F.pmod(F.xxhash64("utcTime", "msgID", *AXES), F.lit(JOIN_SALT_BUCKETS))
-    left = readings.withColumn("_bucket", spread_key.cast("int"))
+    own = [name for name in ("partition", "offset", "utcTime", "msgID", *AXES) if name in readings.columns]
+    left = readings.withColumn("_bucket", F.pmod(F.xxhash64(*own), F.lit(JOIN_SALT_BUCKETS)).cast("int"))
     right = side.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALT_BUCKETS - 1))))
     return left.join(right, ["deviceId", "_bucket"], "left").drop("_bucket")
 

@@ -35,14 +35,27 @@ class Reply:
 
 
 class HttpTransport:
-    """Plain HTTP(S) with the standard library; one instance per task."""
+    """Plain HTTP(S) with the standard library; one instance per task.
 
-    def __init__(self, timeout: float = 4.0):
+    A request that times out or finds no connection is sent up to ``attempts``
+    times; after that it has no reply.
+    """
+
+    def __init__(self, timeout: float = 4.0, attempts: int = 3):
         self.timeout = timeout
+        self.attempts = attempts
 
     def send(self, method: str, url: str, headers: dict, body=None, context=None) -> list:
         data = body.encode("utf-8") if body is not None else None
         request = urllib.request.Request(url, data=data, method=method, headers=headers)
+        for _ in range(self.attempts):
+            try:
+                return self._once(request)
+            except OSError:  # timeouts, refused and broken connections
+                continue
+        return []
+
+    def _once(self, request) -> list:
         try:
             with urllib.request.urlopen(request, timeout=self.timeout) as resp:
                 text = resp.read().decode("utf-8", errors="replace")
@@ -64,7 +77,7 @@ def _header_dict(headers) -> dict:
 
 
 def _now():
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return datetime.now(timezone.utc)
 
 
 def fingerprint(secret: str) -> str:
@@ -153,11 +166,12 @@ def lookup_thresholds(requests: DataFrame, transport_factory, url: str, user: st
     opens one session (handshake only when it has a row) and POSTs each body
     once.  One output row per reply; a request with no reply gives one row
     with null status, body and time.  ``sessions`` fixes how many sessions
-    (tasks) ask at the same time, to match what the system can serve.
+    (tasks) share the requests, to match what the system can serve; by default
+    one for each core of the cluster.
     """
     ship_library(requests.sparkSession)
-    if sessions:
-        requests = requests.repartition(int(sessions))
+    sessions = sessions or requests.sparkSession.sparkContext.defaultParallelism
+    requests = requests.repartition(int(sessions))
 
     def ask(batches):
         session = None

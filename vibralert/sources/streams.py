@@ -8,6 +8,7 @@ filled by a connector) can be replayed as a stream with ``source="files"``.
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +60,21 @@ def kafka_source_options(brokers: str, topics, starting: str = "latest",
     return out
 
 
+def first_start(spark: SparkSession, checkpoint=None) -> int:
+    """When the stream first started, in microseconds; noted beside ``checkpoint`` if one is given."""
+    now = int(time.time() * 1_000) * 1_000
+    if checkpoint is None:
+        return now
+    note = f"{str(checkpoint).rstrip('/')}-first-start"
+    try:
+        return spark.read.schema("started bigint").parquet(note).first()["started"]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    spark.createDataFrame([(now,)], "started bigint").coalesce(1).write.parquet(note)
+    return now
+
+
 def message_stream(
     spark: SparkSession,
     topics="sensor_raw",
@@ -71,6 +87,7 @@ def message_stream(
     max_per_trigger=None,
     options=None,
     min_partitions=None,
+    checkpoint=None,
 ) -> DataFrame:
     """A stream of message records of the listed topics (exact names).
 
@@ -79,7 +96,10 @@ def message_stream(
     that were deleted before they were read.  ``options`` passes further
     source options, e.g. ``kafka.security.protocol`` and ``kafka.sasl.*`` for
     an authenticated cluster.  A file replay has no positions, so ``latest``
-    there skips records whose broker time precedes the start of the stream.
+    there skips files that were in the folder before the stream first started,
+    whatever the broker times of their records.  ``checkpoint`` is the folder
+    of the query's checkpoint: the first start is noted beside it, so files that
+    arrive while the stream is stopped are read after a restart.
     """
     if starting not in STARTING_POSITIONS:
         raise ValueError(f"starting must be one of {STARTING_POSITIONS}, not {starting!r}")
@@ -100,8 +120,8 @@ def message_stream(
             reader = reader.option(key, value)
         stream = reader.parquet(folder)
         if starting == "latest":
-            start = F.timestamp_micros(F.lit(int(time.time() * 1_000_000)))
-            stream = stream.where(F.col("timestamp") >= start)
+            start = F.timestamp_micros(F.lit(first_start(spark, checkpoint)))
+            stream = stream.where(F.col("_metadata.file_modification_time") >= start)
     else:
         raise ValueError(f"unknown source {source!r}")
     return stream.where(F.col("topic").isin(wanted))

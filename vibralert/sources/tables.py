@@ -39,8 +39,11 @@ def spread(df: DataFrame) -> DataFrame:
     Parquet splits a file only at row-group boundaries, so a small archive of
     one large row group would otherwise be decoded by a single task.  Large
     inputs already have at least as many splits as cores and pass through
-    untouched, without a shuffle.
+    untouched, without a shuffle, and so does every stream: its source says how
+    many partitions a micro-batch has.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
