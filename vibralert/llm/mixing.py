@@ -11,8 +11,6 @@ decided by a seeded hash, so a rerun gives the same mix.
 
 from __future__ import annotations
 
-import math
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
