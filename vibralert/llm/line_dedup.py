@@ -98,7 +98,9 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = 10, batches: in
 
     # A blank line has no key; its row's key stands in, which spreads blank lines and is in no run.
     lines = hashed.select("row", F.posexplode("keys").alias("place", "key")).withColumn("key", F.coalesce("key", "row"))
-    staying = lines.join(index.frequent(min_documents).hint("merge"), "key", "left_anti")
+    # Read from a table, the frequent keys are shuffled like the lines, so adaptive execution can split a hot line.
+    frequent = staged(index.frequent(min_documents), "shared-lines")
+    staying = lines.join(frequent.hint("merge"), "key", "left_anti")
     places = staying.groupBy("row").agg(F.sort_array(F.collect_set("place")).alias("places"))
 
     joined = documents.withColumn("row", row).join(places, "row", "left")
