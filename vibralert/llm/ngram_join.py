@@ -225,7 +225,8 @@ def group_near_copies(documents: DataFrame, percent: int = PERCENT) -> DataFrame
     named = rows.distinct().join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     named = ids.join(named, "row")
     order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
-    least = named.where("size > 0").groupBy("group").agg(F.min(order).alias("least"))
+    # Read from a table, the smallest ids are shuffled like the rows, so adaptive execution can split a large group.
+    least = staged(named.where("size > 0").groupBy("group").agg(F.min(order).alias("least")), "group-names")
     linked, first = F.col("size") > 0, F.col("least.row") == F.col("row")
     return named.join(least, "group", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.when(linked, F.col("least.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),

@@ -157,9 +157,12 @@ def _fitted(rows: DataFrame) -> DataFrame:
     middles = rows.groupBy(*group).agg(*(F.percentile_approx(a, F.lit(0.5), F.lit(1000)).alias(a) for a in names))
     flat = [1.0 / spread**2 if i == j else 0.0 for i, spread in enumerate(LEAST_SPREAD.values()) for j in range(len(names))]
     centres = middles.select(*group, F.array(*names).alias("centre"), F.array(*map(F.lit, flat)).alias("inverse"))
+    # What is joined with all rows is read from a table: its size is known, so the rows stay where they are.
+    centres = staged(centres, "document-groups")
     for step in range(STEPS + 1):
         measured = rows.join(centres, group).withColumn("distance", _distance())
         reach = measured.groupBy(*group).agg(F.percentile_approx("distance", F.lit(MAJORITY), F.lit(1000)).alias("reach"))
+        reach = staged(reach, "document-groups")
         if step == STEPS:
             return staged(centres.join(reach, group), "document-groups")
         nearest = measured.join(reach, group).where("distance <= reach")
@@ -187,6 +190,7 @@ def judge(documents: DataFrame) -> DataFrame:
 
     group = ["lang_key", "source_key"]
     small = rows.where("not base_failed").groupBy(*group).agg((F.count(F.lit(1)) < LEAST_GROUP).alias("small"))
+    small = staged(small, "document-groups")
     merged = F.when(F.coalesce("small", F.lit(True)), F.lit("*")).otherwise(F.col("source_key"))
     rows = rows.join(small, group, "left").withColumn("source_key", merged).drop("small")
     fitted = _fitted(rows.where("not base_failed").select(*group, *LEAST_SPREAD))
