@@ -136,3 +136,11 @@ def test_threshold_records(spark, frames):
     lower = by_dev["02:00:00:00:00:0a"][0]
     assert lower["ACCX"] is None
     assert len(by_dev["02:00:00:00:00:0B"]) == 4
+
+
+def test_bare_numbers_keep_their_text(spark):
+    # Made-up reply whose limits are numbers, not strings.
+    body = '[{"DEVICEID":"A","ACCX":1.50,"ACCY": 1e-05 ,"ACCZ":"2.0","GYROX":-0.10,"GYROY":7,"GYROZ":1e400}]'
+    replies = spark.createDataFrame([("A", 200, body, None)], "device_id string, status int, body string, replied_at timestamp")
+    row = threshold_records(replies, spark.createDataFrame([("A",)], "device_id string")).first()
+    assert [row[n] for n in ("ACCX", "ACCY", "ACCZ", "GYROX", "GYROY", "GYROZ")] == ["1.50", "1e-05", "2.0", "-0.10", "7", "1e400"]

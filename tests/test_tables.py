@@ -139,7 +139,7 @@ def test_shared_profile_grading(spark, sf001):
 
 def test_strict_mode_fails_on_damaged_tables(spark, sf001):
     with pytest.raises(Exception, match="rejected record"):
-        batch.strict_validation(spark, sf001).collect()
+        batch.strict_validation(spark, sf001)  # refused before any row is asked for
 
 
 def test_backfill_equals_batch_destinations(spark, sf001, scratch):

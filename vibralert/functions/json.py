@@ -50,6 +50,17 @@ def parse_json_once(df: DataFrame, text: Column, schema: DataType, alias: str,
     return df.select(*keep, F.inline(F.array(F.struct(one_value(text, schema).alias(alias), *extra))))
 
 
+def quote_numbers(text: Column, fields) -> Column:
+    """``text`` with the bare numbers of the named fields as JSON strings.
+
+    Read as text, a bare number would be written anew by the JSON reader
+    (``1.50`` as ``1.5``); quoted, it keeps its spelling.
+    """
+    number = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+    pattern = rf'("(?:{"|".join(fields)})"\s*:\s*)({number})(?=\s*[,}}])'
+    return F.regexp_replace(text, pattern, '$1"$2"')
+
+
 def one_value(text: Column, schema: DataType) -> Column:
     """``text`` as exactly one JSON value of ``schema``, else null.
 

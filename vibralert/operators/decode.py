@@ -14,7 +14,7 @@ stopping the job.  Reasons, first match wins:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vibralert.functions.json import is_json_object_text, parse_json_once
+from vibralert.functions.json import is_json_object_text, parse_json_once, quote_numbers
 from vibralert.functions.numbers import is_number_text
 from vibralert.schemas import AXES, CORRUPT_FIELD, WIRE_FIELDS, WIRE_SCHEMA
 
@@ -57,7 +57,7 @@ def decode_payloads(records: DataFrame, payload: str = "payload", keep=None) ->
     keep = list(records.columns) if keep is None else list(keep)
     text = F.col(payload)
     parsed = parse_json_once(
-        records, text, WIRE_SCHEMA, "_w", keep,
+        records, quote_numbers(text, AXES), WIRE_SCHEMA, "_w", keep,
         _empty=text.isNull() | (text == F.lit("")),
         _shape=F.coalesce(is_json_object_text(text), F.lit(False)),
     )
@@ -102,6 +102,13 @@ def rejected_records(decoded: DataFrame, keep=("partition", "offset", "payload")
     return decoded.where(F.col("reject_reason").isNotNull()).select(*keep, "reject_reason")
 
 
+def refuse_rejects(decoded: DataFrame, keep=("partition", "offset")) -> None:
+    """Raise ``ValueError`` naming a rejected record of ``decoded``, if it has one."""
+    for row in rejected_records(decoded, keep).limit(1).collect():
+        where = " ".join(f"{name}={row[name]}" for name in keep)
+        raise ValueError(f"rejected record ({row['reject_reason']}) at {where}")
+
+
 def strict_readings(decoded: DataFrame, keep=("partition", "offset")) -> DataFrame:
     """Valid readings, or an error at the first rejected record.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vibralert.functions.json import STRICT_JSON, one_value
+from vibralert.functions.json import STRICT_JSON, one_value, quote_numbers
 from vibralert.functions.numbers import number_from_text
 from vibralert.schemas import (
     AXES,
@@ -72,7 +72,7 @@ def replay_replies(requests: DataFrame, replies: DataFrame) -> DataFrame:
 
 def _record_array(body):
     """The body as an array of record texts (null when it is not a JSON array)."""
-    return one_value(body, T.ArrayType(T.StringType()))
+    return one_value(quote_numbers(body, THRESHOLD_AXIS_FIELDS.values()), T.ArrayType(T.StringType()))
 
 
 def _record(text):

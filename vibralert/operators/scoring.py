@@ -106,7 +106,12 @@ def attach_profiles(readings: DataFrame, profiles: DataFrame, profile_rows=None)
     side = profiles.select("deviceId", *names, F.lit(True).alias("_profiled"))
     if profile_rows is None:
         profile_rows = profiles.count()
-    if profile_rows <= BROADCAST_PROFILE_ROWS:
+    return join_by_device(readings, side, profile_rows)
+
+
+def join_by_device(readings: DataFrame, side: DataFrame, side_rows: int) -> DataFrame:
+    """Left join with a table of one row per ``deviceId``, broadcast only while it is small."""
+    if side_rows <= BROADCAST_PROFILE_ROWS:
         return readings.join(F.broadcast(side), "deviceId", "left")
     return salted_join(readings, side)
 

@@ -64,8 +64,10 @@ def reject_readings(spark: SparkSession, folder: str, work_dir=None) -> DataFram
 
 
 def strict_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid readings, failing with an error at the first damaged record."""
-    return decode.strict_readings(_decoded(spark, folder))
+    """Valid readings; an error, before any row is returned, if a record is damaged."""
+    decoded = _decoded(spark, folder)
+    decode.refuse_rejects(decoded)
+    return decode.strict_readings(decoded)
 
 
 # --- envelopes --------------------------------------------------------------
@@ -370,14 +372,14 @@ def write_destinations(graded: DataFrame, out_dir: str) -> dict:
     return {name: write_table(frames[name], f"{out_dir}/{name}") for name in DESTINATIONS}
 
 
-def batch_backfill(spark: SparkSession, folder: str, out_dir=None) -> DataFrame:
+def batch_backfill(spark: SparkSession, folder: str, out_dir=None, snapshot=None) -> DataFrame:
     """Grade a stored archive of topic records and write all five destination tables.
 
     Nothing is sent to external systems.  Rerunning into the same ``out_dir``
     replaces the tables.  Returns the alert audit table.
     """
     out_dir = out_dir or new_work_dir(spark, "backfill")
-    snap = profile_snapshot(spark, folder, f"{out_dir}/bootstrap")
+    snap = snapshot or profile_snapshot(spark, folder, f"{out_dir}/bootstrap")
     graded = grade_records(_records(spark, folder), snap.profiles(spark), snap.profile_rows)
     paths = write_destinations(graded, out_dir)
     return read_table(spark, paths["alert_audit"])

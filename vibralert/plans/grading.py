@@ -22,20 +22,25 @@ DESTINATIONS = ("dashboard", "rejects", "alert_audit", "commands", "alert_posts"
 ALERT_COLUMNS = ALERT_KEYS + ["alert_id"]
 
 
-def grade_records(records: DataFrame, profiles: DataFrame, profile_rows=None) -> DataFrame:
+def grade_records(records: DataFrame, profiles: DataFrame, profile_rows=None, shared=None) -> DataFrame:
     """Every topic record decoded and, when valid and profiled, graded.
 
     ``records`` has ``partition, offset, payload``.  The payload text is kept
     only on rejected rows (the quarantine needs it), so valid rows do not drag
     it through the join.  ``level`` is null for rejected rows and for devices
-    without a profile.
+    without a profile.  With ``shared``, the values of one profile by column name,
+    every valid reading is graded against it and ``profiles`` is not read.
     """
     decoded = decode_payloads(records, keep=["partition", "offset", "payload"])
     decoded = decoded.withColumn(
         "payload", F.when(F.col("reject_reason").isNotNull(), F.col("payload"))
     )
-    joined = attach_profiles(decoded, profiles, profile_rows)
     names = [f"{role}_{axis}" for role in PROFILE_ROLES for axis in AXES]
+    if shared is None:
+        joined = attach_profiles(decoded, profiles, profile_rows)
+    else:
+        constants = {name: F.lit(shared[name]).cast("double") for name in names}
+        joined = decoded.withColumns({**constants, "_profiled": F.lit(True)})
     usable = F.col("_profiled").isNotNull() & F.col("reject_reason").isNull()
     graded = with_grades(joined, {name: F.col(name) for name in names}, usable=usable)
     return graded.select(

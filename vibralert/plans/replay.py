@@ -128,7 +128,7 @@ def stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, writer.path("alerts"))
 
 
-def _dry_run_writer(work: str, snap: ProfileSnapshot) -> FanoutWriter:
+def _dry_run_writer(work: str, snap: ProfileSnapshot, shared_profile=None) -> FanoutWriter:
     command_spool = f"{work}/sent/commands"
     post_spool = f"{work}/sent/alert_posts"
     return FanoutWriter(
@@ -136,13 +136,14 @@ def _dry_run_writer(work: str, snap: ProfileSnapshot) -> FanoutWriter:
         command_sender=lambda: SpoolSender(command_spool),
         alert_delivery=AlertDelivery(DRY_RUN_ALERT_URL, REPLAY_USER, REPLAY_PASSWORD,
                                      lambda: DryRunTransport(post_spool)),
+        shared_profile=shared_profile,
     )
 
 
 def run_alert_stream(spark: SparkSession, folder: str, work: str, writer=None,
-                     max_files=None) -> FanoutWriter:
+                     max_files=None, snap=None) -> FanoutWriter:
     """Bootstrap, then run the alert stream over the table until it is consumed."""
-    snap = bootstrap(spark, folder, work)
+    snap = snap or bootstrap(spark, folder, work)
     writer = writer or _dry_run_writer(work, snap)
     q = jobs.start_fanout_stream(replay_messages(spark, folder, max_files=max_files), writer,
                                  f"{work}/checkpoint", trigger=AVAILABLE_NOW)
@@ -161,6 +162,21 @@ def alert_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, writer.path("alert_audit"))
 
 
+def shared_profile_stream(spark: SparkSession, folder: str,
+                          launch_device: str = batch.DEFAULT_LAUNCH_DEVICE) -> DataFrame:
+    """The alert stream with every device graded against the launch device's profile.
+
+    The profile is looked up first; without an accepted one the job fails before
+    it reads a message.  Returns the final alert audit table; deliveries are
+    recorded as in ``alert_stream``.
+    """
+    work = new_work_dir(spark, "shared-profile-stream")
+    snap = bootstrap(spark, folder, work)
+    values = profiles.shared_profile_values(snap.profiles(spark), launch_device)
+    writer = run_alert_stream(spark, folder, work, _dry_run_writer(work, snap, values), snap=snap)
+    return read_table(spark, writer.path("alert_audit"))
+
+
 def stream_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Rows each destination received from the alert stream."""
     work = new_work_dir(spark, "fanout")

@@ -41,12 +41,14 @@ class FanoutWriter:
     e.g. ``("alerts",)``).  ``dashboard_topic`` (with ``kafka_options``),
     ``command_sender`` and ``alert_delivery`` are optional; without them
     nothing leaves the cluster.  Each is fed from its table after it is
-    written.
+    written.  ``shared_profile`` (18 values by column name) grades every device's
+    readings against that one profile instead of the device's own.
     """
 
     def __init__(self, profiles_path: str, profile_rows: int, out_dir: str,
                  destination_names=DESTINATIONS, command_sender=None, alert_delivery=None,
-                 commands_in_flight: int = 1, dashboard_topic=None, kafka_options=None):
+                 commands_in_flight: int = 1, dashboard_topic=None, kafka_options=None,
+                 shared_profile=None):
         self.profiles_path = profiles_path
         self.profile_rows = profile_rows
         self.out_dir = out_dir.rstrip("/")
@@ -56,6 +58,7 @@ class FanoutWriter:
         self.commands_in_flight = commands_in_flight
         self.dashboard_topic = dashboard_topic
         self.kafka_options = kafka_options or {}
+        self.shared_profile = shared_profile
 
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
@@ -66,7 +69,8 @@ class FanoutWriter:
     def __call__(self, records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
         profiles = spark.read.schema(PROFILE_SCHEMA).parquet(self.profiles_path)
-        staged = stage(grade_records(spread(records), profiles, self.profile_rows))
+        staged = stage(grade_records(spread(records), profiles, self.profile_rows,
+                                     self.shared_profile))
         staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             frames = destinations(staged)
