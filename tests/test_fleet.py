@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from vibralert.functions.time import device_time
 from vibralert.plans import batch, fleet, replay
 from vibralert.schemas import AXES
 from vibralert.sources import tables
@@ -69,3 +70,31 @@ def test_shared_profile_stream_equals_the_batch_alerts(spark, sf001):
 def test_shared_profile_stream_needs_the_launch_profile(spark, sf0001):
     with pytest.raises(ValueError):
         replay.shared_profile_stream(spark, sf0001, launch_device="no such device")
+
+
+@pytest.mark.parametrize("hours, share", [(1.0, 0.5), (3.0, 0.1)])
+def test_drift_matches_a_walk_over_all_readings(spark, sf001, hours, share):
+    profiles = {r["deviceId"]: r for r in batch.threshold_profiles(spark, sf001).collect()}
+    readings = batch.valid_readings(spark, sf001).withColumn("at", device_time(F.col("utcTime")))
+    once = {(r["deviceId"], r["msgID"], r["utcTime"], *(str(r[a]) for a in AXES)): r for r in readings.collect()}
+    by_time = defaultdict(lambda: defaultdict(list))
+    for r in once.values():
+        if r["at"] and r["deviceId"] in profiles:
+            by_time[r["deviceId"]][r["at"]].append(r)
+    expected = set()
+    for device, times in by_time.items():
+        profile = profiles[device]
+        for axis in AXES:
+            middle, limit = profile[f"baseline_{axis}"], share * profile[f"limit1_{axis}"]
+            run = []
+            for at in [*sorted(times), None]:
+                same = times[at] if at else []
+                if same and all(abs(r[axis] - middle) > limit for r in same):
+                    run += same
+                    continue
+                if run and run[-1]["at"] - run[0]["at"] >= timedelta(hours=hours):
+                    above = sum(r[axis] > middle for r in run)
+                    expected.add((device, axis, run[0]["at"], run[-1]["at"], len(run), above))
+                run = []
+    found = [tuple(r) for r in fleet.profile_drift(spark, sf001, hours, share).collect()]
+    assert expected and len(found) == len(expected) and set(found) == expected
