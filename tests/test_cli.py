@@ -6,6 +6,8 @@ import sys
 
 import pyarrow.parquet as pq
 
+from vibralert.__main__ import kafka_options
+
 
 def run_cli(*args):
     repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
@@ -24,6 +26,17 @@ def test_backfill_and_recorded_bootstrap(sf0001, scratch):
     assert done.returncode == 0, done.stderr[-2000:]
     assert "profiles:" in done.stdout
     assert pq.read_table(f"{scratch}/snap/profiles").num_rows > 0
+    done = run_cli("backfill", "--tables", sf0001, "--out", f"{scratch}/again", "--snapshot", f"{scratch}/snap")
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert not os.path.exists(f"{scratch}/again/bootstrap")
+    assert pq.read_table(f"{scratch}/again/alert_audit").num_rows == pq.read_table(f"{scratch}/out/alert_audit").num_rows
+
+
+def test_kafka_settings_take_secrets_from_the_environment(monkeypatch):
+    monkeypatch.setenv("DASHBOARD_LOGIN", "made-up=login;")  # invented for this test
+    found = kafka_options("hub:9093", ["kafka.security.protocol=SASL_SSL", "kafka.sasl.jaas.config=env:DASHBOARD_LOGIN"])
+    assert found == {"kafka.bootstrap.servers": "hub:9093", "kafka.security.protocol": "SASL_SSL",
+                     "kafka.sasl.jaas.config": "made-up=login;"}
 
 
 def test_bootstrap_needs_an_address_or_the_recorded_replies(sf0001, scratch):

@@ -16,14 +16,14 @@ import sys
 from pyspark.sql import SparkSession
 
 from vibralert.plans import batch
-from vibralert.plans.bootstrap import save_profile_snapshot
+from vibralert.plans.bootstrap import ProfileSnapshot, save_profile_snapshot
 from vibralert.settings import apply_recommended
 from vibralert.schemas import PROFILE_SCHEMA
 from vibralert.sinks.delivery import SpoolSender
 from vibralert.sinks.tables import publish_to_kafka
 from vibralert.sources import tables
 from vibralert.sources.maintenance import DryRunTransport, HttpTransport, lookup_thresholds
-from vibralert.operators.profiles import threshold_requests
+from vibralert.operators.profiles import shared_profile_values, threshold_requests
 from vibralert.sources.streams import message_stream
 from vibralert.streaming import jobs
 from vibralert.streaming.fanout import AlertDelivery, FanoutWriter
@@ -36,6 +36,15 @@ def _secret(name):
     return value or ""
 
 
+def kafka_options(brokers, pairs=()):
+    """Kafka settings from ``key=value`` texts; ``env:NAME`` as a value reads that environment variable."""
+    options = {"kafka.bootstrap.servers": brokers}
+    for pair in pairs or ():
+        key, _, value = pair.partition("=")
+        options[key] = _secret(value[len("env:"):]) if value.startswith("env:") else value
+    return options
+
+
 def _parser():
     p = argparse.ArgumentParser(prog="vibralert")
     sub = p.add_subparsers(dest="command", required=True)
@@ -45,6 +54,9 @@ def _parser():
     b.add_argument("--out", required=True, help="folder for the destination tables (replaced)")
     b.add_argument("--brokers", help="also publish the dashboard records to Kafka")
     b.add_argument("--dashboard-topic", default="dashboard")
+    b.add_argument("--dashboard-option", action="append", metavar="KEY=VALUE",
+                   help="Kafka setting of the dashboard brokers; env:NAME as value reads a secret")
+    b.add_argument("--snapshot", help="folder written by bootstrap, used instead of recorded replies")
 
     s = sub.add_parser("bootstrap", help="look up thresholds and save the profile snapshot")
     s.add_argument("--tables", required=True, help="folder with the devices registry export")
@@ -59,10 +71,16 @@ def _parser():
     m = sub.add_parser("monitor", help="run the alert and display streams")
     m.add_argument("--brokers", required=True)
     m.add_argument("--topics", default="sensor_raw")
+    m.add_argument("--source-option", action="append", metavar="KEY=VALUE",
+                   help="Kafka setting of --brokers; env:NAME as value reads a secret")
     m.add_argument("--starting", default="latest", choices=("earliest", "latest"))
     m.add_argument("--snapshot", required=True, help="folder written by bootstrap")
     m.add_argument("--out", required=True, help="folder for destination tables and checkpoints")
     m.add_argument("--dashboard-topic", help="also publish dashboard records to this topic")
+    m.add_argument("--dashboard-brokers", help="brokers of that topic, if not --brokers")
+    m.add_argument("--dashboard-option", action="append", metavar="KEY=VALUE",
+                   help="Kafka setting of the dashboard brokers; env:NAME as value reads a secret")
+    m.add_argument("--launch-device", help="grade every reading against this device's profile")
     m.add_argument("--alert-url", help="alert address of the maintenance system")
     m.add_argument("--user-env", default="MAINTENANCE_USER")
     m.add_argument("--password-env", default="MAINTENANCE_PASSWORD")
@@ -79,10 +97,11 @@ def main(argv=None):
     spark = SparkSession.builder.appName(f"vibralert-{args.command}").getOrCreate()
     apply_recommended(spark)
     if args.command == "backfill":
-        batch.batch_backfill(spark, args.tables, out_dir=args.out)
+        snap = ProfileSnapshot.open(spark, args.snapshot) if args.snapshot else None
+        batch.batch_backfill(spark, args.tables, out_dir=args.out, snapshot=snap)
         if args.brokers:
             dashboard = spark.read.parquet(f"{args.out.rstrip('/')}/dashboard").select("key", "value")
-            publish_to_kafka(dashboard, args.dashboard_topic, {"kafka.bootstrap.servers": args.brokers})
+            publish_to_kafka(dashboard, args.dashboard_topic, kafka_options(args.brokers, args.dashboard_option))
         return 0
     if args.command == "bootstrap":
         if args.recorded:
@@ -98,6 +117,9 @@ def main(argv=None):
         return 0
     profiles_path = f"{args.snapshot.rstrip('/')}/profiles"
     profile_rows = spark.read.schema(PROFILE_SCHEMA).parquet(profiles_path).count()
+    shared = None
+    if args.launch_device:
+        shared = shared_profile_values(spark.read.schema(PROFILE_SCHEMA).parquet(profiles_path), args.launch_device)
     out = args.out.rstrip("/")
 
     def spool_sender():
@@ -115,16 +137,21 @@ def main(argv=None):
     elif args.alert_url:
         delivery = AlertDelivery(args.alert_url, _secret(args.user_env), _secret(args.password_env),
                                  HttpTransport, args.max_in_flight, args.delivery_tasks)
+    # The input cluster's settings hold for the dashboard too, unless it has brokers of its own.
+    dashboard = (kafka_options(args.dashboard_brokers, args.dashboard_option) if args.dashboard_brokers
+                 else kafka_options(args.brokers, [*(args.source_option or ()), *(args.dashboard_option or ())]))
     trigger = {"processingTime": f"{args.trigger_seconds} seconds"}
     writer = FanoutWriter(profiles_path, profile_rows, f"{out}/tables", command_sender=sender,
                           alert_delivery=delivery, dashboard_topic=args.dashboard_topic,
-                          kafka_options={"kafka.bootstrap.servers": args.brokers})
+                          kafka_options=dashboard,
+                          shared_profile=shared)
 
     cores = spark.sparkContext.defaultParallelism
 
     def source():
         return message_stream(spark, args.topics, args.starting, "kafka", brokers=args.brokers,
-                              max_per_trigger=args.max_records_per_batch, min_partitions=cores)
+                              max_per_trigger=args.max_records_per_batch, min_partitions=cores,
+                              options=kafka_options(args.brokers, args.source_option))
 
     queries = [
         jobs.start_fanout_stream(source(), writer, f"{out}/checkpoints/alerts", trigger=trigger),
