@@ -13,8 +13,10 @@ shared shingles.  It is never formed whole:
    nodes are chained by size while the sizes allow a link, and the chains'
    components are clusters outside of which no link exists.
 4. In each cluster, blocks of the product add up overlaps, and pairs below the
-   bound that their sizes set are dropped.  Large clusters are cut into pairs of
-   parts.  Each block returns one row per node, however many pairs are linked.
+   bound that their sizes set are dropped.  A large cluster is cut into parts that
+   overlap a little, which connects nearly all of a large group of near copies.  Only
+   nodes outside the cluster's largest group then meet all its other parts.  Each
+   block returns one row per node, however many pairs are linked.
 """
 
 from __future__ import annotations
@@ -38,6 +40,12 @@ WORDS, PERCENT = 5, 80
 SKETCH, PIECES = 1 << 20, 8
 #: Entries of the matrix that one block of columns should hold, and nodes in one part of a cluster.
 BLOCK, PART = 1_500_000, 1_000
+#: One node in so many is also compared within the next part of its cluster.
+OVERLAP = 16
+#: An entry of the first columns.  Columns that share a number only add candidates.
+ENTRY = np.dtype([("column", np.uint32), ("size", np.uint32), ("node", np.int64)])
+#: The blocks of the product that a set takes part in.
+PLACES = "array<struct<home: long, part: long, slice: long>>"
 #: Columns with at least so many nodes are multiplied as dense ones.
 DENSE = 48
 
@@ -88,7 +96,7 @@ def _incidence(common: np.ndarray, blocks: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for part in small_slices(batches, most_bytes=1 << 23):
-            found, sizes = shingle_sets(_text_of(part))
+            found, sizes = map(np.concatenate, zip(*(shingle_sets(_text_of(some)) for some in small_slices([part]))))
             nodes = _digests(found, sizes)
             nothing = pa.nulls(len(part))
             rows = part.column(part.schema.get_field_index("row"))
@@ -105,7 +113,8 @@ def _incidence(common: np.ndarray, blocks: int, percent: int):
             mine = np.where(new, sizes, 0)
             place = np.arange(len(found)) - (np.cumsum(mine) - mine)[owner]
             first = place < (sizes - -(-sizes * percent // 100) + 1)[owner]
-            entries = np.stack([found[first].view(np.int64), nodes[owner[first]], sizes[owner[first]]], 1)
+            entries = np.empty(np.count_nonzero(first), ENTRY)
+            entries["column"], entries["size"], entries["node"] = found[first] >> np.uint64(32), sizes[owner[first]], nodes[owner[first]]
             block = (mix(found[first]) % np.uint64(blocks)).astype(np.int64)
             order = np.argsort(block, kind="stable")
             entries, block = entries[order], block[order]
@@ -121,11 +130,12 @@ def _chains(percent: int):
     """Of one block of columns: links between nodes next to each other in size."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        entries = np.concatenate([np.frombuffer(e, np.int64).reshape(-1, 3) for e in rows["entries"]])
-        entries = entries[np.lexsort((entries[:, 1], entries[:, 2], entries[:, 0]))]
+        entries = np.frombuffer(b"".join(rows["entries"]), ENTRY)
+        entries = entries[np.lexsort((entries["node"], entries["size"], entries["column"]))]
         one, two = entries[:-1], entries[1:]
-        linked = (one[:, 0] == two[:, 0]) & (one[:, 1] != two[:, 1]) & (100 * one[:, 2] >= percent * two[:, 2])
-        pairs = np.unique(np.sort(np.stack([one[linked, 1], two[linked, 1]], 1), axis=1), axis=0)
+        near = 100 * one["size"].astype(np.int64) >= percent * two["size"].astype(np.int64)
+        linked = (one["column"] == two["column"]) & (one["node"] != two["node"]) & near
+        pairs = np.unique(np.sort(np.stack([one["node"][linked], two["node"][linked]], 1), axis=1), axis=0)
         return pd.DataFrame(pairs, columns=["a", "b"])
 
     return run
@@ -143,7 +153,7 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     total = np.zeros((count, count), np.float32)
     for size in np.unique(held[held < DENSE]):
         left, right = np.triu_indices(size, 1)
-        for some in np.array_split(starts[held == size], max(1, (held == size).sum() * len(left) // 4_000_000)):
+        for some in np.array_split(starts[held == size], max(1, (held == size).sum() * len(left) // 1_000_000)):
             members = owner[some[:, None] + np.arange(size)]
             total += np.bincount((members[:, left] * count + members[:, right]).ravel(), minlength=count * count).reshape(count, count)
     wide = np.flatnonzero(held >= DENSE)
@@ -162,9 +172,9 @@ def _linked(percent: int):
         rows = rows.drop_duplicates("node").sort_values("node")
         sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
         sizes = np.array([len(s) for s in sets])
-        shared = overlaps(sets)
-        links = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
-        np.fill_diagonal(links, True)
+        links = np.eye(len(sets), dtype=bool)
+        for i, shared in enumerate(overlaps(sets).astype(np.int32)):
+            links[i] |= 100 * shared.astype(np.int64) >= percent * (sizes[i] + sizes - shared)
         label = np.arange(len(sets))
         while True:
             lower = np.array([label[row].min() for row in links])
@@ -182,11 +192,48 @@ def _sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in small_slices(batches):
         found, sizes = shingle_sets(_text_of(part))
         packed = [s.tobytes() for s in np.split(found, np.cumsum(sizes)[:-1])]
-        names = ["node", "cluster", "nodes"]
+        names = ["node", "places"]
         columns = [part.column(part.schema.get_field_index(name)) for name in names]
         yield pa.RecordBatch.from_arrays([*columns, pa.array(packed, pa.binary())], [*names, "shingles"])
 
 
+def _product(texts: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) found in the blocks that ``nodes`` (``row``, ``node``, ``places``) are put in."""
+    sets = texts.join(nodes, "row").select("node", "places", "text").mapInArrow(_sets_of, f"node long, places {PLACES}, shingles binary")
+    blocks = sets.select(F.explode("places").alias("place"), "node", "shingles").groupBy("place")
+    return blocks.applyInPandas(_linked(percent), "a long, b long")
+
+
+def _linked_groups(texts: DataFrame, nodes: DataFrame, sharing: int, percent: int) -> DataFrame:
+    """(``node``, ``component``) of every linked node among ``nodes`` (``row``, ``node``, ``cluster``, ``nodes``).
+
+    Small clusters share ``sharing`` blocks; a larger one has a block for each part.
+    """
+    def place(home, part, piece):
+        return F.struct(*(c.cast("long").alias(n) for c, n in ((home, "home"), (part, "part"), (piece, "slice"))))
+
+    cluster, parts = F.col("cluster"), F.ceil(F.col("nodes") / PART)
+    part = F.pmod(F.xxhash64("node"), parts)
+    also = (parts > 1) & (F.pmod(F.xxhash64(F.lit(5), "node"), F.lit(OVERLAP)) == 0)
+    own = place(cluster, part, F.lit(0))
+    places = (F.when(F.col("nodes") <= PART // 4, F.array(place(F.pmod(F.xxhash64("cluster"), F.lit(sharing)), F.lit(0), F.lit(-1))))
+              .when(also, F.array(own, place(cluster, F.pmod(part + 1, parts), F.lit(0)))).otherwise(F.array(own)))
+    groups = components(_product(texts, nodes.select("row", "node", places.alias("places")).hint("shuffle_hash"), percent))
+
+    # Nodes outside the largest group of a divided cluster may have links to any of its parts.
+    divided = nodes.where(F.col("nodes") > PART).join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    counts = divided.groupBy("cluster", "group").agg(F.count(F.lit(1)).alias("n"))
+    largest = counts.groupBy("cluster").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), (F.sum("n") - F.max("n")).alias("others"))
+    slices, zero = F.ceil(F.col("others") / PART), F.lit(0).cast("long")
+    as_member = F.transform(F.sequence(zero, slices - 1), lambda i: place(cluster, part, i))
+    as_outsider = F.transform(F.sequence(zero, parts - 1), lambda i: place(cluster, i, F.pmod(F.xxhash64(F.lit(3), "node"), slices)))
+    places = F.when(F.col("group") != F.col("largest"), F.array_union(as_member, as_outsider)).otherwise(as_member)
+    undecided = staged(divided.join(largest.where("others > 0"), "cluster").select("row", "node", places.alias("places")), "undecided-nodes")
+    if undecided.isEmpty():
+        return groups
+    return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_product(texts, undecided, percent)))
+
+
 def group_near_copies(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id``, ``row`` and ``is_first`` for every row of ``documents``.
 
@@ -209,17 +256,8 @@ def group_near_copies(documents: DataFrame, percent: int = PERCENT) -> DataFrame
     clusters = staged(components(chains).withColumnRenamed("component", "cluster"), "clusters")
     sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("nodes"))
     chosen = rows.where("size > 0").groupBy("node").agg(F.min("row").alias("row")).join(clusters, "node").join(sizes, "cluster")
-    sets = texts.join(chosen.hint("shuffle_hash"), "row").select("node", "cluster", "nodes", "text")
-    sets = sets.mapInArrow(_sets_of, "node long, cluster long, nodes long, shingles binary")
-    # Small clusters share blocks; a large one is cut into parts, and each pair of parts is a block.
-    parts = F.ceil(F.col("nodes") / PART)
-    alone = F.col("nodes") > PART // 4
-    sharing = max(1, clusters.count() // (PART // 2))
-    sets = sets.withColumn("bin", F.when(alone, F.col("cluster")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(sharing))))
-    sets = sets.withColumn("part", F.pmod(F.xxhash64("node"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-    pair = [F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")]
-    linked = sets.select("bin", alone.alias("alone"), *pair, "node", "shingles").groupBy("bin", "alone", "low", "high")
-    groups = components(linked.applyInPandas(_linked(percent), "a long, b long"))
+    chosen = staged(chosen.select("row", "node", "cluster", "nodes"), "clustered-nodes")
+    groups = _linked_groups(texts, chosen, max(1, clusters.count() // (PART // 2)), percent)
 
     ids = documents.select(row.alias("row"), "doc_id")
     named = rows.distinct().join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
