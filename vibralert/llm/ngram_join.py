@@ -21,6 +21,7 @@ shared shingles.  It is never formed whole:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -146,8 +147,8 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     count = len(sets)
     owner = np.repeat(np.arange(count), [len(s) for s in sets])
     _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    order = np.lexsort((owner, column))
-    owner = owner[order][held[column[order]] > 1]
+    common = held[column] > 1
+    owner = owner[common][np.argsort(column[common], kind="stable")]
     held = held[held > 1]
     starts = np.cumsum(held) - held
     total = np.zeros((count, count), np.float32)
@@ -205,7 +206,7 @@ def _product(texts: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
 
 def _linked_groups(texts: DataFrame, nodes: DataFrame, sharing: int, percent: int) -> DataFrame:
-    """(``node``, ``component``) of every linked node among ``nodes`` (``row``, ``node``, ``cluster``, ``nodes``).
+    """(``node``, ``component``) of every linked node among ``nodes`` (``row``, ``node``, ``size``, ``cluster``, ``nodes``).
 
     Small clusters share ``sharing`` blocks; a larger one has a block for each part.
     """
@@ -223,12 +224,20 @@ def _linked_groups(texts: DataFrame, nodes: DataFrame, sharing: int, percent: in
     # Nodes outside the largest group of a divided cluster may have links to any of its parts.
     divided = nodes.where(F.col("nodes") > PART).join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     counts = divided.groupBy("cluster", "group").agg(F.count(F.lit(1)).alias("n"))
-    largest = counts.groupBy("cluster").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), (F.sum("n") - F.max("n")).alias("others"))
-    slices, zero = F.ceil(F.col("others") / PART), F.lit(0).cast("long")
-    as_member = F.transform(F.sequence(zero, slices - 1), lambda i: place(cluster, part, i))
-    as_outsider = F.transform(F.sequence(zero, parts - 1), lambda i: place(cluster, i, F.pmod(F.xxhash64(F.lit(3), "node"), slices)))
-    places = F.when(F.col("group") != F.col("largest"), F.array_union(as_member, as_outsider)).otherwise(as_member)
-    undecided = staged(divided.join(largest.where("others > 0"), "cluster").select("row", "node", places.alias("places")), "undecided-nodes")
+    largest = counts.groupBy("cluster").agg(F.max_by("group", F.struct("n", "group")).alias("largest"))
+    # Sizes of linked sets are at most one step apart, so each pair meets in a band of two steps.
+    step = F.floor(F.log("size") / (1.02 * math.log(100 / percent) + 0.001))
+    banded = divided.join(largest, "cluster").select(
+        "row", "node", (F.col("group") != F.col("largest")).alias("outside"), F.explode(F.array(step, step + 1)).alias("band"), "cluster")
+    banded = banded.withColumn("home", F.xxhash64("cluster", "band")).drop("cluster", "band")
+    bands = banded.groupBy("home").agg(F.count(F.lit(1)).alias("members"), F.count_if("outside").alias("others")).where("others > 0")
+    parts, slices, zero = F.ceil(F.col("members") / PART), F.ceil(F.col("others") / PART), F.lit(0).cast("long")
+    part, piece = F.pmod(F.xxhash64("node"), parts), F.pmod(F.xxhash64(F.lit(3), "node"), slices)
+    as_member = F.transform(F.sequence(zero, slices - 1), lambda i: place(F.col("home"), part, i))
+    as_outsider = F.transform(F.sequence(zero, parts - 1), lambda i: place(F.col("home"), i, piece))
+    places = F.when(F.col("outside"), F.array_union(as_member, as_outsider)).otherwise(as_member)
+    undecided = banded.join(bands, "home").groupBy("row", "node").agg(F.flatten(F.collect_list(places)).alias("places"))
+    undecided = staged(undecided, "undecided-nodes")
     if undecided.isEmpty():
         return groups
     return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_product(texts, undecided, percent)))
@@ -255,8 +264,8 @@ def group_near_copies(documents: DataFrame, percent: int = PERCENT) -> DataFrame
 
     clusters = staged(components(chains).withColumnRenamed("component", "cluster"), "clusters")
     sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("nodes"))
-    chosen = rows.where("size > 0").groupBy("node").agg(F.min("row").alias("row")).join(clusters, "node").join(sizes, "cluster")
-    chosen = staged(chosen.select("row", "node", "cluster", "nodes"), "clustered-nodes")
+    chosen = rows.where("size > 0").groupBy("node").agg(F.min("row").alias("row"), F.min("size").alias("size")).join(clusters, "node").join(sizes, "cluster")
+    chosen = staged(chosen.select("row", "node", "size", "cluster", "nodes"), "clustered-nodes")
     groups = _linked_groups(texts, chosen, max(1, clusters.count() // (PART // 2)), percent)
 
     ids = documents.select(row.alias("row"), "doc_id")
