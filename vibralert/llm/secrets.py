@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from vibralert.llm.row_keys import staged
 from vibralert.sources.tables import table_path
 
-#: Credentials by form: kind, pattern, group that holds the value, least characters of the value.
+ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+#: Credentials by form: kind, pattern, group that holds the value, least characters of the value,
+#: and a pattern that finds something in every text with a value that long.
 FORMS = [
-    ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    ("access", r"AKIA[A-Z0-9]+", 0, 20),
-    ("hex", r"[0-9a-f]+", 0, 24),
+    ("assign", ASSIGNED, 2, 6, ASSIGNED),
+    ("access", r"AKIA[A-Z0-9]+", 0, 20, r"AKIA[A-Z0-9]{16,}"),
+    ("hex", r"[0-9a-f]+", 0, 24, r"[0-9a-f]{24,}"),
 ]
 #: Strings outside those forms that the models judge.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
@@ -37,10 +39,11 @@ LEAST_RATIO = 0.8
 SPAN = "array<struct<start:bigint,kind_order:int,end:bigint,kind:string,value:string>>"
 
 
-def find_spans(text: Column, kind: str, order: int, pattern: str, group: int = 0, least: int = 0) -> Column:
+def find_spans(text: Column, kind: str, order: int, pattern: str, group: int = 0, least: int = 0, quick: str | None = None) -> Column:
     """Leftmost matches that don't overlap, with their places in code points, as an array of structs.
 
     ``least``: shorter values are dropped after matching, so they still use up their text.
+    ``quick``: pattern that every text with a span matches, by default ``pattern``; other texts are passed over.
     """
     found = F.struct(
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("whole"),
@@ -64,8 +67,7 @@ def find_spans(text: Column, kind: str, order: int, pattern: str, group: int = 0
             F.sequence(F.lit(0), F.size(parts["whole"]) - 1), none, lambda so_far, i: place(so_far, i, parts), lambda so_far: so_far["spans"]
         ),
     )[0]
-    at_least = pattern[:-1] + f"{{{least},}}" if group == 0 and least else pattern  # a quick test for texts without any
-    return F.when(text.rlike(at_least), all_).otherwise(F.array().cast(SPAN))
+    return F.when(text.rlike(quick or pattern), all_).otherwise(F.array().cast(SPAN))
 
 
 def pair_counts(strings: DataFrame) -> dict[tuple[str, str], int]:
@@ -114,8 +116,8 @@ def labelled_samples(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """Strings that a form marks as secret, and ordinary identifiers from texts without those; both bounded."""
     secret = spans.select(F.explode("base.value").alias("value")).distinct()
     text = F.col("text")
-    for _, pattern, _, least in FORMS:
-        text = F.regexp_replace(text, pattern if pattern.startswith("(?i)") else pattern[:-1] + f"{{{least},}}", " ")
+    for *_, quick in FORMS:
+        text = F.regexp_replace(text, quick, " ")
     some = documents.select("text").orderBy(F.xxhash64("text"), "text").limit(SAMPLE_DOCUMENTS)
     ordinary = some.select(F.explode(F.regexp_extract_all(text, F.lit(IDENTIFIER), F.lit(0))).alias("value")).distinct()
     few = lambda strings: strings.orderBy(F.xxhash64("value"), "value").limit(SAMPLE_STRINGS)
@@ -134,7 +136,7 @@ def find_secrets(documents: DataFrame, samples: DataFrame | None = None) -> Data
     """
     documents = documents.drop("base", "spans", "candidates")
     text = F.coalesce("text", F.lit(""))
-    base = F.concat(*(find_spans(text, kind, i, pattern, group, least) for i, (kind, pattern, group, least) in enumerate(FORMS)))
+    base = F.concat(*(find_spans(text, kind, i, *form) for i, (kind, *form) in enumerate(FORMS)))
     candidates = find_spans(text, "random", len(FORMS), CANDIDATE)
     others = [f"`{name}`" for name in documents.columns if name != "text"]
     spans = staged(documents.select(*others, F.array_sort(base).alias("base"), candidates.alias("candidates")), "secret-spans")
