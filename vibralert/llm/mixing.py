@@ -4,13 +4,16 @@ Every source has a budget of words.  Whole passes over the source fill most of
 it; the rest is filled by taking some documents once more, chosen so that their
 lengths add up to the rest.  Only the number of documents of each exact length
 matters for that, so documents are counted by length first.  An even share of
-each length is taken, then dynamic programming over the lengths (a bounded
-knapsack) fits what is still missing.  Which documents of a length are taken is
-decided by a seeded hash, so a rerun gives the same mix.
+each length is taken, rounded by a seeded draw, then dynamic programming over the
+lengths (a bounded knapsack) fits the last words.  Which documents of a length are
+taken is decided by a seeded hash, so a rerun gives the same mix.
 """
 
 from __future__ import annotations
 
+import math
+import random
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +28,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MOST_PASSES = 3
 #: Documents of one source and length are ranked in so many separate parts.
 PARTS = 256
+#: So many of the shortest lengths, and documents of each, are decided anew until the last words fit.
+FEW = (0, 1, 2, 4, 8, 16)
 
 
 def word_count(text: Column) -> Column:
@@ -50,27 +55,14 @@ def share_out(sizes: list[int], weights: list[float], total: float, most: float
     return targets
 
 
-def fit_lengths(counts: dict[int, int], budget: int) -> dict[int, int]:
-    """How many documents of each length to take so that the lengths add up to ``budget`` or just below.
+def _fill(counts: dict[int, int], taken: dict[int, int], rest: int, order: list[int]) -> tuple[dict[int, int], int]:
+    """Take further documents that add up to ``rest`` or just below; the new choice and the words still missing.
 
-    ``counts``: documents of each length.  An even share of every length comes
-    first; the rest is a bounded knapsack, solved by bitsets: bit s says that
-    some choice adds up to s.
+    A bounded knapsack, solved by bitsets: bit s says that some choice adds up to s.
     """
-    counts = {size: n for size, n in counts.items() if size > 0 and n > 0}
-    whole = sum(size * n for size, n in counts.items())
-    if budget >= whole:
-        return counts
-    taken = {size: n * budget // whole for size, n in counts.items()}
-    rest = budget - sum(size * n for size, n in taken.items())
-    for size in sorted(counts, reverse=True):  # large steps first, until the knapsack is small
-        if rest <= 4 * max(counts):
-            break
-        more = min(counts[size] - taken[size], rest // size)
-        taken[size] += more
-        rest -= more * size
+    taken = dict(taken)
     sums, steps, within = 1, [], (1 << (rest + 1)) - 1
-    for size in sorted(counts):
+    for size in order:
         free, pack = min(counts[size] - taken[size], rest // size), 1
         while free > 0 and not sums >> rest & 1:
             pack = min(pack, free)
@@ -80,11 +72,44 @@ def fit_lengths(counts: dict[int, int], budget: int) -> dict[int, int]:
                 sums |= new
             free, pack = free - pack, pack * 2
     best = sums.bit_length() - 1
+    missing = rest - best
     for size, pack, new in reversed(steps):
         if new >> best & 1:
             taken[size] += pack
             best -= size * pack
-    return taken
+    return taken, missing
+
+
+def fit_lengths(counts: dict[int, int], budget: int, seed: int | str = 17) -> dict[int, int]:
+    """How many documents of each length to take so that the lengths add up to ``budget`` or just below.
+
+    ``counts``: documents of each length.  Every length gives its even share,
+    rounded up or down by a seeded draw with the odds of the fraction, so a length
+    that few documents have gets its chance too.  Each share is taken of what the
+    longer ones left, which keeps the sum near the budget.  A knapsack fits the
+    last words; where they don't fit, it decides a few of the shortest documents anew.
+    """
+    counts = {size: n for size, n in sorted(counts.items(), reverse=True) if 0 < size <= budget and n > 0}
+    left = sum(size * n for size, n in counts.items())
+    if budget >= left:
+        return counts
+    draw, taken, rest = random.Random(seed), {}, budget
+    for size, n in counts.items():
+        share, fraction = divmod(n * rest, left)
+        share += draw.randrange(left) < fraction
+        left -= size * n
+        least = -((left - rest) // size)  # with fewer, the shorter ones could not fill the budget
+        taken[size] = min(max(share, least), n, rest // size)
+        rest -= size * taken[size]
+    order = list(counts)
+    draw.shuffle(order)
+    for few in FEW:
+        back = {size: min(few, taken[size]) for size in sorted(size for size in taken if taken[size])[:few]}
+        others = {size: n - back.get(size, 0) for size, n in taken.items()}
+        fitted, missing = _fill(counts, others, rest + sum(size * n for size, n in back.items()), order)
+        if missing == budget % math.gcd(*counts):  # no choice comes nearer
+            break
+    return fitted
 
 
 def _source_targets(sources: pd.DataFrame, weights: tuple[float, ...], share: float) -> pd.DataFrame:
@@ -96,13 +121,15 @@ def _source_targets(sources: pd.DataFrame, weights: tuple[float, ...], share: fl
     return sources
 
 
-def _fit_source(rows: pd.DataFrame) -> pd.DataFrame:
+def _fit_source(rows: pd.DataFrame, seed: int) -> pd.DataFrame:
     """Of one source, a row per length in; whole passes and documents to take once more out."""
     target, size = float(rows["target"].iloc[0]), int(rows["source_size"].iloc[0])
     passes = min(MOST_PASSES, int(target // size)) if size else 0
     more = {}
     if size and passes < MOST_PASSES:
-        more = fit_lengths({int(s): int(n) for s, n in zip(rows["size"], rows["documents"])}, round(target - passes * size))
+        counts = {int(s): int(n) for s, n in zip(rows["size"], rows["documents"])}
+        own_seed = f"{seed} {bool(rows['missing'].iloc[0])} {rows['name'].iloc[0]!a}"
+        more = fit_lengths(counts, round(target - passes * size), own_seed)
     rows["passes"], rows["once_more"] = passes, [more.get(int(s), 0) for s in rows["size"]]
     return rows[["missing", "name", "size", "source_size", "target", "passes", "once_more"]]
 
@@ -137,7 +164,7 @@ def choose_copies(
         lambda rows: _source_targets(rows, weights, share), "missing boolean, name string, source_size long, target double"
     )
     fitted = lengths.join(targets, group).groupBy(*group).applyInPandas(
-        _fit_source, "missing boolean, name string, size long, source_size long, target double, passes long, once_more long"
+        lambda rows: _fit_source(rows, seed), "missing boolean, name string, size long, source_size long, target double, passes long, once_more long"
     )
     before = F.coalesce(F.sum("documents").over(Window.partitionBy(*group, "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     quotas = parts.withColumn("before", before).join(fitted, [*group, "size"])
