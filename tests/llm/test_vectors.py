@@ -1,5 +1,6 @@
 import numpy as np
 
+from vibralert.llm import nearest_vectors
 from vibralert.llm.nearest_vectors import nearest
 
 SCHEMA = "vec_id long, embedding array<float>"
@@ -28,6 +29,19 @@ def test_recall_and_exact_scores(spark):
     assert hits >= 0.9 * 300
 
 
+def test_recall_with_two_rotations(spark, monkeypatch):
+    monkeypatch.setattr(nearest_vectors, "BUCKET", 10)
+    draw = np.random.default_rng(0)
+    vectors = draw.normal(size=(20, 64))[draw.integers(0, 20, 3000)] + 1.5 * draw.normal(size=(3000, 64))
+    stored = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(row.query_id, row.vec_id) for row in nearest(stored.where("vec_id % 100 = 0"), stored).collect()}
+    hits = 0
+    for query in range(0, 3000, 100):
+        order = np.argsort(np.square(vectors - vectors[query]).sum(axis=1), kind="stable")
+        hits += sum((query, int(i)) in found for i in order[1:11])
+    assert hits >= 0.9 * 300
+
+
 def test_few_vectors_are_all_returned(spark):
     stored = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(4)], SCHEMA)
     found = nearest(stored.where("vec_id = 0"), stored).orderBy("rank").collect()

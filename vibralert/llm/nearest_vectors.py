@@ -25,10 +25,14 @@ from vibralert.llm.row_keys import staged
 from vibralert.sources.tables import table_path
 from vibralert.workers import ship_library
 
-TABLES, PROBES = 12, 8
+#: Tables, and buckets that a query looks into in each, by number of rotations per table.  With two, near
+#: vectors must share an axis in both, so more of each are needed to find as many of them.
+EFFORT = {1: (12, 8), 2: (24, 192)}
+#: Rows that are handed on at a time when vectors are dealt to buckets.
+SLICE = 20_000
 #: Vectors of one bucket that are compared in one task at a time.
 PART = 20_000
-#: Buckets should hold about so many vectors; larger collections use more rotations per table.
+#: Buckets should hold about so many vectors; larger collections use two rotations per table.
 BUCKET = 2_000
 
 
@@ -73,7 +77,7 @@ def usable(column: str):
     return vector.isNotNull() & F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda v: v != 0), F.lit(False))
 
 
-def _hashed(turns: int, probes: int):
+def _hashed(turns: int, tables: int, probes: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for width, rows in batch.groupby(batch["vector"].map(len)):
@@ -81,10 +85,13 @@ def _hashed(turns: int, probes: int):
                 largest = np.abs(vectors).max(axis=1, keepdims=True)
                 unit = vectors / largest  # first by the largest component, so no square overflows
                 unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-                for table in range(TABLES):
-                    row, bucket = buckets(unit, table, turns, probes)
-                    out = rows.iloc[row].assign(width=width, table=table, bucket=bucket)
-                    yield out[["id", "vector", "width", "table", "bucket"]]
+                step = max(1, SLICE // probes)
+                for at in range(0, len(rows), step):
+                    some = rows.iloc[at : at + step]
+                    for table in range(tables):
+                        row, bucket = buckets(unit[at : at + step], table, turns, probes)
+                        out = some.iloc[row].assign(width=width, table=table, bucket=bucket)
+                        yield out[["id", "vector", "width", "table", "bucket"]]
 
     return run
 
@@ -125,12 +132,11 @@ def nearest(queries: DataFrame, stored: DataFrame, neighbours: int = 10) -> Data
     )
     stored, queries = clean(stored), clean(queries)
     count = stored.count()
-    turns = 1
-    while count > BUCKET * 128**turns:
-        turns += 1
+    turns = 1 if count <= BUCKET * 128 else 2
+    tables, probes = EFFORT[turns]
     types = "id long, vector array<double>, width int, table int, bucket long"
-    kept = staged(stored.mapInPandas(_hashed(turns, 1), types), "vector-buckets")
-    asked = queries.mapInPandas(_hashed(turns, PROBES), types)
+    kept = staged(stored.mapInPandas(_hashed(turns, tables, 1), types), "vector-buckets")
+    asked = queries.mapInPandas(_hashed(turns, tables, probes), types)
 
     place = ["width", "table", "bucket"]
     parts = kept.groupBy(*place).agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts"))
