@@ -47,3 +47,9 @@ def test_few_vectors_are_all_returned(spark):
     found = nearest(stored.where("vec_id = 0"), stored).orderBy("rank").collect()
     assert [row.vec_id for row in found] == [1, 2, 3]
     assert nearest(stored, stored.where("false")).count() == 0
+
+
+def test_repeated_rows_take_no_places(spark):
+    once = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(40)], SCHEMA)
+    found = nearest(once.where("vec_id = 0"), once.union(once)).orderBy("rank").collect()
+    assert [row.vec_id for row in found] == list(range(1, 11))

@@ -105,10 +105,14 @@ def _best_of(neighbours: int):
             ids = stored["id"].to_numpy()
             order = np.argsort(ids, kind="stable")
             ids, vectors = ids[order], np.array(stored["vector"].tolist(), np.float64)[order]
+            repeated = bool((ids[1:] == ids[:-1]).any())
             for query, vector in zip(queries["id"], queries["vector"]):
                 score = np.sqrt(np.square(vectors - np.asarray(vector, np.float64)).sum(axis=1))
                 others = np.flatnonzero(ids != query)
-                best = others[np.argsort(score[others], kind="stable")[:neighbours]]
+                best = others[np.argsort(score[others], kind="stable")]
+                if repeated:  # of each id the nearest row, so copies take no places
+                    best = best[np.sort(np.unique(ids[best], return_index=True)[1])]
+                best = best[:neighbours]
                 out.append(pd.DataFrame({"query_id": query, "vec_id": ids[best], "score": score[best]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
