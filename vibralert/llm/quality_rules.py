@@ -5,7 +5,8 @@ and passages).  Fixed rules reject texts that are nearly empty or repeat
 themselves.  The others are compared with documents of the same language and
 source: their transformed statistics form a vector, and the minimum covariance
 determinant (MCD) gives the centre and spread of each group's ordinary majority.
-A document is rejected when its Mahalanobis distance from that centre is too
+They are blended with those of the whole language, which count for less the more
+rows a group has, so small groups are judged by their own style too.  A document is rejected when its Mahalanobis distance from that centre is too
 large.  MCD is fitted by concentration steps: estimate centre and spread from
 the rows nearest so far, measure all rows again, repeat.  Each step is an
 aggregation over all rows, so a large group costs no task more than others.
@@ -34,8 +35,10 @@ WINDOW = 8
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_stutters"]
 #: Smallest spread of each transformed statistic: smaller differences than this never make an outlier.
 LEAST_SPREAD = {"symbols": 0.08, "stutters": 0.08, "word_length": 0.12, "upper": 0.06}
-#: Groups of one language and source with fewer rows are judged together with the language's other small groups.
-LEAST_GROUP = 300
+#: The language's centre and spread count as much as so many rows of a group.
+LANGUAGE_ROWS = 100
+#: Stands for all sources of a language; keys of sources are empty or start with "=".
+ALL_SOURCES = "*"
 #: Share of each group that counts as its ordinary majority.
 MAJORITY = 0.75
 #: The same quantile of the squared distance for normally distributed vectors of four statistics.
@@ -149,7 +152,7 @@ def _distance():
 
 
 def _fitted(rows: DataFrame) -> DataFrame:
-    """Centre and inverse covariance of each group's ordinary majority, and how far that majority reaches."""
+    """Centre and inverse covariance of each group's ordinary majority, how far that majority reaches, and the group's size."""
     names, group = list(LEAST_SPREAD), ["lang_key", "source_key"]
     sums = [F.count(F.lit(1)).alias("n"), *(F.sum(a).alias(a) for a in names)]
     sums += [F.sum(F.col(a) * F.col(b)).alias(f"{a}_{b}") for a in names for b in names if a <= b]
@@ -161,7 +164,8 @@ def _fitted(rows: DataFrame) -> DataFrame:
     centres = staged(centres, "document-groups")
     for step in range(STEPS + 1):
         measured = rows.join(centres, group).withColumn("distance", _distance())
-        reach = measured.groupBy(*group).agg(F.percentile_approx("distance", F.lit(MAJORITY), F.lit(1000)).alias("reach"))
+        reach = F.percentile_approx("distance", F.lit(MAJORITY), F.lit(1000)).alias("reach")
+        reach = measured.groupBy(*group).agg(reach, F.count(F.lit(1)).alias("members"))
         reach = staged(reach, "document-groups")
         if step == STEPS:
             return staged(centres.join(reach, group), "document-groups")
@@ -169,6 +173,38 @@ def _fitted(rows: DataFrame) -> DataFrame:
         centres = staged(nearest.groupBy(*group).agg(*sums).mapInPandas(_to_centres, types), "document-groups")
 
 
+def _blend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Centre and inverse covariance of each group, blended with its language's by the group's size.
+
+    The covariance is that of the two mixed: it includes the way between their
+    centres, so a group's own style is no outlier, however far it is from the language's.
+    """
+    size = len(LEAST_SPREAD)
+    for groups in batches:
+        centres, inverses = [], []
+        for _, g in groups.iterrows():
+            own = g["members"] / (g["members"] + LANGUAGE_ROWS)
+            parts = []
+            for name in ("", "language_"):
+                spread = np.linalg.inv(np.reshape(g[f"{name}inverse"], (size, size)))
+                parts.append((np.array(g[f"{name}centre"]), spread * max(g[f"{name}reach"] / MAJORITY_DISTANCE, 1.0)))
+            (centre, spread), (language_centre, language_spread) = parts
+            apart = centre - language_centre
+            mixed = own * spread + (1 - own) * language_spread + own * (1 - own) * np.outer(apart, apart)
+            centres.append(own * centre + (1 - own) * language_centre)
+            inverses.append(np.linalg.inv(mixed).ravel())
+        yield pd.DataFrame({"lang_key": groups["lang_key"], "source_key": groups["source_key"], "centre": centres, "inverse": inverses})
+
+
+def _group_centres(rows: DataFrame) -> DataFrame:
+    """What the rows of each language and source are measured by."""
+    fitted = _fitted(rows.withColumn("source_key", F.explode(F.array("source_key", F.lit(ALL_SOURCES)))))
+    whole = fitted.where(F.col("source_key") == ALL_SOURCES)
+    whole = whole.select("lang_key", *(F.col(name).alias(f"language_{name}") for name in ("centre", "inverse", "reach")))
+    types = "lang_key string, source_key string, centre array<double>, inverse array<double>"
+    return staged(fitted.where(F.col("source_key") != ALL_SOURCES).join(whole, "lang_key").mapInPandas(_blend, types), "document-groups")
+
+
 def judge(documents: DataFrame) -> DataFrame:
     """Every column of ``documents`` but ``text``, with its counts, ``base_failed``, ``distance`` and ``kept``.
 
@@ -189,13 +225,8 @@ def judge(documents: DataFrame) -> DataFrame:
     rows = staged(counted.withColumns({**_features(), **keys, "base_failed": failed}), "document-statistics")
 
     group = ["lang_key", "source_key"]
-    small = rows.where("not base_failed").groupBy(*group).agg((F.count(F.lit(1)) < LEAST_GROUP).alias("small"))
-    small = staged(small, "document-groups")
-    merged = F.when(F.coalesce("small", F.lit(True)), F.lit("*")).otherwise(F.col("source_key"))
-    rows = rows.join(small, group, "left").withColumn("source_key", merged).drop("small")
-    fitted = _fitted(rows.where("not base_failed").select(*group, *LEAST_SPREAD))
-    stretch = F.greatest(F.col("reach") / MAJORITY_DISTANCE, F.lit(1.0))
-    measured = rows.join(fitted, group, "left").withColumn("distance", _distance() / stretch)
+    centres = _group_centres(rows.where("not base_failed").select(*group, *LEAST_SPREAD))
+    measured = rows.join(centres, group, "left").withColumn("distance", _distance())
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MOST_DISTANCE)
     return measured.select(*(f"`{f.name}`" for f in others), *COUNTS, "base_failed", "distance", kept.alias("kept"))
 
