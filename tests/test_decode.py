@@ -35,6 +35,12 @@ CASES = [
     (payload() + "," + payload(), "malformed_json"),
     (payload() + " trailing }", "malformed_json"),
     (payload() + "]}", "malformed_json"),
+    (payload() + ',"x":{}', "malformed_json"),
+    (payload() + ',"value":' + payload(gyroX="9"), "malformed_json"),
+    (payload() + ',{"_hash":"0"}', "malformed_json"),
+    (payload() + "],[" + payload(), "malformed_json"),
+    (payload() + "]}, [{}", "malformed_json"),
+    ("{}," + payload(), "malformed_json"),
     ('{"deviceId":"x","gyroX":NaN}', "malformed_json"),
     (payload(deviceId=...), "missing_field"),
     (payload(utctime=...) .replace("}", ',"utcTime":"2024"}'), "missing_field"),

@@ -29,7 +29,7 @@ GOOD = json.dumps([record("A1", "0", "0", "1", "32", "0", "0"),
 DEVICES = ["02:00:00:00:00:01", "02:00:00:00:00:02", "02:00:00:00:00:03", "02:00:00:00:00:04",
            "02:00:00:00:00:05", "02:00:00:00:00:06", "02:00:00:00:00:07", "02:00:00:00:00:08",
            "020000000009", "02:00:00:00:00:09", "02:00:00:00:00:0a", "02:00:00:00:00:0B",
-           "02:00:00:00:00:0C"]
+           "02:00:00:00:00:0C", "02:00:00:00:00:0D", "02:00:00:00:00:0E"]
 REPLIES = [
     ("02:00:00:00:00:01", 200, GOOD, T0),
     ("02:00:00:00:00:01", 200, GOOD, T0),
@@ -45,6 +45,8 @@ REPLIES = [
     ("02:00:00:00:00:0a", 200, GOOD.replace('"ACCX"', '"accx"'), T0),
     ("02:00:00:00:00:0B", 200, json.dumps(json.loads(GOOD) + [record("A1", "9", "9", "9", "9", "9", "9")]), T0),
     ("02:00:00:00:00:0C", 200, GOOD.replace('"96"', '96').replace('"0"', '0'), T0),
+    ("02:00:00:00:00:0D", 200, GOOD + ',"x":[1]', T0),
+    ("02:00:00:00:00:0E", 200, GOOD + '],["x"', T0),
     ("99:99", 200, GOOD, T0),
 ]
 EXPECTED = {
@@ -61,6 +63,8 @@ EXPECTED = {
     "02:00:00:00:00:0a": "bad_number",
     "02:00:00:00:00:0B": None,
     "02:00:00:00:00:0C": None,
+    "02:00:00:00:00:0D": "malformed_body",
+    "02:00:00:00:00:0E": "malformed_body",
 }
 
 

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
@@ -15,15 +16,14 @@ def python_device_time(text):
     """The device time forms, parsed in plain Python (naive UTC)."""
     if text is None:
         return None
-    if text.isdigit() and 10 <= len(text) <= 16:
-        return EPOCH + timedelta(milliseconds=int(text))
+    if re.fullmatch("[0-9]+", text):
+        return EPOCH + timedelta(milliseconds=int(text)) if int(text) < 253402300800000 else None
+    form = re.fullmatch(r"([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})", text)
     try:
-        parsed = datetime.fromisoformat(text.replace("Z", "+00:00"))
+        parsed = form and datetime.fromisoformat(form[1] + (form[2] or ".0")[:7] + form[3].replace("Z", "+00:00"))
     except ValueError:
         return None
-    if parsed.tzinfo is None or "T" not in text:
-        return None
-    return parsed.astimezone(timezone.utc).replace(tzinfo=None)
+    return parsed and parsed.astimezone(timezone.utc).replace(tzinfo=None)
 
 
 def test_device_time_forms(spark):
@@ -34,6 +34,14 @@ def test_device_time_forms(spark):
     assert got == [python_device_time(t) for t in texts[:5]] + [None, None, None]
 
 
+def test_no_device_time_text_ends_a_job(spark):
+    texts = ["9999999999999999", "999999999999999", "253402300799999", "253402300800000", "123456789", "0", "9" * 40,
+             "2026-03-01T00:00:07.1234567891Z", "2026-03-01T00:00:07.577Z\n", "1772323207577\n", "2026-02-30T00:00:00Z",
+             "2026-03-01T25:00:00Z", "2026-03-01T00:00:07+0100", "2026-03-01T00:00:07", "", "-5", "9999-12-31T23:59:59Z", "12026-03-01T00:00:07Z"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(device_time(F.col("t"))).collect()] == [python_device_time(t) for t in texts]
+
+
 def test_clock_skew_matches_plain_rules(spark, sf001):
     want = Counter()
     for r in pq.read_table(f"{sf001}/sensor_messages.parquet").to_pylist():

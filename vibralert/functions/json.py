@@ -7,7 +7,7 @@ are switched off and refused text lands in a corrupt-record field.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # Reader options that hold JSON to its standard syntax.
 STRICT_JSON = {
@@ -21,6 +21,9 @@ STRICT_JSON = {
     "allowUnquotedControlChars": "false",
 }
 
+# Field of the element that closes a text (see ``one_value``).
+HASH_FIELD = "_hash"
+
 # White space JSON allows between tokens.
 JSON_WHITESPACE = " \t\n\r"
 
@@ -35,7 +38,7 @@ def is_json_object_text(text: Column) -> Column:
     return trimmed.startswith(F.lit("{")) & trimmed.endswith(F.lit("}"))
 
 
-def parse_json_once(df: DataFrame, text: Column, schema: DataType, alias: str,
+def parse_json_once(df: DataFrame, text: Column, schema: StructType, alias: str,
                     keep: list, **also: Column) -> DataFrame:
     """Parse ``text`` with ``schema`` into column ``alias``, exactly once per row.
 
@@ -61,16 +64,22 @@ def quote_numbers(text: Column, fields) -> Column:
     return F.regexp_replace(text, pattern, '$1"$2"')
 
 
-def one_value(text: Column, schema: DataType) -> Column:
-    """``text`` as exactly one JSON value of ``schema``, else null.
+def one_value(text: Column, schema: StructType | ArrayType) -> Column:
+    """``text`` as exactly one JSON object or array of texts (``schema``), else null.
 
-    The JSON reader stops after the first complete value.  Here the text is one
-    field of an object and a second field follows it; only if the text ends with
-    its value does the reader come to that field, which holds the text's length.
+    The JSON reader skips what follows the first complete value.  Here the text is
+    the first element of an array, and a second one holds the text's hash.  Only a
+    text of exactly one value leaves two elements, and none can contain its own hash.
+    A struct gets a further field for the hash, which is null in the result.
     """
-    size = F.length(text).cast("string")
-    whole = F.concat(F.lit('{"value":'), text, F.lit(',"size":"'), size, F.lit('"}'))
-    fields = StructType([StructField("value", schema), StructField("size", StringType())])
-    # Held in an array of one element, the text is parsed once for both uses.
-    parsed = F.array(F.from_json(whole, fields, STRICT_JSON))
-    return F.get(F.transform(parsed, lambda both: F.when(both["size"] == size, both["value"])), F.lit(0))
+    mark = F.sha2(text, 256)
+    if isinstance(schema, StructType):
+        element = StructType([*schema.fields, StructField(HASH_FIELD, StringType())])
+        opening, closing, held = f'{{"{HASH_FIELD}":"', '"}]', lambda last: last[HASH_FIELD]
+    else:
+        element, opening, closing, held = schema, '["', '"]]', lambda last: F.get(last, F.lit(0))
+    whole = F.concat(F.lit("["), text, F.lit("," + opening), mark, F.lit(closing))
+    # Held in an array of one element, the text is parsed once for all uses.
+    parsed = F.array(F.from_json(whole, ArrayType(element), STRICT_JSON))
+    complete = lambda both: (F.size(both) == 2) & (held(F.get(both, F.lit(1))) == mark)
+    return F.get(F.transform(parsed, lambda both: F.when(complete(both), F.get(both, F.lit(0)))), F.lit(0))

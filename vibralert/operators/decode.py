@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vibralert.functions.json import is_json_object_text, parse_json_once, quote_numbers
 from vibralert.functions.numbers import is_number_text
-from vibralert.schemas import AXES, CORRUPT_FIELD, WIRE_FIELDS, WIRE_SCHEMA
+from vibralert.schemas import AXES, WIRE_FIELDS, WIRE_SCHEMA
 
 READINGS_TOPIC = "sensor_raw"
 
@@ -64,7 +64,7 @@ def decode_payloads(records: DataFrame, payload: str = "payload", keep=None) ->
     w = F.col("_w")
     checked = parsed.select(
         *keep, "_empty", "_w",
-        (w.isNotNull() & w.getField(CORRUPT_FIELD).isNull() & F.col("_shape")).alias("_obj"),
+        (w.isNotNull() & F.col("_shape")).alias("_obj"),
     )
     fields = checked.select(
         *keep, "_empty", "_obj",

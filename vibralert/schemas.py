@@ -38,13 +38,7 @@ MESSAGE_SCHEMA = T.StructType(
 # A reading on the wire: nine JSON strings.
 WIRE_FIELDS = ("deviceId", "msgID", "utctime") + AXES
 
-# Column that receives the raw text of a payload the JSON reader refused.
-CORRUPT_FIELD = "_corrupt_record"
-
-WIRE_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in WIRE_FIELDS]
-    + [T.StructField(CORRUPT_FIELD, T.StringType())]
-)
+WIRE_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in WIRE_FIELDS])
 
 THRESHOLD_FIELDS = ("DEVICEID", "ACCX", "ACCY", "ACCZ", "GYROX", "GYROY", "GYROZ")
 
