@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vibralert.llm.row_keys import staged
 
 
+def smallest_reached(one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every node of the links ``one``-``two``, and the smallest node that it reaches by them."""
+    nodes, ends = np.unique(np.concatenate([one, two]), return_inverse=True)
+    one, two = ends[: len(one)], ends[len(one) :]
+    label = np.arange(len(nodes))
+    while True:
+        least = np.minimum(label[one], label[two])
+        lower = label.copy()
+        for end in (one, two, label[one], label[two]):
+            np.minimum.at(lower, end, least)
+        lower = lower[lower]
+        if (lower == label).all():
+            return nodes, nodes[label]
+        label = lower
+
+
 def _stars(links: DataFrame, larger: bool) -> DataFrame:
     """Link each node's larger (or smaller) neighbours to the smallest node it knows."""
     seen = links.union(links.select("b", "a")) if larger else links

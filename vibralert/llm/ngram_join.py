@@ -6,13 +6,15 @@ the sparse matrix of documents and shingles with its transpose, which counts
 shared shingles.  It is never formed whole:
 
 1. Documents with the same set are one node.
-2. Linked sets must share a shingle among their first few, in any order that is
-   the same for all; how many follows from the size of the set.  The order puts
-   shingles first that few documents hold, judged by a count sketch of fixed size.
-3. These first columns of the matrix are dealt out in blocks.  Within a column,
-   nodes are chained by size while the sizes allow a link, and the chains'
-   components are clusters outside of which no link exists.
-4. In each cluster, blocks of the product add up overlaps, and pairs below the
+2. Each node enters the first columns of its row, in the order of their hashes.  How
+   many follows from the size of the set, so that linked nodes share a known number
+   of these columns.  They are dealt out in blocks, which find how many nodes hold each.
+3. A node with fewer shared columns than that number has no links and is dropped: nearly
+   all documents that have only a passage in common.  The others keep their rarest columns,
+   as many as linked nodes need to share one.
+4. Within such a column, nodes are joined while their sizes allow a link.  The
+   components are clusters, outside of which no link exists.
+5. In each cluster, blocks of the product add up overlaps, and pairs below the
    bound that their sizes set are dropped.  A large cluster is cut into parts that
    overlap a little, which connects nearly all of a large group of near copies.  Only
    nodes outside the cluster's largest group then meet all its other parts.  Each
@@ -30,21 +32,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vibralert.llm.components import components
+from vibralert.llm.components import components, smallest_reached
+from vibralert.llm.hot_keys import join_counted
 from vibralert.llm.row_keys import row_key, staged
-from vibralert.llm.samples import added_up, in_pieces
 from vibralert.llm.text_bytes import byte_view, lower_ascii, mix, small_slices, span_hashes, window_hashes, word_spans
 from vibralert.sources.tables import table_path
 from vibralert.workers import ship_library
 
 WORDS, PERCENT = 5, 80
-SKETCH, PIECES = 1 << 20, 8
-#: Entries of the matrix that one block of columns should hold, and nodes in one part of a cluster.
-BLOCK, PART = 1_500_000, 1_000
+#: Linked sets share at least this share of the smaller one's size, in percent, among the first columns.
+SHARED = 20
+#: Bytes of text for one block of columns; nodes, and shingles of all nodes, in one part of a cluster.
+BLOCK, PART, SHINGLES = 24_000_000, 1_000, 3_000_000
 #: One node in so many is also compared within the next part of its cluster.
 OVERLAP = 16
-#: An entry of the first columns.  Columns that share a number only add candidates.
+#: An entry of the first columns, and one whose column other nodes hold too.  Within a block, columns that
+#: share a number count as one; ``needed`` leaves room for a few of them.
 ENTRY = np.dtype([("column", np.uint32), ("size", np.uint32), ("node", np.int64)])
+HELD = np.dtype([("column", np.uint32), ("held", np.uint32), ("size", np.uint32), ("block", np.uint32), ("node", np.int64)])
 #: The blocks of the product that a set takes part in.
 PLACES = "array<struct<home: long, part: long, slice: long>>"
 #: Columns with at least so many nodes are multiplied as dense ones.
@@ -82,66 +87,129 @@ def _text_of(part: pa.RecordBatch) -> pa.Array:
     return part.column(part.schema.get_field_index("text"))
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(SKETCH, np.int64)
-    for part in small_slices(batches):
-        found, _ = shingle_sets(_text_of(part))
-        total += np.bincount((found % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH)
-    yield pa.RecordBatch.from_pydict(in_pieces(total, PIECES), pa.schema([("piece", pa.int32()), ("task", pa.int32()), ("numbers", pa.binary())]))
+def first_columns(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many columns of its row a set of each size enters."""
+    return sizes - -(-sizes * percent // 100) + -(-sizes * SHARED // 100)
+
+
+def needed(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """The fewest of these columns that a set of each size shares with any set it is linked to, but for two."""
+    smallest = -(-sizes * percent // 100)
+    return np.maximum(1, -(-smallest * SHARED // 100) - 2)
+
+
+def _packed(entries: np.ndarray, places: np.ndarray, like: pa.Schema) -> pa.Table:
+    """The entries of each place as one binary value, in a table of the columns of ``like``."""
+    order = np.argsort(places, kind="stable")
+    entries, places = entries[order], places[order]
+    cuts = np.flatnonzero(np.diff(places, prepend=-1))
+    packed = [entries[start:end].tobytes() for start, end in zip(cuts, np.append(cuts[1:], len(places)))]
+    return _filled({"place": places[cuts], "entries": packed}, like)
+
 
+def _filled(columns: dict, like: pa.Schema) -> pa.Table:
+    """A table of the columns of ``like``, null where none is given."""
+    count = len(next(iter(columns.values())))
+    return pa.table([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(count, f.type) for f in like], like)
 
-def _incidence(common: np.ndarray, blocks: int, percent: int):
-    """Each row's node and set size, and the first columns of new nodes, packed by block."""
-    schema = pa.schema([("row", pa.int64()), ("size", pa.int64()), ("node", pa.int64()), ("block", pa.int32()), ("entries", pa.binary())])
+
+def _incidence(blocks: int, percent: int):
+    """Each row with its set size and node, and the first columns of new nodes, packed by block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for part in small_slices(batches, most_bytes=1 << 23):
             found, sizes = map(np.concatenate, zip(*(shingle_sets(_text_of(some)) for some in small_slices([part]))))
             nodes = _digests(found, sizes)
-            nothing = pa.nulls(len(part))
-            rows = part.column(part.schema.get_field_index("row"))
-            yield pa.RecordBatch.from_arrays([rows, pa.array(sizes), pa.array(nodes), nothing.cast(pa.int32()), nothing.cast(pa.binary())], schema=schema)
+            own = [part.column(part.schema.get_field_index(name)) for name in ("doc_id", "row")]
+            kinds = [("doc_id", own[0].type), *((name, pa.int64()) for name in ("row", "size", "node", "place", "joined")), ("entries", pa.binary())]
+            like = pa.schema(kinds)
+            # Rows travel with the entries, at places of their own, so the texts are read and cut into words once.
+            places = -1 - own[1].to_numpy() % blocks
+            yield from _filled({"doc_id": own[0], "row": own[1], "size": sizes, "node": nodes, "place": places}, like).to_batches()
             new = np.zeros(len(part), bool)
             for i, node in enumerate(nodes.tolist()):
                 if node not in seen and sizes[i]:
                     seen.add(node)
                     new[i] = True
             owner = np.repeat(np.arange(len(part)), sizes)
-            found, owner = found[new[owner]], owner[new[owner]]
-            order = np.lexsort((mix(found), common[(found % np.uint64(SKETCH)).astype(np.int64)], owner))
-            found, owner = found[order], owner[order]
-            mine = np.where(new, sizes, 0)
-            place = np.arange(len(found)) - (np.cumsum(mine) - mine)[owner]
-            first = place < (sizes - -(-sizes * percent // 100) + 1)[owner]
-            entries = np.empty(np.count_nonzero(first), ENTRY)
-            entries["column"], entries["size"], entries["node"] = found[first] >> np.uint64(32), sizes[owner[first]], nodes[owner[first]]
-            block = (mix(found[first]) % np.uint64(blocks)).astype(np.int64)
-            order = np.argsort(block, kind="stable")
-            entries, block = entries[order], block[order]
-            cuts = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]])) if len(block) else block
-            packed = [e.tobytes() for e in np.split(entries, cuts[1:])] if len(block) else []
-            none = pa.nulls(len(packed), pa.int64())
-            yield pa.RecordBatch.from_arrays([none, none, none, pa.array(block[cuts], pa.int32()), pa.array(packed, pa.binary())], schema=schema)
+            place = np.arange(len(found)) - (np.cumsum(sizes) - sizes)[owner]
+            first = np.flatnonzero(new[owner] & (place < first_columns(sizes, percent)[owner]))
+            found, owner = found[first], owner[first]
+            entries = np.empty(len(found), ENTRY)
+            entries["column"], entries["size"], entries["node"] = found & np.uint64(0xFFFFFFFF), sizes[owner], nodes[owner]
+            yield from _packed(entries, (mix(found) % np.uint64(blocks)).astype(np.int64), like).to_batches()
 
     return run
 
 
-def _chains(percent: int):
-    """Of one block of columns: links between nodes next to each other in size."""
+def _passed_on(step):
+    """A step over the entries of one place; rows of documents pass unchanged."""
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        entries = np.frombuffer(b"".join(rows["entries"]), ENTRY)
-        entries = entries[np.lexsort((entries["node"], entries["size"], entries["column"]))]
-        one, two = entries[:-1], entries[1:]
-        near = 100 * one["size"].astype(np.int64) >= percent * two["size"].astype(np.int64)
-        linked = (one["column"] == two["column"]) & (one["node"] != two["node"]) & near
-        pairs = np.unique(np.sort(np.stack([one["node"][linked], two["node"][linked]], 1), axis=1), axis=0)
-        return pd.DataFrame(pairs, columns=["a", "b"])
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        place = key[0].as_py()
+        return table if place < 0 else step(place, b"".join(table["entries"].to_pylist()), table.schema)
 
     return run
 
 
+def _by_column(packed: bytes, kind: np.dtype, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Entries by column and size, each once, and whether each can be linked to the one before."""
+    entries = np.frombuffer(packed, kind)
+    entries = entries[np.lexsort((entries["node"], entries["size"], entries["column"]))]
+    new = np.ones(len(entries), bool)
+    new[1:] = (entries["column"][1:] != entries["column"][:-1]) | (entries["node"][1:] != entries["node"][:-1])
+    entries = entries[new]
+    near = np.zeros(len(entries), bool)
+    sizes = entries["size"].astype(np.int64)
+    near[1:] = (entries["column"][1:] == entries["column"][:-1]) & (100 * sizes[:-1] >= percent * sizes[1:])
+    return entries, near
+
+
+def _held(percent: int, blocks: int):
+    """Of one block: the entries that may be linked to others, with how many nodes hold the column, packed by node."""
+
+    def step(block: int, packed: bytes, like: pa.Schema) -> pa.Table:
+        entries, near = _by_column(packed, ENTRY, percent)
+        group = np.cumsum(~near) - 1
+        held = np.bincount(group)[group]
+        shared = held > 1
+        out = np.empty(np.count_nonzero(shared), HELD)
+        for name in ENTRY.names:
+            out[name] = entries[name][shared]
+        out["held"], out["block"] = held[shared], block
+        return _packed(out, out["node"] % blocks, like)
+
+    return _passed_on(step)
+
+
+def _rarest(percent: int):
+    """Of some nodes: the rarest columns of those that share enough, packed by block."""
+
+    def step(place: int, packed: bytes, like: pa.Schema) -> pa.Table:
+        entries = np.frombuffer(packed, HELD)
+        entries = entries[np.lexsort((entries["column"], entries["block"], entries["held"], entries["node"]))]
+        starts = np.flatnonzero(np.concatenate([[True], entries["node"][1:] != entries["node"][:-1]]))
+        shared = np.diff(np.append(starts, len(entries)))
+        kept = shared - needed(entries["size"][starts].astype(np.int64), percent) + 1
+        entries = entries[np.arange(len(entries)) - np.repeat(starts, shared) < np.repeat(kept, shared)]
+        return _packed(entries, entries["block"].astype(np.int64), like)
+
+    return _passed_on(step)
+
+
+def _joined(percent: int):
+    """Of one block of columns: each node with the smallest that it is joined to."""
+
+    def step(block: int, packed: bytes, like: pa.Schema) -> pa.Table:
+        entries, near = _by_column(packed, HELD, percent)
+        first = np.maximum.accumulate(np.where(near, 0, np.arange(len(entries))))
+        nodes, least = smallest_reached(entries["node"], entries["node"][first])
+        return _filled({"node": nodes[nodes != least], "joined": least[nodes != least]}, like)
+
+    return _passed_on(step)
+
+
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Matrix of the numbers of shared elements, added up over blocks of columns."""
     count = len(sets)
@@ -176,15 +244,9 @@ def _linked(percent: int):
         links = np.eye(len(sets), dtype=bool)
         for i, shared in enumerate(overlaps(sets).astype(np.int32)):
             links[i] |= 100 * shared.astype(np.int64) >= percent * (sizes[i] + sizes - shared)
-        label = np.arange(len(sets))
-        while True:
-            lower = np.array([label[row].min() for row in links])
-            lower = lower[lower]
-            if (lower == label).all():
-                break
-            label = lower
         nodes = rows["node"].to_numpy()
-        return pd.DataFrame({"a": nodes, "b": nodes[label]})
+        one, two = np.nonzero(links)
+        return pd.DataFrame(dict(zip("ab", smallest_reached(nodes[one], nodes[two]))))
 
     return run
 
@@ -205,33 +267,38 @@ def _product(texts: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return blocks.applyInPandas(_linked(percent), "a long, b long")
 
 
-def _linked_groups(texts: DataFrame, nodes: DataFrame, sharing: int, percent: int) -> DataFrame:
-    """(``node``, ``component``) of every linked node among ``nodes`` (``row``, ``node``, ``size``, ``cluster``, ``nodes``).
+def _linked_groups(texts: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """(``node``, ``component``) of every linked node among ``nodes`` (``row``, ``node``, ``size``, ``cluster``, ``parts``).
 
-    Small clusters share ``sharing`` blocks; a larger one has a block for each part.
+    ``parts`` says into how many parts a cluster is cut; small ones, below 1, share blocks.
     """
     def place(home, part, piece):
         return F.struct(*(c.cast("long").alias(n) for c, n in ((home, "home"), (part, "part"), (piece, "slice"))))
 
-    cluster, parts = F.col("cluster"), F.ceil(F.col("nodes") / PART)
+    small = F.col("parts") <= 0.25
+    sharing = nodes.where(small).agg(2 * F.greatest(F.count(F.lit(1)) / PART, F.sum("size") / SHINGLES)).first()[0] or 0
+    cluster, parts = F.col("cluster"), F.ceil("parts")
     part = F.pmod(F.xxhash64("node"), parts)
     also = (parts > 1) & (F.pmod(F.xxhash64(F.lit(5), "node"), F.lit(OVERLAP)) == 0)
     own = place(cluster, part, F.lit(0))
-    places = (F.when(F.col("nodes") <= PART // 4, F.array(place(F.pmod(F.xxhash64("cluster"), F.lit(sharing)), F.lit(0), F.lit(-1))))
+    places = (F.when(small, F.array(place(F.pmod(F.xxhash64("cluster"), F.lit(math.ceil(sharing) + 1)), F.lit(0), F.lit(-1))))
               .when(also, F.array(own, place(cluster, F.pmod(part + 1, parts), F.lit(0)))).otherwise(F.array(own)))
     groups = components(_product(texts, nodes.select("row", "node", places.alias("places")).hint("shuffle_hash"), percent))
 
     # Nodes outside the largest group of a divided cluster may have links to any of its parts.
-    divided = nodes.where(F.col("nodes") > PART).join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    divided = staged(nodes.where("parts > 1").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")), "divided-clusters")
+    if divided.isEmpty():
+        return groups
     counts = divided.groupBy("cluster", "group").agg(F.count(F.lit(1)).alias("n"))
     largest = counts.groupBy("cluster").agg(F.max_by("group", F.struct("n", "group")).alias("largest"))
     # Sizes of linked sets are at most one step apart, so each pair meets in a band of two steps.
     step = F.floor(F.log("size") / (1.02 * math.log(100 / percent) + 0.001))
     banded = divided.join(largest, "cluster").select(
-        "row", "node", (F.col("group") != F.col("largest")).alias("outside"), F.explode(F.array(step, step + 1)).alias("band"), "cluster")
+        "row", "node", "size", (F.col("group") != F.col("largest")).alias("outside"), F.explode(F.array(step, step + 1)).alias("band"), "cluster")
     banded = banded.withColumn("home", F.xxhash64("cluster", "band")).drop("cluster", "band")
-    bands = banded.groupBy("home").agg(F.count(F.lit(1)).alias("members"), F.count_if("outside").alias("others")).where("others > 0")
-    parts, slices, zero = F.ceil(F.col("members") / PART), F.ceil(F.col("others") / PART), F.lit(0).cast("long")
+    cut = lambda who: F.ceil(F.greatest(F.count_if(who) / PART, F.sum(F.when(who, F.col("size"))) / SHINGLES))
+    bands = banded.groupBy("home").agg(cut(F.lit(True)).alias("parts"), cut(F.col("outside")).alias("slices")).where("slices > 0")
+    parts, slices, zero = F.col("parts"), F.col("slices"), F.lit(0).cast("long")
     part, piece = F.pmod(F.xxhash64("node"), parts), F.pmod(F.xxhash64(F.lit(3), "node"), slices)
     as_member = F.transform(F.sequence(zero, slices - 1), lambda i: place(F.col("home"), part, i))
     as_outsider = F.transform(F.sequence(zero, parts - 1), lambda i: place(F.col("home"), i, piece))
@@ -252,41 +319,46 @@ def group_near_copies(documents: DataFrame, percent: int = PERCENT) -> DataFrame
     and text, and ``is_first`` marks one row of each group.  Ids may be null or repeated; equal texts are linked all the same.
     """
     ship_library(documents.sparkSession)
-    row = row_key(F.col("doc_id"), F.col("text"))["a"]
-    texts = documents.select(row.alias("row"), "text")
-    common = added_up(texts.select("text").mapInArrow(_counted, "piece int, task int, numbers binary"), "int64")
-    common = common if len(common) else np.zeros(SKETCH, np.int64)
-    blocks = int(common.sum()) // (4 * BLOCK) + 8
-    types = "row long, size long, node long, block int, entries binary"
-    matrix = staged(texts.mapInArrow(_incidence(common, blocks, percent), types), "shingle-columns")
-    rows = matrix.where("block is null").select("row", "size", "node")
-    chains = matrix.where("block is not null").select("block", "entries").groupBy("block").applyInPandas(_chains(percent), "a long, b long")
-
-    clusters = staged(components(chains).withColumnRenamed("component", "cluster"), "clusters")
-    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("nodes"))
-    chosen = rows.where("size > 0").groupBy("node").agg(F.min("row").alias("row"), F.min("size").alias("size")).join(clusters, "node").join(sizes, "cluster")
-    chosen = staged(chosen.select("row", "node", "size", "cluster", "nodes"), "clustered-nodes")
-    groups = _linked_groups(texts, chosen, max(1, clusters.count() // (PART // 2)), percent)
-
-    ids = documents.select(row.alias("row"), "doc_id")
-    named = rows.distinct().join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    named = ids.join(named, "row")
-    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
-    # Read from a table, the smallest ids are shuffled like the rows, so adaptive execution can split a large group.
-    least = staged(named.where("size > 0").groupBy("group").agg(F.min(order).alias("least")), "group-names")
-    linked, first = F.col("size") > 0, F.col("least.row") == F.col("row")
-    return named.join(least, "group", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.when(linked, F.col("least.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
-        "row", F.when(linked, first).otherwise(True).alias("is_first"),
+    texts = documents.select("doc_id", row_key(F.col("doc_id"), F.col("text"))["a"].alias("row"), "text")
+    length = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = length // BLOCK + 8
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    types = f"doc_id {kind}, row long, size long, node long, place long, joined long, entries binary"
+    matrix = texts.mapInArrow(_incidence(blocks, percent), types)
+    for step in (_held(percent, blocks), _rarest(percent), _joined(percent)):
+        matrix = matrix.groupBy("place").applyInArrow(step, types)
+    matrix = staged(matrix.drop("place", "entries"), "joined-nodes")
+    rows = matrix.where("joined is null").drop("joined")
+
+    # One row for each distinct set: how many rows hold it, and the first of them.
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row").alias("order")
+    nodes = rows.where("size > 0").select("node", "size", order).groupBy("node")
+    nodes = staged(nodes.agg(F.count(F.lit(1)).alias("held"), F.min("size").alias("size"), F.min("order").alias("least")), "distinct-sets")
+    clusters = staged(components(matrix.where("joined is not null").select("node", "joined")).withColumnRenamed("component", "cluster"), "clusters")
+    chosen = nodes.select("node", "size", F.col("least.row").alias("row")).join(clusters, "node")
+    parts = F.greatest(F.count(F.lit(1)) / PART, F.sum("size") / SHINGLES)
+    chosen = staged(chosen.join(chosen.groupBy("cluster").agg(parts.alias("parts")), "cluster"), "clustered-nodes")
+    groups = _linked_groups(texts, chosen, percent)
+
+    linked = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).where("component is not null or held > 1")
+    linked = staged(linked.select("node", "held", "group", "least"), "linked-sets")
+    firsts = linked.groupBy("group").agg(F.count(F.lit(1)).alias("held"), F.min("least").alias("least")).withColumnRenamed("group", "key")
+    named = join_counted(linked.drop("least"), staged(firsts, "group-names"), F.col("group"), F.col("node"))
+    facts = staged(named.select(F.col("node").alias("key"), "held", F.col("fact.least").alias("least")), "set-names")
+    found = join_counted(rows, facts, F.when(F.col("size") > 0, F.col("node")), F.col("row"))
+    least, alone = F.col("fact.least"), F.col("fact").isNull()
+    return found.select(
+        "doc_id", F.col("size").alias("n_shingles"), F.when(alone, F.col("doc_id")).otherwise(least["doc_id"]).alias("component_id"),
+        "row", (alone | (least["row"] == F.col("row"))).alias("is_first"),
     )
 
 
 def drop_near_copies(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The rows of ``documents`` without near copies: of each group, one row with the smallest id stays."""
-    stays = group_near_copies(documents, percent).where("is_first").select(F.col("row").alias("kept_row")).distinct()
-    row = row_key(F.col("doc_id"), F.col("text"))["a"]
-    kept = documents.withColumn("kept_row", row).join(stays.hint("shuffle_hash"), "kept_row", "left_semi")
-    return kept.dropDuplicates(["kept_row"]).select(*(F.col(f"`{name}`") for name in documents.columns))
+    stays = group_near_copies(documents, percent).where("is_first").select("row").distinct()
+    names = [F.col(f"`{name}`") for name in documents.columns]
+    kept = documents.select(row_key(F.col("doc_id"), F.col("text"))["a"].alias("row"), F.struct(*names).alias("document"))
+    return kept.join(stays.hint("shuffle_hash"), "row", "left_semi").dropDuplicates(["row"]).select("document.*")
 
 
 def near_copy_report(spark: SparkSession, folder: str) -> DataFrame:
