@@ -127,14 +127,22 @@ def test_salted_join_spreads_a_hot_device(spark):
 
 def test_file_replay_latest_reads_every_file_that_arrives_after_the_first_start(spark, scratch):
     import datetime as dt
-    import time
+    import glob
+    import os
 
     from vibralert.schemas import MESSAGE_SCHEMA
 
-    # Made-up records; their broker times say nothing about when their files arrive.
-    def land(offset, day):
-        row = (None, b"{}", "sensor_raw", 0, offset, dt.datetime(2026, 3, day), 0)
-        spark.createDataFrame([row], MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    # Made-up records; neither their broker times nor their files' times say when the files arrive.
+    def written(offset, day):
+        row = (None, b"{}", "sensor_raw", 0, offset, dt.datetime(2026, 3, 1) + dt.timedelta(day), 0)
+        spark.createDataFrame([row], MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/elsewhere/{offset}")
+        (file,) = glob.glob(f"{scratch}/elsewhere/{offset}/part-*")
+        os.utime(file, (day * 86_400, day * 86_400))
+        return file
+
+    def land(file):
+        os.makedirs(f"{scratch}/landing", exist_ok=True)
+        os.rename(file, f"{scratch}/landing/{os.path.basename(file)}")
 
     def run():
         stream = message_stream(spark, starting="latest", source="files", folder=f"{scratch}/landing",
@@ -144,13 +152,16 @@ def test_file_replay_latest_reads_every_file_that_arrives_after_the_first_start(
         jobs.run_until_done(q)
         return sorted(r["offset"] for r in spark.read.schema(MESSAGE_SCHEMA).parquet(f"{scratch}/out").collect())
 
-    land(1, 20)
-    time.sleep(1.1)
+    older, newer = written(2, 1), written(3, 90)
+    land(written(1, 20))
     assert run() == []
-    land(2, 1)  # arrives while the stream is stopped, stamped before all others
+    land(older)  # moved in while the stream is stopped, though written before its first start
     assert run() == [2]
-    land(3, 9)
+    land(newer)
+    assert run() == [2, 3]
     assert run() == [2, 3]
+    with pytest.raises(ValueError, match="checkpoint"):
+        message_stream(spark, starting="latest", source="files", folder=f"{scratch}/landing")
 
 
 def test_threshold_lookup_uses_several_sessions_and_survives_silence(spark):

@@ -7,6 +7,7 @@ import pytest
 
 from vibralert.plans import batch, replay
 from vibralert.plans.bootstrap import save_profile_snapshot
+from vibralert.sinks import tables as tables_module
 from vibralert.sinks.tables import read_table
 from vibralert.sources import tables
 from vibralert.sources.streams import message_stream
@@ -76,8 +77,8 @@ class CrashAfterCommands(FanoutWriter):
 
     crashed = False
 
-    def write_destination(self, name, frame, batch_id):
-        path = super().write_destination(name, frame, batch_id)
+    def write_destination(self, name, frame, batch_id, rows=None):
+        path = super().write_destination(name, frame, batch_id, rows)
         if batch_id == 2 and name == "commands" and not CrashAfterCommands.crashed:
             CrashAfterCommands.crashed = True
             raise Crash("made-up failure for the test")
@@ -122,7 +123,7 @@ def test_envelope_stream_matches_batch(spark, sf001):
 class AlwaysFails(FanoutWriter):
     """A destination that rejects every write (made up for the test)."""
 
-    def write_destination(self, name, frame, batch_id):
+    def write_destination(self, name, frame, batch_id, rows=None):
         raise Crash("made-up destination failure")
 
 
@@ -145,3 +146,39 @@ def test_unreachable_dashboard_topic_ends_the_stream(spark, landing, snapshot, s
     with pytest.raises(Exception):
         jobs.run_until_done(jobs.start_fanout_stream(stream(spark, landing), writer, f"{scratch}/ck",
                                                      trigger=NOW))
+
+
+def test_merged_tables_keep_their_rows_and_the_stream_resumes(spark, sf001, landing, snapshot, scratch, monkeypatch):
+    names = ("alert_audit", "commands", "alert_posts", "rejects")
+    plain = FanoutWriter(snapshot.profiles_path, snapshot.profile_rows, f"{scratch}/out")
+    wanted = {name: rows(frame) for name, frame in {
+        "alert_audit": batch.alert_audit(spark, sf001), "commands": batch.device_commands(spark, sf001),
+        "alert_posts": batch.alert_posts(spark, sf001), "rejects": batch.reject_readings(spark, sf001)}.items()}
+    started = jobs.start_fanout_stream(stream(spark, landing), plain, f"{scratch}/ck", trigger=NOW)
+    jobs.run_until_done(started)
+    located = tables_module._located
+
+    def killed(session, path):  # made-up failure, just before the marker would be created
+        if f"/{tables_module.MARKERS}/" in path:
+            raise Crash
+        return located(session, path)
+
+    for name in names:
+        monkeypatch.setattr(tables_module, "_located", killed)
+        with pytest.raises(Crash):
+            tables_module.compact_table(spark, plain.path(name))
+        monkeypatch.setattr(tables_module, "_located", located)
+        assert rows(read_table(spark, plain.path(name))) == wanted[name]
+        found = tables_module.compact_table(spark, plain.path(name))
+        assert found == {"rows": sum(wanted[name].values()), "files_before": 5, "files_after": 2}
+        assert tables_module.compact_table(spark, plain.path(name)) == {**found, "files_before": 2}
+        assert rows(read_table(spark, plain.path(name))) == wanted[name]
+
+    records = tables.messages(spark, sf001).where("topic = 'sensor_raw'").selectExpr("partition", "offset", "cast(value as string) payload")
+    last = rows(spark.read.parquet(f"{plain.path('commands')}/batch_id=4"))
+    plain(records.where("false"), 4)  # a replay of the newest batch still replaces its own rows
+    assert rows(read_table(spark, plain.path("commands"))) == wanted["commands"] - last
+    plain(records, 5)
+    assert rows(read_table(spark, plain.path("commands"))) == wanted["commands"] - last + wanted["commands"]
+    with pytest.raises(ValueError, match="merged"):
+        plain(records, 3)

@@ -21,6 +21,10 @@ DESTINATIONS = ("dashboard", "rejects", "alert_audit", "commands", "alert_posts"
 
 ALERT_COLUMNS = ALERT_KEYS + ["alert_id"]
 
+# The ``kind`` of a staged record, and the kinds that go to a destination if it isn't alerts alone.
+REJECTED, VALID, ALERT = 0, 1, 2
+KINDS_OF = {"dashboard": (VALID, ALERT), "rejects": (REJECTED,)}
+
 
 def grade_records(records: DataFrame, profiles: DataFrame, profile_rows=None, shared=None) -> DataFrame:
     """Every topic record decoded and, when valid and profiled, graded.
@@ -61,7 +65,7 @@ def stage(graded: DataFrame) -> DataFrame:
     """
     is_alert = F.coalesce(F.col("level") > 0, F.lit(False))
     is_valid = F.col("reject_reason").isNull()
-    kind = F.when(~is_valid, F.lit(0)).when(is_alert, F.lit(2)).otherwise(F.lit(1))
+    kind = F.when(~is_valid, F.lit(REJECTED)).when(is_alert, F.lit(ALERT)).otherwise(F.lit(VALID))
     return graded.select(
         "partition", "offset", "payload", "reject_reason", "deviceId", "msgID", "utcTime", "level",
         F.when(is_alert, alert_id(F.col("deviceId"), F.col("msgID"), F.col("utcTime"),
@@ -74,14 +78,14 @@ def stage(graded: DataFrame) -> DataFrame:
 
 def destinations(staged: DataFrame) -> dict:
     """The destination frames of a staged frame, by destination name."""
-    alerts = staged.where(F.col("kind") == 2)
+    alerts = staged.where(F.col("kind") == ALERT)
     audit = alerts.select(*ALERT_COLUMNS, "diagnostic", log_line().alias("log_line"))
-    valid = staged.where(F.col("kind") >= 1)
+    valid = staged.where(F.col("kind") >= VALID)
     return {
         "alerts": alerts.select(*ALERT_COLUMNS),
         "dashboard": valid.select("partition", "offset", F.col("dashboard").alias("key"),
                                   F.col("dashboard").alias("value")),
-        "rejects": staged.where(F.col("kind") == 0).select(
+        "rejects": staged.where(F.col("kind") == REJECTED).select(
             "partition", "offset", "payload", "reject_reason"
         ),
         "alert_audit": audit,

@@ -47,11 +47,16 @@ DRY_RUN_ALERT_URL = "dry-run://maintenance/alerts"
 
 
 def replay_messages(spark: SparkSession, folder: str, topics="sensor_raw",
-                    starting: str = "earliest", max_files=None) -> DataFrame:
-    """The stored message table as a message stream of the listed topics."""
+                    starting: str = "earliest", max_files=None, checkpoint=None) -> DataFrame:
+    """The stored message table as a message stream of the listed topics.
+
+    A Parquet file of one row group is read by one task, so the records are spread
+    over the cluster's cores, as partitions of a topic would be.
+    """
     return message_stream(
         spark, topics=topics, starting=starting, source="files", folder=folder,
-        file_glob="sensor_messages.parquet", max_per_trigger=max_files,
+        file_glob="sensor_messages.parquet", max_per_trigger=max_files, checkpoint=checkpoint,
+        min_partitions=spark.sparkContext.defaultParallelism,
     )
 
 
@@ -83,7 +88,7 @@ def message_source(spark: SparkSession, folder: str, topics="sensor_raw",
                    starting: str = "latest") -> DataFrame:
     """Records read from the message stream with the fixed schema, as a sink holds them."""
     work = new_work_dir(spark, "message-source")
-    stream = replay_messages(spark, folder, topics, starting)
+    stream = replay_messages(spark, folder, topics, starting, checkpoint=f"{work}/checkpoint")
     q = jobs._start(stream, f"{work}/checkpoint", "parquet", f"{work}/records", AVAILABLE_NOW)
     jobs.run_until_done(q)
     return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{work}/records")

@@ -6,8 +6,6 @@ files holding records of the same schema (an archive, or a landing folder
 filled by a connector) can be replayed as a stream with ``source="files"``.
 """
 
-import time
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +14,9 @@ from vibralert.schemas import MESSAGE_SCHEMA
 
 STARTING_POSITIONS = ("earliest", "latest")
 
+# Without this option, the file source passes over files a week older than the newest.
+ANY_AGE = "36500d"
+
 
 def _topic_list(topics) -> list:
     if isinstance(topics, str):
@@ -60,19 +61,22 @@ def kafka_source_options(brokers: str, topics, starting: str = "latest",
     return out
 
 
-def first_start(spark: SparkSession, checkpoint=None) -> int:
-    """When the stream first started, in microseconds; noted beside ``checkpoint`` if one is given."""
-    now = int(time.time() * 1_000) * 1_000
-    if checkpoint is None:
-        return now
-    note = f"{str(checkpoint).rstrip('/')}-first-start"
+def _backlog(records: DataFrame, checkpoint: str) -> list:
+    """Files that the folder held when the stream first started.
+
+    Their paths are saved beside ``checkpoint`` at that start and read again at
+    every later one, so it doesn't matter how old an arriving file is or what
+    it is called.
+    """
+    spark = records.sparkSession
+    note = f"{checkpoint.rstrip('/')}-backlog"
     try:
-        return spark.read.schema("started bigint").parquet(note).first()["started"]
+        return [row["file"] for row in spark.read.schema("file string").parquet(note).collect()]
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-    spark.createDataFrame([(now,)], "started bigint").coalesce(1).write.parquet(note)
-    return now
+    records.select(F.col("_metadata.file_path").alias("file")).distinct().coalesce(1).write.parquet(note)
+    return _backlog(records, checkpoint)
 
 
 def message_stream(
@@ -96,10 +100,11 @@ def message_stream(
     that were deleted before they were read.  ``options`` passes further
     source options, e.g. ``kafka.security.protocol`` and ``kafka.sasl.*`` for
     an authenticated cluster.  A file replay has no positions, so ``latest``
-    there skips files that were in the folder before the stream first started,
-    whatever the broker times of their records.  ``checkpoint`` is the folder
-    of the query's checkpoint: the first start is noted beside it, so files that
-    arrive while the stream is stopped are read after a restart.
+    there skips the files that were in the folder when the stream first started.
+    It needs ``checkpoint``, the folder of the query's checkpoint: these files are
+    listed beside it, and every other file is read, whenever it was written and
+    also if it arrives while the stream is stopped.  ``min_partitions`` spreads each
+    micro-batch of a file replay over so many tasks.
     """
     if starting not in STARTING_POSITIONS:
         raise ValueError(f"starting must be one of {STARTING_POSITIONS}, not {starting!r}")
@@ -113,15 +118,19 @@ def message_stream(
     elif source == "files":
         if not folder:
             raise ValueError("folder is required for the files source")
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_glob)
+        given = {"pathGlobFilter": file_glob, "maxFileAge": ANY_AGE, **(options or {})}
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**given)
         if max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", int(max_per_trigger))
-        for key, value in (options or {}).items():
-            reader = reader.option(key, value)
         stream = reader.parquet(folder)
         if starting == "latest":
-            start = F.timestamp_micros(F.lit(first_start(spark, checkpoint)))
-            stream = stream.where(F.col("_metadata.file_modification_time") >= start)
+            if not checkpoint:
+                raise ValueError("a file replay from the latest position needs the query's checkpoint")
+            present = spark.read.schema(MESSAGE_SCHEMA).options(**given).parquet(folder)
+            # A condition on the path keeps these files from being opened at all.
+            stream = stream.where(~F.col("_metadata.file_path").isin(_backlog(present, checkpoint)))
+        if min_partitions:
+            stream = stream.repartition(int(min_partitions))
     else:
         raise ValueError(f"unknown source {source!r}")
     return stream.where(F.col("topic").isin(wanted))

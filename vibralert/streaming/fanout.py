@@ -14,11 +14,10 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from vibralert.plans.grading import DESTINATIONS, destinations, grade_records, stage
+from vibralert.plans.grading import ALERT, DESTINATIONS, KINDS_OF, destinations, grade_records, stage
 from vibralert.schemas import PROFILE_SCHEMA
 from vibralert.sinks.delivery import deliver_alert_posts, deliver_commands
 from vibralert.sinks.tables import publish_to_kafka, write_batch
-from vibralert.sources.tables import spread
 
 
 @dataclass
@@ -63,20 +62,22 @@ class FanoutWriter:
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
 
-    def write_destination(self, name: str, frame: DataFrame, batch_id: int) -> str:
-        return write_batch(frame, self.path(name), batch_id)
+    def write_destination(self, name: str, frame: DataFrame, batch_id: int, rows=None) -> str:
+        return write_batch(frame, self.path(name), batch_id, rows)
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
         profiles = spark.read.schema(PROFILE_SCHEMA).parquet(self.profiles_path)
-        staged = stage(grade_records(spread(records), profiles, self.profile_rows,
-                                     self.shared_profile))
+        staged = stage(grade_records(records, profiles, self.profile_rows, self.shared_profile))
         staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            # This count computes the stage; then each table's size is known and it gets few files.
+            kinds = {row["kind"]: row["count"] for row in staged.groupBy("kind").count().collect()}
             frames = destinations(staged)
             written = {}
             for name in self.destination_names:
-                written[name] = self.write_destination(name, frames[name], batch_id)
+                rows = sum(kinds.get(kind, 0) for kind in KINDS_OF.get(name, (ALERT,)))
+                written[name] = self.write_destination(name, frames[name], batch_id, rows)
             if self.dashboard_topic and "dashboard" in written:
                 dashboard = spark.read.parquet(written["dashboard"]).select("key", "value")
                 publish_to_kafka(dashboard, self.dashboard_topic, self.kafka_options)

@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from vibralert.operators import decode, envelopes, outputs, scoring
 from vibralert.schemas import AXES, PROFILE_SCHEMA
 from vibralert.sinks.tables import write_batch
-from vibralert.sources.tables import spread
 from vibralert.streaming.fanout import FanoutWriter
 
 CONSOLE_COLUMNS = ["partition", "offset", "deviceId", "utcTime", *AXES]
@@ -103,7 +102,7 @@ def start_envelope_stream(lines: DataFrame, profiles_path: str, profile_rows: in
     def route(batch: DataFrame, batch_id: int):
         spark = batch.sparkSession
         profiles = spark.read.schema(PROFILE_SCHEMA).parquet(profiles_path)
-        decoded = envelopes.decode_envelopes(envelopes.unwrap(spread(batch)))
+        decoded = envelopes.decode_envelopes(envelopes.unwrap(batch))
         decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(decode.rejected_records(decoded, keep=("value", "content")),
