@@ -26,6 +26,7 @@ from vibralert.schemas import (
     THRESHOLD_AXIS_FIELDS,
     THRESHOLD_FIELDS,
     THRESHOLD_RECORD_SCHEMA,
+    profile_columns,
 )
 
 PROFILE_REJECT_REASONS = (
@@ -114,17 +115,14 @@ def _per_device(lookup: DataFrame) -> DataFrame:
     )
 
 
-def grade_profiles(lookup: DataFrame) -> DataFrame:
-    """Every registry id with its profile values and its refusal reason, if any.
+def _with_limits(replies: DataFrame) -> DataFrame:
+    """``replies`` with the 18 ``<role>_<axis>`` doubles of their ``body`` and ``fault``.
 
-    ``lookup`` has the columns of ``replay_replies``.  The result has
-    ``device_id``, ``deviceId`` (colon-free), the 18 ``<role>_<axis>`` doubles
-    and ``reason`` (null for an accepted profile).  The body is parsed once,
-    then each of the first three records once.
+    ``fault`` names what is wrong with the status or the body, null if nothing is.
+    The body is parsed once, then each of the first three records once.
     """
-    per_device = _per_device(lookup).withColumn("deviceId", colon_free(F.col("device_id")))
-    keep = list(per_device.columns)
-    parsed = per_device.select(
+    keep = list(replies.columns)
+    parsed = replies.select(
         *keep, F.inline(F.array(F.struct(_record_array(F.col("body")).alias("_records"))))
     )
     roles = {role: _record(F.get(F.col("_records"), i)).alias(f"_{role}")
@@ -140,27 +138,46 @@ def grade_profiles(lookup: DataFrame) -> DataFrame:
         cond = value.isNull()
         any_bad = cond if any_bad is None else (any_bad | cond)
     records = F.col("_records")
-    same_form = Window.partitionBy("deviceId")
-    reason = (
-        F.when(F.col("answers") == 0, F.lit("no_reply"))
-        .when((F.col("answers") > 1) | (F.count("*").over(same_form) > 1), F.lit("duplicate_profile"))
-        .when(F.col("status") != 200, F.lit("http_error"))
+    fault = (
+        F.when(~F.col("status").eqNullSafe(F.lit(200)), F.lit("http_error"))
         .when(records.isNull(), F.lit("malformed_body"))
         .when(F.size(records) < 3, F.lit("short_profile"))
         .when(any_bad, F.lit("bad_number"))
     )
-    return split.select(
-        "device_id",
-        "deviceId",
-        *[value.alias(name) for name, value in values.items()],
-        reason.alias("reason"),
+    return split.select(*keep, *[value.alias(name) for name, value in values.items()], fault.alias("fault"))
+
+
+def grade_profiles(lookup: DataFrame) -> DataFrame:
+    """Every registry id with its profile values and its refusal reason, if any.
+
+    ``lookup`` has the columns of ``replay_replies``.  The result has
+    ``device_id``, ``deviceId`` (colon-free), the 18 ``<role>_<axis>`` doubles
+    and ``reason`` (null for an accepted profile).
+    """
+    per_device = _per_device(lookup).withColumn("deviceId", colon_free(F.col("device_id")))
+    same_form = Window.partitionBy("deviceId")
+    reason = (
+        F.when(F.col("answers") == 0, F.lit("no_reply"))
+        .when((F.col("answers") > 1) | (F.count("*").over(same_form) > 1), F.lit("duplicate_profile"))
+        .otherwise(F.col("fault"))
     )
+    graded = _with_limits(per_device).withColumn("reason", reason)
+    return graded.select("device_id", "deviceId", *profile_columns(), "reason")
+
+
+def profile_history(replies: DataFrame) -> DataFrame:
+    """``deviceId``, ``start`` and the 18 values of every usable reply.
+
+    A reply's profile is in force for its device from the moment it was given; other replies
+    change nothing.
+    """
+    usable = _with_limits(replies).where("fault is null")
+    return usable.select(colon_free(F.col("device_id")).alias("deviceId"), F.col("replied_at").alias("start"), *profile_columns())
 
 
 def accepted_profiles(graded: DataFrame) -> DataFrame:
     """Profiles of ``grade_profiles`` without a refusal, keyed by ``deviceId``."""
-    names = [f"{role}_{axis}" for role in PROFILE_ROLES for axis in AXES]
-    return graded.where(F.col("reason").isNull()).select("deviceId", *names)
+    return graded.where(F.col("reason").isNull()).select("deviceId", *profile_columns())
 
 
 def refused_devices(graded: DataFrame) -> DataFrame:

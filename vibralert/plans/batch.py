@@ -19,7 +19,7 @@ from vibralert.operators import decode, envelopes, outputs, profiles, scoring
 from vibralert.plans.bootstrap import ProfileSnapshot, save_profile_snapshot, save_profiles_only
 from vibralert.plans.grading import DESTINATIONS, destinations, grade_records, stage
 from vibralert.schemas import AXES
-from vibralert.sinks.tables import read_table, write_table
+from vibralert.sinks.tables import publish_to_kafka, read_table, write_table
 from vibralert.sources import tables
 from vibralert.workspace import new_work_dir
 
@@ -330,10 +330,17 @@ def _graded_records(spark, folder, snapshot=None):
     return grade_records(_records(spark, folder), snap.profiles(spark), snap.profile_rows)
 
 
-def dashboard_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Dashboard record (key = value = compact JSON) of every valid reading."""
+def dashboard_feed(spark: SparkSession, folder: str, topic=None, kafka_options=None) -> DataFrame:
+    """Dashboard record (key = value = compact JSON) of every valid reading.
+
+    With ``topic``, the records are also published there; ``kafka_options`` has the brokers
+    and the caller's security settings (see ``sinks.tables.publish_to_kafka``).
+    """
     valid = valid_readings(spark, folder)
-    return outputs.dashboard_records(valid, keep=["partition", "offset"])
+    records = outputs.dashboard_records(valid, keep=["partition", "offset"])
+    if topic:
+        publish_to_kafka(records, topic, kafka_options or {})
+    return records
 
 
 def _saved_destination(spark, folder, name, snapshot=None):

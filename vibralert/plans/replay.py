@@ -21,6 +21,7 @@ from vibralert.plans.bootstrap import ProfileSnapshot, save_profile_snapshot
 from vibralert.plans.grading import DESTINATIONS
 from vibralert.schemas import MESSAGE_SCHEMA
 from vibralert.sinks.delivery import SpoolSender, deliver_alert_posts, deliver_commands
+from vibralert.sinks.ledger import CommandCalls, PostCalls, acknowledged, deliver_missing
 from vibralert.sinks.tables import read_table, write_table
 from vibralert.sources import tables
 from vibralert.sources.maintenance import (
@@ -30,7 +31,7 @@ from vibralert.sources.maintenance import (
     lookup_thresholds,
 )
 from vibralert.sources.streams import line_stream, message_stream
-from vibralert.streaming import jobs
+from vibralert.streaming import bursts, jobs
 from vibralert.streaming.fanout import AlertDelivery, FanoutWriter
 from vibralert.workspace import new_work_dir
 
@@ -203,6 +204,32 @@ def destination_counts(spark: SparkSession, writer: FanoutWriter) -> DataFrame:
     return counts
 
 
+def alert_bursts(spark: SparkSession, folder: str, max_delay_hours: float = bursts.MAX_DELAY_HOURS) -> DataFrame:
+    """Alerts by level of each device and ten minutes of its clock, as the stream left them."""
+    work = new_work_dir(spark, "alert-bursts")
+    snap = batch.grading_profiles(spark, folder, f"{work}/snapshot")
+    q = bursts.start_burst_stream(replay_messages(spark, folder), snap.profiles_path, snap.profile_rows,
+                                  f"{work}/checkpoint", f"{work}/out", max_delay_hours, AVAILABLE_NOW)
+    jobs.run_until_done(q)
+    return bursts.read_bursts(spark, f"{work}/out")
+
+
+def delivery_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Both outboxes delivered with a lasting log; returns every acknowledged alert.
+
+    Deliveries are recorded in spool folders, never sent.
+    """
+    work = new_work_dir(spark, "delivery-ledger")
+    snap = batch.grading_profiles(spark, folder, f"{work}/snapshot")
+    sent, ledger = f"{work}/sent", f"{work}/ledger"
+    deliver_missing(batch.device_commands(spark, folder, snap), ledger, "commands",
+                    lambda: CommandCalls(SpoolSender(f"{sent}/commands")))
+    deliver_missing(batch.alert_posts(spark, folder, snap), ledger, "alert_posts",
+                    lambda: PostCalls(DryRunTransport(f"{sent}/posts"), DRY_RUN_ALERT_URL, REPLAY_USER, REPLAY_PASSWORD))
+    known = batch.alerts(spark, folder, snap).select("deviceId", "msgID", "utcTime", "level", "alert_id").distinct()
+    return acknowledged(spark, ledger).join(known, "alert_id").select("destination", *known.columns)
+
+
 def envelope_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts of the wrapped feed, streamed line by line; returns the alerts table."""
     work = new_work_dir(spark, "envelope-stream")

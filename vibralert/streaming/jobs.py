@@ -9,9 +9,10 @@ waits for a watermark.
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vibralert.operators import decode, envelopes, outputs, scoring
+from vibralert.operators import decode, envelopes, history, outputs, scoring
 from vibralert.schemas import AXES, PROFILE_SCHEMA
 from vibralert.sinks.tables import write_batch
 from vibralert.streaming.fanout import FanoutWriter
@@ -96,6 +97,32 @@ def start_fanout_stream(messages: DataFrame, writer: FanoutWriter, checkpoint: s
     return _writer(records, checkpoint, trigger).foreachBatch(writer).start()
 
 
+def start_history_stream(messages: DataFrame, history_path: str, checkpoint: str, out_dir: str,
+                         topic=decode.READINGS_TOPIC, trigger=None) -> StreamingQuery:
+    """Readings graded by the profile in force at their record's time.
+
+    ``history_path`` is a table of ``deviceId``, ``start`` and the profile values.  Every
+    micro-batch reads it anew, so profiles added there take effect without a restart.
+    All valid readings go to ``out_dir/graded``, those of level 1 or 2 to ``out_dir/alerts``.
+    """
+    records = messages.where(F.col("topic") == topic).select(
+        "partition", "offset", F.col("timestamp").alias("recorded"), F.col("value").cast("string").alias("payload"))
+
+    def route(batch: DataFrame, batch_id: int):
+        versions = history.profile_versions(batch.sparkSession.read.parquet(history_path))
+        valid = decode.valid_readings(decode.decode_payloads(batch, keep=["partition", "offset", "recorded"]))
+        graded = history.grade_by_history(valid, versions, ["partition", "offset", "deviceId", "msgID", "utcTime"])
+        graded = graded.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_batch(graded, f"{out_dir}/graded", batch_id, graded.count())
+            alerts = graded.where("level > 0")
+            write_batch(alerts, f"{out_dir}/alerts", batch_id, alerts.count())
+        finally:
+            graded.unpersist()
+
+    return _writer(records, checkpoint, trigger).foreachBatch(route).start()
+
+
 def start_envelope_stream(lines: DataFrame, profiles_path: str, profile_rows: int,
                           checkpoint: str, out_dir: str, trigger=None) -> StreamingQuery:
     """Envelope lines unwrapped, decoded and graded; alerts and quarantine per batch."""
