@@ -174,7 +174,8 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in others)
     pooled_rows = staged(documents.mapInArrow(pool, f"{kept}, vector binary"), "document-vectors")
     sample = labelled_sample(labels, "quality", MOST_LABELLED)
-    learned = pooled_rows.select("doc_id", "vector").join(F.broadcast(sample), "doc_id").toPandas().sort_values(["doc_id", "vector"])
+    learned = pooled_rows.select("doc_id", "vector").join(F.broadcast(sample), "doc_id")
+    learned = learned.groupBy("doc_id", "label").agg(F.min("vector").alias("vector")).toPandas().sort_values("doc_id")  # one row for each id
     inputs = np.frombuffer(b"".join(learned["vector"]), np.float32).reshape(-1, POOLED)
     network = QualityNetwork(inputs, learned["label"].to_numpy())
 

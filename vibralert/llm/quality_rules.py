@@ -214,11 +214,11 @@ def judge(documents: DataFrame) -> DataFrame:
     results.  Input columns named like the added ones are replaced.
     """
     ship_library(documents.sparkSession)
-    added = [*COUNTS, *LEAST_SPREAD, "lang_key", "source_key", "base_failed", "distance", "kept"]
-    documents = documents.drop(*added)
-    others = [f for f in documents.schema if f.name != "text"]
-    types = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in others), *(f"{name} bigint" for name in COUNTS)])
-    counted = documents.mapInArrow(_with_statistics, types)
+    others = [name for name in documents.columns if name not in ("text", *COUNTS, "base_failed", "distance", "kept")]
+    packed = F.struct(*(F.col(f"`{name}`") for name in others)).alias("document")
+    given = documents.select(packed, "text", "lang", "source")
+    types = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in given.drop("text").schema), *(f"{name} bigint" for name in COUNTS)])
+    counted = given.mapInArrow(_with_statistics, types)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     keys = {"lang_key": F.concat(F.lit("="), "lang"), "source_key": F.concat(F.lit("="), "source")}
     keys = {name: F.coalesce(key, F.lit("")) for name, key in keys.items()}
@@ -228,16 +228,15 @@ def judge(documents: DataFrame) -> DataFrame:
     centres = _group_centres(rows.where("not base_failed").select(*group, *LEAST_SPREAD))
     measured = rows.join(centres, group, "left").withColumn("distance", _distance())
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MOST_DISTANCE)
-    return measured.select(*(f"`{f.name}`" for f in others), *COUNTS, "base_failed", "distance", kept.alias("kept"))
+    return measured.select("document.*", *COUNTS, "base_failed", "distance", kept.alias("kept"))
 
 
 def reject_outliers(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` that ``judge`` keeps, with all their columns."""
     row = row_key(F.col("text"), F.col("lang"), F.col("source"), F.col("doc_id"))
-    keyed = documents.select("text", "lang", "source", row.alias("row"))
-    rejected = judge(keyed).where("not kept").select("row").distinct()
-    columns = documents.columns
-    return documents.withColumn("row", row).join(rejected.hint("shuffle_hash"), "row", "left_anti").select(*(f"`{c}`" for c in columns))
+    rejected = judge(documents.select("text", "lang", "source", row.alias("row"))).where("not kept").select("row").distinct()
+    given = documents.select(F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("document"), row.alias("row"))
+    return given.join(rejected.hint("shuffle_hash"), "row", "left_anti").select("document.*")
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:

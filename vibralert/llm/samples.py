@@ -20,6 +20,12 @@ def labelled_sample(labels: DataFrame, label: str, most: int, seed: int = 3) ->
     return known.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(most)
 
 
+def labelled_texts(documents: DataFrame, sample: DataFrame) -> DataFrame:
+    """``text`` and ``label`` of the sampled ids; of repeated ids one text, so the sample's bound holds for rows too."""
+    rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    return rows.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("text", "label")
+
+
 def _sum_of(dtype: str):
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         total = np.frombuffer(rows["numbers"].iloc[0], dtype).copy()

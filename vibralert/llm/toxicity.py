@@ -25,19 +25,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vibralert.llm.row_keys import staged
-from vibralert.llm.samples import labelled_sample, learning_fold
+from vibralert.llm.samples import labelled_sample, labelled_texts, learning_fold
 from vibralert.sources.tables import table_path
 from vibralert.workers import ship_library
 
 #: Words known beforehand, in the languages of the texts; more insults are learned.
 INSULTS = "asshole bastard bitch coward creep degenerate dumbass filth fool freak idiot imbecile loser moron parasite pathetic pig scum stupid trash vermin worthless arschloch dummkopf idiotin abschaum versager imbécile connard salaud ordure crétin idiota imbécil cabrón basura estúpido".split()
-THREATS = "kill hurt destroy beat stab shoot burn crush strangle töten umbringen verprügeln tuer frapper détruire matar golpear destruir".split()
+THREATS = (
+    "kill kills killed killing murder murders murdered hurt hurts hurting destroy destroyed beat beats beating stab stabbed stabbing shoot shot shooting "
+    "burn burned burning crush crushed strangle strangled slaughter torture choke töten tötet getötet umbringen umgebracht ermorden verprügeln "
+    "tuer tue tué frapper frappé détruire assassiner matar mato matado golpear destruir asesinar").split()
 TARGETS = "you your yourself he him she her they them people du dich dir ihr euch tu toi te vous ils elles tú ti usted ustedes ellos ellas".split()
 NEGATIONS = "not never no isn't aren't wasn't don't doesn't nicht kein keine nie pas jamais nunca jamás".split()
 REPORTS = "said says called wrote quoted claimed reported sagte schrieb nannte dit écrit disait appelé dijo escribió llamó".split()
 
-#: Labelled documents to learn from, and insults that are learned, at most.
-MOST_LABELLED, MOST_TERMS = 20_000, 3_000
+#: Labelled documents to learn from, at most.
+MOST_LABELLED = 20_000
 #: An insult is learned if this many toxic documents hold it and it is this many times likelier there.
 LEAST_DOCUMENTS, LEAST_ODDS = 4, 12.0
 #: Word beginnings of these lengths are learned too, written with a final "*".
@@ -193,7 +196,7 @@ def learn_insults(sample: DataFrame) -> dict[str, float]:
             if stem != term and len(term.rstrip("*")) > n:
                 explained[stem] = max(explained[stem], toxic[term])
     found = [t for t in found if not t.endswith("*") or explained[t] < 0.7 * toxic[t]]
-    return known | {t: min(5.0, math.log(odds(t))) for t in found[:MOST_TERMS]}
+    return known | {t: min(5.0, math.log(odds(t))) for t in found}
 
 
 def fit_patterns(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -218,8 +221,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """
     ship_library(documents.sparkSession)
     documents = documents.drop("score")
-    sample = documents.select("doc_id", "text").join(F.broadcast(labelled_sample(labels, "toxic", MOST_LABELLED)), "doc_id")
-    sample = staged(sample.select("text", "label"), "toxic-sample")
+    sample = labelled_texts(documents, labelled_sample(labels, "toxic", MOST_LABELLED))
+    sample = staged(sample, "toxic-sample")
     insults = learn_insults(sample)
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
