@@ -31,7 +31,7 @@ def _located(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _entries(spark: SparkSession, path: str):
+def folder_entries(spark: SparkSession, path: str):
     """Names in folder ``path``, or None when it does not exist."""
     fs, hpath = _located(spark, path)
     if not fs.exists(hpath):
@@ -43,7 +43,7 @@ def _entries(spark: SparkSession, path: str):
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Raise unless ``path`` is absent or holds only a Spark-written table."""
-    names = _entries(spark, path)
+    names = folder_entries(spark, path)
     if names is None:
         return
     strangers = [n for n in names if not any(fnmatch.fnmatch(n, p) for p in TABLE_ENTRY_PATTERNS)]
@@ -81,7 +81,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, rows=None) -> str:
 
 def _merged(spark: SparkSession, path: str):
     """The last batch that a merged copy of the table holds, and the copy's folder; (-1, None) without one."""
-    markers = _entries(spark, f"{path}/{MARKERS}") or []
+    markers = folder_entries(spark, f"{path}/{MARKERS}") or []
     if not markers:
         return -1, None
     batch, folder = max((int(name.split("-")[0]), name.split("-")[1]) for name in markers if not name.startswith("."))
@@ -92,7 +92,7 @@ def live_folders(spark: SparkSession, path: str) -> list:
     """The folders whose files make up a destination table: a merged copy, then later micro-batches in order."""
     path = path.rstrip("/")
     merged_to, copy = _merged(spark, path)
-    names = _entries(spark, path) or []
+    names = folder_entries(spark, path) or []
     batches = sorted(int(name.split("=")[1]) for name in names if name.startswith("batch_id="))
     later = [f"{path}/batch_id={batch}" for batch in batches if batch > merged_to]
     return ([copy] if copy else []) + later or [path]
