@@ -7,6 +7,18 @@ import sys
 import pyarrow.parquet as pq
 
 from vibralert.__main__ import kafka_options
+from vibralert.sinks.command_format import CommandFormat
+
+
+class DeafHub(CommandFormat):
+    """A device hub that refuses every command (made up for the test)."""
+
+    @classmethod
+    def name(cls):
+        return "deaf-hub"
+
+    def open_sender(self):
+        raise ConnectionError("made-up failure")
 
 
 def run_cli(*args):
@@ -42,3 +54,23 @@ def test_kafka_settings_take_secrets_from_the_environment(monkeypatch):
 def test_bootstrap_needs_an_address_or_the_recorded_replies(sf0001, scratch):
     done = run_cli("bootstrap", "--tables", sf0001, "--out", f"{scratch}/snap")
     assert done.returncode != 0 and "--url is required" in done.stderr
+
+
+def test_monitor_looks_thresholds_up_and_sends_commands(sf0001, scratch):
+    import glob
+    import json
+    import shutil
+
+    os.makedirs(f"{scratch}/landing")
+    shutil.copy(f"{sf0001}/sensor_messages.parquet", f"{scratch}/landing/first.parquet")
+    given = ("monitor", "--replay", f"{scratch}/landing", "--starting", "earliest", "--tables", sf0001, "--recorded", "--until-done",
+             "--out", f"{scratch}/out", "--show-rows", "3")
+    failed = run_cli(*given, "--command-format", "tests.test_cli:DeafHub")
+    assert failed.returncode != 0 and "made-up failure" in failed.stderr
+    done = run_cli(*given, "--command-format", "command-spool", "--command-option", f"path={scratch}/hub")
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "only showing top 3 rows" in done.stdout
+    outbox = pq.read_table(f"{scratch}/out/tables/commands").to_pylist()
+    commits = [json.loads(line) for file in glob.glob(f"{scratch}/hub/commits/*") for line in open(file)]
+    sent = [json.loads(line) for commit in commits for line in open(f"{scratch}/hub/commands/{commit['file']}")]
+    assert sorted((c["device"], c["body"]) for c in sent) == sorted((c["device"], c["body"]) for c in outbox) and sent

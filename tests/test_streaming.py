@@ -54,7 +54,7 @@ def test_readings_rejects_dashboard_match_batch(spark, sf001, landing, scratch):
     q3 = jobs.start_dashboard_stream(stream(spark, landing), f"{scratch}/c3", f"{scratch}/dash", trigger=NOW)
     jobs.run_together(spark, [q1, q2, q3])
     assert q1.lastProgress is not None and q1.lastProgress["batchId"] >= 4
-    cols = jobs.CONSOLE_COLUMNS
+    cols = jobs.DISPLAY_COLUMNS
     assert rows(spark.read.parquet(f"{scratch}/readings"), cols) == rows(batch.valid_readings(spark, sf001), cols)
     assert rows(spark.read.parquet(f"{scratch}/rejects")) == rows(batch.reject_readings(spark, sf001))
     assert rows(spark.read.parquet(f"{scratch}/dash"), ["key", "value"]) == \

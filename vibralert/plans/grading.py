@@ -21,9 +21,12 @@ DESTINATIONS = ("dashboard", "rejects", "alert_audit", "commands", "alert_posts"
 
 ALERT_COLUMNS = ALERT_KEYS + ["alert_id"]
 
+# What the display shows of a valid reading.
+DISPLAY_COLUMNS = ["partition", "offset", "deviceId", "utcTime", *AXES]
+
 # The ``kind`` of a staged record, and the kinds that go to a destination if it isn't alerts alone.
 REJECTED, VALID, ALERT = 0, 1, 2
-KINDS_OF = {"dashboard": (VALID, ALERT), "rejects": (REJECTED,)}
+KINDS_OF = {"dashboard": (VALID, ALERT), "display": (VALID, ALERT), "rejects": (REJECTED,)}
 
 
 def grade_records(records: DataFrame, profiles: DataFrame, profile_rows=None, shared=None) -> DataFrame:
@@ -53,7 +56,7 @@ def grade_records(records: DataFrame, profiles: DataFrame, profile_rows=None, sh
     )
 
 
-def stage(graded: DataFrame) -> DataFrame:
+def stage(graded: DataFrame, axes: bool = False) -> DataFrame:
     """The narrow per-record result every destination is projected from.
 
     Columns: ``partition, offset, payload`` (rejected rows only),
@@ -61,7 +64,8 @@ def stage(graded: DataFrame) -> DataFrame:
     ``diagnostic`` (alerts only), ``dashboard`` (valid rows only) and ``kind``
     (0 rejected, 1 valid, 2 alert).  Profile limits and deviations are used
     for the diagnostic and then dropped, so a saved or persisted stage is much
-    narrower than the graded frame.
+    narrower than the graded frame.  With ``axes`` it keeps the readings' values,
+    which only the display needs.
     """
     is_alert = F.coalesce(F.col("level") > 0, F.lit(False))
     is_valid = F.col("reject_reason").isNull()
@@ -72,7 +76,7 @@ def stage(graded: DataFrame) -> DataFrame:
                                   F.col("level"))).alias("alert_id"),
         F.when(is_alert, diagnostic()).alias("diagnostic"),
         F.when(is_valid, dashboard_json()).alias("dashboard"),
-        kind.alias("kind"),
+        kind.alias("kind"), *(AXES if axes else ()),
     )
 
 
@@ -81,7 +85,8 @@ def destinations(staged: DataFrame) -> dict:
     alerts = staged.where(F.col("kind") == ALERT)
     audit = alerts.select(*ALERT_COLUMNS, "diagnostic", log_line().alias("log_line"))
     valid = staged.where(F.col("kind") >= VALID)
-    return {
+    display = {"display": valid.select(*DISPLAY_COLUMNS)} if "accX" in staged.columns else {}
+    return display | {
         "alerts": alerts.select(*ALERT_COLUMNS),
         "dashboard": valid.select("partition", "offset", F.col("dashboard").alias("key"),
                                   F.col("dashboard").alias("value")),

@@ -149,8 +149,7 @@ def _dry_run_writer(work: str, snap: ProfileSnapshot, shared_profile=None) -> Fa
 def run_alert_stream(spark: SparkSession, folder: str, work: str, writer=None,
                      max_files=None, snap=None) -> FanoutWriter:
     """Bootstrap, then run the alert stream over the table until it is consumed."""
-    snap = snap or bootstrap(spark, folder, work)
-    writer = writer or _dry_run_writer(work, snap)
+    writer = writer or _dry_run_writer(work, snap or bootstrap(spark, folder, work))
     q = jobs.start_fanout_stream(replay_messages(spark, folder, max_files=max_files), writer,
                                  f"{work}/checkpoint", trigger=AVAILABLE_NOW)
     jobs.run_until_done(q)
@@ -263,20 +262,15 @@ def alert_delivery(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monitoring_app(spark: SparkSession, folder: str) -> DataFrame:
-    """The application: bootstrap thresholds, then run the alert stream and the
-    display stream together until both are done or one fails.
+    """The application: look thresholds up, then run the alert stream and the display
+    on one read of the source until it is consumed or something fails.
 
-    Returns the rows each destination received, plus the display query's rows.
+    Returns the rows each destination received; ``console`` is the display's table.
     """
     work = new_work_dir(spark, "app")
-    snap = bootstrap(spark, folder, work)
-    writer = _dry_run_writer(work, snap)
-    alert_q = jobs.start_fanout_stream(replay_messages(spark, folder), writer,
-                                       f"{work}/checkpoint/alerts", trigger=AVAILABLE_NOW)
-    console_q = jobs.start_console_stream(replay_messages(spark, folder),
-                                          f"{work}/checkpoint/console", sink="parquet",
-                                          path=f"{work}/console", trigger=AVAILABLE_NOW)
-    jobs.run_together(spark, [alert_q, console_q])
-    console = spark.read.parquet(f"{work}/console").agg(F.count(F.lit(1)).alias("rows")).select(
+    writer = _dry_run_writer(work, bootstrap(spark, folder, work))
+    writer.destination_names += ("display",)
+    run_alert_stream(spark, folder, work, writer)
+    console = read_table(spark, writer.path("display")).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("console").alias("destination"), "rows")
     return destination_counts(spark, writer).unionByName(console)

@@ -27,6 +27,11 @@ class SpoolSender:
     def __init__(self, spool_dir: str):
         self._spool = SpoolFile(spool_dir)
 
+    @property
+    def receipt(self):
+        """Name of the file that holds the commands."""
+        return self._spool.name
+
     def send(self, device: str, body: str, message_id: str, correlation_id: str):
         self._spool.write({"device": device, "body": body, "message_id": message_id,
                            "correlation_id": correlation_id})

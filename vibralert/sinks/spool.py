@@ -28,11 +28,12 @@ class SpoolFile:
 
     def __init__(self, folder: str):
         self.folder = folder.rstrip("/")
+        self.name = None
         self._out = None
         self._lock = threading.Lock()
 
     def _open(self):
-        name = f"part-{uuid.uuid4().hex}.jsonl"
+        self.name = name = f"part-{uuid.uuid4().hex}.jsonl"
         local = _local_path(self.folder)
         if local is not None:
             os.makedirs(local, exist_ok=True)

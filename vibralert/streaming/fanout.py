@@ -42,12 +42,17 @@ class FanoutWriter:
     nothing leaves the cluster.  Each is fed from its table after it is
     written.  ``shared_profile`` (18 values by column name) grades every device's
     readings against that one profile instead of the device's own.
+
+    The destination ``display`` holds the valid readings without a level, from the
+    same read of the source; ``show_rows`` prints so many of them of each micro-batch.
+    ``command_format`` names an output format that commands are written to, with
+    ``command_options`` (see ``sinks.command_format``).
     """
 
     def __init__(self, profiles_path: str, profile_rows: int, out_dir: str,
                  destination_names=DESTINATIONS, command_sender=None, alert_delivery=None,
                  commands_in_flight: int = 1, dashboard_topic=None, kafka_options=None,
-                 shared_profile=None):
+                 shared_profile=None, command_format=None, command_options=None, show_rows: int = 0):
         self.profiles_path = profiles_path
         self.profile_rows = profile_rows
         self.out_dir = out_dir.rstrip("/")
@@ -58,6 +63,9 @@ class FanoutWriter:
         self.dashboard_topic = dashboard_topic
         self.kafka_options = kafka_options or {}
         self.shared_profile = shared_profile
+        self.command_format = command_format
+        self.command_options = command_options or {}
+        self.show_rows = show_rows
 
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
@@ -68,7 +76,8 @@ class FanoutWriter:
     def __call__(self, records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
         profiles = spark.read.schema(PROFILE_SCHEMA).parquet(self.profiles_path)
-        staged = stage(grade_records(records, profiles, self.profile_rows, self.shared_profile))
+        display = self.show_rows > 0 or "display" in self.destination_names
+        staged = stage(grade_records(records, profiles, self.profile_rows, self.shared_profile), axes=display)
         staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # This count computes the stage; then each table's size is known and it gets few files.
@@ -78,12 +87,17 @@ class FanoutWriter:
             for name in self.destination_names:
                 rows = sum(kinds.get(kind, 0) for kind in KINDS_OF.get(name, (ALERT,)))
                 written[name] = self.write_destination(name, frames[name], batch_id, rows)
+            if self.show_rows:
+                frames["display"].show(self.show_rows, truncate=False)
             if self.dashboard_topic and "dashboard" in written:
                 dashboard = spark.read.parquet(written["dashboard"]).select("key", "value")
                 publish_to_kafka(dashboard, self.dashboard_topic, self.kafka_options)
             if self.command_sender is not None and "commands" in written:
                 deliver_commands(spark.read.parquet(written["commands"]), self.command_sender,
                                  self.commands_in_flight)
+            if self.command_format and "commands" in written:
+                commands = spark.read.parquet(written["commands"])
+                commands.write.format(self.command_format).options(**self.command_options).mode("append").save()
             if self.alert_delivery is not None and "alert_posts" in written:
                 d = self.alert_delivery
                 deliver_alert_posts(spark.read.parquet(written["alert_posts"]),

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vibralert.operators import decode, envelopes, history, outputs, scoring
-from vibralert.schemas import AXES, PROFILE_SCHEMA
+from vibralert.plans.grading import DISPLAY_COLUMNS
+from vibralert.schemas import PROFILE_SCHEMA
 from vibralert.sinks.tables import write_batch
 from vibralert.streaming.fanout import FanoutWriter
 
-CONSOLE_COLUMNS = ["partition", "offset", "deviceId", "utcTime", *AXES]
 ALERT_COLUMNS = ["partition", "offset", "deviceId", "msgID", "utcTime", "level", "alert_id"]
 
 
@@ -47,7 +47,7 @@ def start_console_stream(messages: DataFrame, checkpoint: str, sink: str = "cons
                          path=None, topic=decode.READINGS_TOPIC, trigger=None) -> StreamingQuery:
     """The display query: decoded valid readings (no level) to ``console``,
     ``memory`` (``path`` is the table name) or a Parquet folder."""
-    frame = _valid(messages, topic).select(*CONSOLE_COLUMNS)
+    frame = _valid(messages, topic).select(*DISPLAY_COLUMNS)
     if sink == "memory":
         return _start(frame, checkpoint, "memory", trigger=trigger, query_name=path)
     if sink == "console":
