@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from vibralert.llm import nearest_vectors
 from vibralert.llm.nearest_vectors import nearest
@@ -29,8 +30,15 @@ def test_recall_and_exact_scores(spark):
     assert hits >= 0.9 * 300
 
 
-def test_recall_with_two_rotations(spark, monkeypatch):
-    monkeypatch.setattr(nearest_vectors, "BUCKET", 10)
+def test_buckets_grow_in_small_steps():
+    wide = [max(1, 2 * nearest_vectors.directions(count, 64)) for count in range(100_000, 40_000_000, 100_000)]
+    assert wide[0] == 1 and wide[-1] == 128 and all(a <= b <= 2 * a for a, b in zip(wide, wide[1:]))
+
+
+@pytest.mark.parametrize("bucket", [1, 4, 15])
+def test_recall_with_a_second_rotation(spark, monkeypatch, bucket):
+    monkeypatch.setattr(nearest_vectors, "BUCKET", bucket)
+    assert nearest_vectors.directions(3000, 64) == {1: 12, 4: 3, 15: 1}[bucket]
     draw = np.random.default_rng(0)
     vectors = draw.normal(size=(20, 64))[draw.integers(0, 20, 3000)] + 1.5 * draw.normal(size=(3000, 64))
     stored = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")

@@ -142,8 +142,8 @@ def choose_copies(
     ``share`` of all words is shared out over the sources by weight; sources are
     taken in order of name, null last, and the weights repeat.  ``copies`` is 0 to
     3; each source's taken words add up to its target or just below.  A null text
-    has no words.  ``row`` identifies the row's id, source and text; rows equal in
-    these are decided together and come as one row with ``repeats`` over 1.
+    has no words.  ``row`` identifies the row's id, source and text.  Rows equal in these
+    are documents of their own: each comes as a row with its own ``copies``.
     """
     ship_library(documents.sparkSession)
     row = row_key(F.col("doc_id"), F.col("source"), F.col("text"))
@@ -151,9 +151,9 @@ def choose_copies(
     each = documents.select("doc_id", *source, row.alias("row"), word_count(F.col("text")).alias("words"))
     units = each.groupBy("row").agg(
         F.first("doc_id").alias("doc_id"), F.first("missing").alias("missing"), F.first("name").alias("name"),
-        F.first("words").alias("words"), F.count(F.lit(1)).alias("repeats"),
-    ).withColumn("size", F.col("words") * F.col("repeats"))
-    turn = F.xxhash64(F.lit(seed), "row")
+        F.first("words").alias("size"), F.count(F.lit(1)).alias("repeats"),
+    ).withColumn("repeat", F.explode(F.sequence(F.lit(1).cast("long"), F.col("repeats"))))
+    turn = F.xxhash64(F.lit(seed), "row", "repeat")
     units = staged(units.withColumn("turn", turn).withColumn("part", F.pmod("turn", F.lit(PARTS))), "document-sizes")
 
     group = ["missing", "name"]
@@ -169,10 +169,10 @@ def choose_copies(
     before = F.coalesce(F.sum("documents").over(Window.partitionBy(*group, "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     quotas = parts.withColumn("before", before).join(fitted, [*group, "size"])
     quotas = quotas.select(*group, "size", "part", "source_size", "target", "passes", (F.col("once_more") - F.col("before")).alias("quota"))
-    rank = F.row_number().over(Window.partitionBy(*group, "size", "part").orderBy("turn", "row"))
+    rank = F.row_number().over(Window.partitionBy(*group, "size", "part").orderBy("turn", "row", "repeat"))
     ranked = units.join(quotas, [*group, "size", "part"]).withColumn("rank", rank)
     copies = F.col("passes") + F.when(F.col("rank") <= F.col("quota"), 1).otherwise(0)
-    return ranked.select("row", "doc_id", F.col("words").alias("size"), "source_size", "target", copies.alias("copies"), "repeats")
+    return ranked.select("row", "doc_id", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.0, seed: int = 17) -> DataFrame:
@@ -181,17 +181,24 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
     Rows without words are left out.  All columns are kept, ``source``, ``text``
     and ``doc_id`` are needed.
     """
-    chosen = choose_copies(documents, weights, share, seed).where("copies > 0 and size > 0").select("row", "copies")
+    chosen = choose_copies(documents, weights, share, seed).where("size > 0")
+    totals = chosen.groupBy("row").agg(F.min("copies").alias("copies"), F.sum("copies").alias("total"), F.count(F.lit(1)).alias("repeats"))
+    # Of equal rows, some may be taken once more than others.
+    totals = staged(totals.select("row", "copies", (F.col("total") - F.col("copies") * F.col("repeats")).alias("more")), "document-copies")
     row = row_key(F.col("doc_id"), F.col("source"), F.col("text"))
     columns = [F.col(f"`{name}`") for name in documents.columns]
     given = documents.select(F.struct(*columns).alias("document"), row.alias("row"))
-    repeated = given.join(chosen, "row").select("document", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
-    return repeated.select("document.*")
+    repeated = given.join(totals.where("copies > 0"), "row")
+    mix = repeated.select("document", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("copy")).select("document.*")
+    uneven = totals.where("more > 0")
+    if uneven.isEmpty():
+        return mix
+    number = F.row_number().over(Window.partitionBy("row").orderBy(F.lit(0)))
+    return mix.union(given.join(uneven, "row").withColumn("number", number).where("number <= more").select("document.*"))
 
 
 def mix_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored document: its words, its source's words and target, and the words the mix takes of it."""
     documents = spark.read.parquet(table_path(folder, "documents")).select("doc_id", "source", "text")
     chosen = choose_copies(documents)
-    each = chosen.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.col("repeats"))))
-    return each.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    return chosen.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

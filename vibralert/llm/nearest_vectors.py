@@ -25,14 +25,15 @@ from vibralert.llm.row_keys import staged
 from vibralert.sources.tables import table_path
 from vibralert.workers import ship_library
 
-#: Tables, and buckets that a query looks into in each, by number of rotations per table.  With two, near
-#: vectors must share an axis in both, so more of each are needed to find as many of them.
-EFFORT = {1: (12, 8), 2: (24, 192)}
+#: Tables, and buckets of the first rotation that a query looks into in each.
+TABLES, PROBES = 12, 8
+#: With so many times more buckets, a query looks into that number to this power times more of them.
+MORE_PROBES = 0.7
 #: Rows that are handed on at a time when vectors are dealt to buckets.
 SLICE = 20_000
 #: Vectors of one bucket that are compared in one task at a time.
 PART = 20_000
-#: Buckets should hold about so many vectors; larger collections use two rotations per table.
+#: Buckets should hold about so many vectors; where those of one rotation hold more, a second one divides them.
 BUCKET = 2_000
 
 
@@ -54,12 +55,22 @@ def turned(vectors: np.ndarray, table: int, turn: int) -> np.ndarray:
     return out
 
 
-def buckets(vectors: np.ndarray, table: int, turns: int, probes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``probes`` likeliest buckets of each unit vector, as (row, bucket)."""
+def directions(count: int, width: int) -> int:
+    """How many directions of a second rotation ``count`` vectors need, so that their buckets grow in small steps."""
+    size = 1 << max(1, (width - 1).bit_length())
+    return min(size, -(-count // (BUCKET * 4 * size))) if count > BUCKET * 2 * size else 0
+
+
+def buckets(vectors: np.ndarray, table: int, second: int, probes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``probes`` likeliest buckets of each unit vector, as (row, bucket).
+
+    A bucket is the nearest signed axis of the first rotation and, if ``second`` isn't
+    0, the nearest among the first ``second`` ones of another rotation.
+    """
     count = len(vectors)
     found, costs = np.zeros((count, 1), np.int64), np.zeros((count, 1))
-    for turn in range(turns):
-        axes = turned(vectors, table, turn)
+    for turn, used in ((0, None), (1, second))[: 2 if second else 1]:
+        axes = turned(vectors, table, turn)[:, :used]
         signed = np.hstack([axes, -axes])
         best = np.argsort(-signed, axis=1, kind="stable")[:, :probes]
         lost = signed[np.arange(count), best[:, 0]][:, None] - np.take_along_axis(signed, best, axis=1)
@@ -77,7 +88,9 @@ def usable(column: str):
     return vector.isNotNull() & F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda v: v != 0), F.lit(False))
 
 
-def _hashed(turns: int, tables: int, probes: int):
+def _hashed(total: int, asking: bool):
+    """Vectors with each bucket that they are stored in or, when ``asking``, look into."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for width, rows in batch.groupby(batch["vector"].map(len)):
@@ -85,11 +98,13 @@ def _hashed(turns: int, tables: int, probes: int):
                 largest = np.abs(vectors).max(axis=1, keepdims=True)
                 unit = vectors / largest  # first by the largest component, so no square overflows
                 unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+                second = directions(total, width)
+                probes = round(PROBES * max(1, 2 * second) ** MORE_PROBES) if asking else 1
                 step = max(1, SLICE // probes)
                 for at in range(0, len(rows), step):
                     some = rows.iloc[at : at + step]
-                    for table in range(tables):
-                        row, bucket = buckets(unit[at : at + step], table, turns, probes)
+                    for table in range(TABLES):
+                        row, bucket = buckets(unit[at : at + step], table, second, probes)
                         out = some.iloc[row].assign(width=width, table=table, bucket=bucket)
                         yield out[["id", "vector", "width", "table", "bucket"]]
 
@@ -131,16 +146,16 @@ def nearest(queries: DataFrame, stored: DataFrame, neighbours: int = 10) -> Data
     """
     spark = stored.sparkSession
     ship_library(spark)
+    single = all(rows.schema["embedding"].dataType.elementType.typeName() == "float" for rows in (stored, queries))
+    vector = "array<float>" if single else "array<double>"  # single precision is stored as such and compared in double
     clean = lambda rows: rows.where(usable("embedding") & F.col("vec_id").isNotNull()).select(
-        F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector")
+        F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast(vector).alias("vector")
     )
     stored, queries = clean(stored), clean(queries)
     count = stored.count()
-    turns = 1 if count <= BUCKET * 128 else 2
-    tables, probes = EFFORT[turns]
-    types = "id long, vector array<double>, width int, table int, bucket long"
-    kept = staged(stored.mapInPandas(_hashed(turns, tables, 1), types), "vector-buckets")
-    asked = queries.mapInPandas(_hashed(turns, tables, probes), types)
+    types = f"id long, vector {vector}, width int, table int, bucket long"
+    kept = staged(stored.mapInPandas(_hashed(count, False), types), "vector-buckets")
+    asked = queries.mapInPandas(_hashed(count, True), types)
 
     place = ["width", "table", "bucket"]
     parts = kept.groupBy(*place).agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts"))
