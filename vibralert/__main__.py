@@ -3,7 +3,7 @@
 Commands
   backfill   grade a stored archive of message records into the five tables
   bootstrap  look up thresholds for every registry device and save the snapshot
-  monitor    run the alert stream and the display stream from a Kafka topic
+  monitor    run the alert stream and its display from a Kafka topic or a folder
 
 Secrets are read from environment variables named on the command line and
 are never printed.
@@ -96,7 +96,7 @@ def _parser():
                    help="use the recorded threshold_replies table instead of calling the system")
     s.add_argument("--sessions", type=int, help="most sessions asking the system at once")
 
-    m = sub.add_parser("monitor", help="run the alert and display streams")
+    m = sub.add_parser("monitor", help="run the alert stream and its display")
     m.add_argument("--brokers", help="Kafka brokers of the readings")
     m.add_argument("--replay", metavar="FOLDER", help="read message records from Parquet files arriving here, instead of Kafka")
     m.add_argument("--topics", default="sensor_raw")

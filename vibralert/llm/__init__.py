@@ -14,4 +14,7 @@ the operation to a whole stored table and return one row per document.
 ``mixing``            choose documents so that sources reach target weights
 ``piece_tokens``      encode text as sentence pieces, and decode it
 ``nearest_vectors``   find each query vector's nearest neighbours
+``spelling``          group spelling variants of words
+``warc``              write and read seekable web archives
+``whitening``         turn embeddings into uncorrelated components
 """

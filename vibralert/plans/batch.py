@@ -195,9 +195,12 @@ def _per_device_graded(spark, folder, snapshot=None):
     )
 
 
-def severity_per_device(spark: SparkSession, folder: str, snapshot=None) -> DataFrame:
-    """Level of every valid reading against its own device's profile (null without one)."""
-    return _per_device_graded(spark, folder, snapshot).select(*READING_KEYS, "level")
+def severity_per_device(spark: SparkSession, folder: str, snapshot=None, also=()) -> DataFrame:
+    """Level of every valid reading against its own device's profile (null without one).
+
+    ``also`` names axes to keep.
+    """
+    return _per_device_graded(spark, folder, snapshot).select(*READING_KEYS, *also, "level")
 
 
 def alerts(spark: SparkSession, folder: str, snapshot=None) -> DataFrame:
