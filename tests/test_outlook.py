@@ -2,9 +2,11 @@
 
 import math
 from collections import defaultdict
+from datetime import timedelta
 
 import numpy as np
 
+from tests.test_time import python_device_time
 from vibralert.plans import batch, fleet, outlook
 from vibralert.schemas import AXES
 from vibralert.sources import tables
@@ -78,3 +80,33 @@ def test_work_list_names_every_reason(spark, sf001):
         assert (row.no_profile, row.fault_level is not None, row.days_to_limit is not None, row.silent_since is not None) == (
             device not in profiled, device in faults, device in soon, device in silent)
         assert row.site == (next(iter(sites[device])) if len(sites[device]) == 1 else None)
+
+
+def test_site_incidents_equal_a_sweep(spark, sf001):
+    hold = timedelta(minutes=10)
+    sites = defaultdict(set)
+    for row in tables.devices(spark, sf001).where("site is not null").collect():
+        sites[row.site].add(row.device_id)
+    times = tables.messages(spark, sf001).where("topic = 'sensor_raw'").select("partition", "offset", "timestamp").distinct()
+    alarms = defaultdict(list)
+    for row in batch.alerts(spark, sf001).join(times, ["partition", "offset"]).collect():
+        taken = python_device_time(row.utcTime)
+        if taken and abs(taken - row.timestamp.replace(tzinfo=None)) <= timedelta(hours=6):
+            alarms[row.deviceId].append(taken)
+    wanted = set()
+    for site, members in sites.items():
+        own = {device: sorted(alarms[device]) for device in {member.replace(":", "") for member in members} if device in alarms}
+        edges = sorted({t + shift for taken in own.values() for t in taken for shift in (timedelta(0), hold)})
+        current = None
+        for at in edges:  # who is alarmed changes only at an edge
+            active = {device for device, taken in own.items() if any(t <= at < t + hold for t in taken)}
+            if len(active) >= max(3, len(members) / 10):
+                current = current or [at, set(), 0]
+                current[1] |= active
+                current[2] = max(current[2], len(active))
+            elif current:
+                wanted.add((site, current[0], at, len(current[1]), current[2]))
+                current = None
+    found = [(r.site, r.started.replace(tzinfo=None), r.ended.replace(tzinfo=None), r.devices, r.peak)
+             for r in outlook.site_incidents(spark, sf001).collect()]
+    assert set(found) == wanted and len(found) == len(wanted) > 0

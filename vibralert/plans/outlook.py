@@ -1,10 +1,10 @@
-"""What maintenance should look at next: unusual axis combinations, limits soon reached, and the daily work list."""
+"""What maintenance should look at next: unusual axis combinations, limits soon reached, incidents of whole sites, and the daily work list."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vibralert.operators import decode, scoring
@@ -12,6 +12,7 @@ from vibralert.plans import batch, fleet
 from vibralert.schemas import AXES
 from vibralert.sinks.tables import write_table
 from vibralert.sources import tables
+from vibralert.streaming import bursts
 from vibralert.workers import ship_library
 from vibralert.workspace import new_work_dir
 
@@ -102,6 +103,45 @@ def limit_forecast(spark: SparkSession, folder: str, min_span_days: float = 1.0,
     return found.where("days_to_limit1 is not null or days_to_limit2 is not null")
 
 
+def site_incidents(spark: SparkSession, folder: str, hold_minutes: float = 10.0, min_devices: int = 3, min_share: float = 0.1,
+                   max_delay_hours: float = bursts.MAX_DELAY_HOURS) -> DataFrame:
+    """Stretches of time in which many devices of one site are alarmed at once.
+
+    An alert keeps its device alarmed for ``hold_minutes`` of device time; alerts that are not in time are left
+    out.  An incident lasts while at least ``min_devices`` devices and ``min_share`` of the site's are
+    alarmed.  Alerts are first joined into one stretch per device and alarm, so a busy device
+    counts a few rows; then each site's begins and ends are followed in order.
+    """
+    hold = int(hold_minutes * 60_000_000)
+    snap = batch.grading_profiles(spark, folder)
+    registry = tables.devices(spark, folder).where("site is not null").select("site", "device_id").distinct()
+    alerts = bursts.timed_alerts(tables.messages(spark, folder), snap.profiles(spark), snap.profile_rows)
+    timely = alerts.where(bursts.in_time(max_delay_hours)).select("deviceId", F.unix_micros("taken").alias("at")).distinct()
+
+    # A device's alarm goes on while its alerts are at most ``hold`` apart.
+    own = Window.partitionBy("deviceId").orderBy("at")
+    new = (F.col("at") - F.lag("at").over(own) > hold).cast("int")
+    alarms = timely.withColumn("new", F.coalesce(new, F.lit(0))).withColumn("alarm", F.sum("new").over(own))
+    alarms = alarms.groupBy("deviceId", "alarm").agg(F.min("at").alias("start"), (F.max("at") + hold).alias("end"))
+    members = registry.select("site", F.translate("device_id", ":", "").alias("deviceId")).distinct()
+    sited = alarms.join(members, "deviceId").select("site", "deviceId", "start", "end")
+
+    least = registry.groupBy("site").agg(F.greatest(F.lit(float(min_devices)), F.count(F.lit(1)) * min_share).alias("least"))
+    edge = lambda at, change: F.struct(F.col(at).alias("at"), F.lit(change).alias("change"))
+    edges = sited.select("site", F.inline(F.array(edge("start", 1), edge("end", -1))))
+    edges = edges.groupBy("site", "at").agg(F.sum("change").alias("change"))
+    order = Window.partitionBy("site").orderBy("at")
+    counted = edges.withColumn("alarmed", F.sum("change").over(order)).join(least, "site")
+    counted = counted.withColumn("many", F.col("alarmed") >= F.col("least"))
+    turns = counted.withColumn("begins", F.col("many") & ~F.coalesce(F.lag("many").over(order), F.lit(False)))
+    turns = turns.withColumn("incident", F.sum(F.col("begins").cast("int")).over(order)).withColumn("until", F.lead("at").over(order))
+    incidents = turns.where("many").groupBy("site", "incident").agg(
+        F.min("at").alias("started"), F.max("until").alias("ended"), F.max("alarmed").alias("peak"))
+    touching = incidents.join(sited, "site").where((F.col("start") < F.col("ended")) & (F.col("end") > F.col("started")))
+    return touching.groupBy("site", F.timestamp_micros("started").alias("started"), F.timestamp_micros("ended").alias("ended"), "peak").agg(
+        F.count_distinct("deviceId").alias("devices")).select("site", "started", "ended", "devices", "peak")
+
+
 def maintenance_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Every registered device that needs attention, with its reasons.
 
