@@ -25,8 +25,8 @@ from vibralert.llm.row_keys import staged
 from vibralert.sources.tables import table_path
 from vibralert.workers import ship_library
 
-#: Tables, and buckets of the first rotation that a query looks into in each.
-TABLES, PROBES = 12, 8
+#: Tables, each of which stores every vector once, and buckets that a query looks into in each of them.
+TABLES, PROBES = 4, 32
 #: With so many times more buckets, a query looks into that number to this power times more of them.
 MORE_PROBES = 0.7
 #: Rows that are handed on at a time when vectors are dealt to buckets.
