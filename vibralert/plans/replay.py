@@ -55,9 +55,8 @@ def replay_messages(spark: SparkSession, folder: str, topics="sensor_raw",
     over the cluster's cores, as partitions of a topic would be.
     """
     return message_stream(
-        spark, topics=topics, starting=starting, source="files", folder=folder,
-        file_glob="sensor_messages.parquet", max_per_trigger=max_files, checkpoint=checkpoint,
-        min_partitions=spark.sparkContext.defaultParallelism,
+        spark, topics=topics, starting=starting, source="files", max_per_trigger=max_files, checkpoint=checkpoint,
+        min_partitions=spark.sparkContext.defaultParallelism, **tables.stream_files(spark, folder, "sensor_messages"),
     )
 
 
