@@ -41,3 +41,8 @@ def rows(frame):
 def test_alert_stream_reads_every_record(spark, grown):
     found = rows(replay.alert_stream(spark, grown))
     assert found == rows(batch.alert_audit(spark, grown)) and found.total() == 3
+
+
+def test_application_counts_every_record(spark, grown):
+    found = dict(map(tuple, replay.monitoring_app(spark, grown).collect()))
+    assert found == {"dashboard": 11, "rejects": 1, "alert_audit": 3, "commands": 3, "alert_posts": 3, "console": 11}
