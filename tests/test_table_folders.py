@@ -46,3 +46,8 @@ def test_alert_stream_reads_every_record(spark, grown):
 def test_application_counts_every_record(spark, grown):
     found = dict(map(tuple, replay.monitoring_app(spark, grown).collect()))
     assert found == {"dashboard": 11, "rejects": 1, "alert_audit": 3, "commands": 3, "alert_posts": 3, "console": 11}
+
+
+def test_dashboard_stream_reads_every_record(spark, grown):
+    found = rows(replay.stream_dashboard(spark, grown))
+    assert found == rows(batch.dashboard_feed(spark, grown).select("key", "value")) and found.total() == 11
