@@ -51,3 +51,8 @@ def test_application_counts_every_record(spark, grown):
 def test_dashboard_stream_reads_every_record(spark, grown):
     found = rows(replay.stream_dashboard(spark, grown))
     assert found == rows(batch.dashboard_feed(spark, grown).select("key", "value")) and found.total() == 11
+
+
+def test_alert_table_reads_every_record(spark, grown):
+    found = rows(replay.stream_alerts(spark, grown))
+    assert found == rows(batch.alerts(spark, grown)) and found.total() == 3
