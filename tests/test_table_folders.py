@@ -56,3 +56,8 @@ def test_dashboard_stream_reads_every_record(spark, grown):
 def test_alert_table_reads_every_record(spark, grown):
     found = rows(replay.stream_alerts(spark, grown))
     assert found == rows(batch.alerts(spark, grown)) and found.total() == 3
+
+
+def test_shared_profile_stream_reads_every_record(spark, grown):
+    found = replay.shared_profile_stream(spark, grown, launch_device=DEVICE)
+    assert Counter(row.level for row in found.collect()) == {1: 2, 2: 1}
