@@ -61,3 +61,8 @@ def test_alert_table_reads_every_record(spark, grown):
 def test_shared_profile_stream_reads_every_record(spark, grown):
     found = replay.shared_profile_stream(spark, grown, launch_device=DEVICE)
     assert Counter(row.level for row in found.collect()) == {1: 2, 2: 1}
+
+
+def test_display_stream_reads_every_record(spark, grown):
+    found = replay.stream_readings(spark, grown)
+    assert rows(found) == rows(batch.valid_readings(spark, grown).select(*found.columns)) and found.count() == 11
