@@ -66,3 +66,8 @@ def test_shared_profile_stream_reads_every_record(spark, grown):
 def test_display_stream_reads_every_record(spark, grown):
     found = replay.stream_readings(spark, grown)
     assert rows(found) == rows(batch.valid_readings(spark, grown).select(*found.columns)) and found.count() == 11
+
+
+def test_reject_stream_reads_every_record(spark, grown):
+    found = rows(replay.stream_rejects(spark, grown))
+    assert found == rows(batch.reject_readings(spark, grown)) and found.total() == 1
