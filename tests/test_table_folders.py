@@ -71,3 +71,8 @@ def test_display_stream_reads_every_record(spark, grown):
 def test_reject_stream_reads_every_record(spark, grown):
     found = rows(replay.stream_rejects(spark, grown))
     assert found == rows(batch.reject_readings(spark, grown)) and found.total() == 1
+
+
+def test_fanout_reads_every_record(spark, grown):
+    found = dict(map(tuple, replay.stream_fanout(spark, grown).collect()))
+    assert found == {"dashboard": 11, "rejects": 1, "alert_audit": 3, "commands": 3, "alert_posts": 3}
