@@ -76,3 +76,8 @@ def test_reject_stream_reads_every_record(spark, grown):
 def test_fanout_reads_every_record(spark, grown):
     found = dict(map(tuple, replay.stream_fanout(spark, grown).collect()))
     assert found == {"dashboard": 11, "rejects": 1, "alert_audit": 3, "commands": 3, "alert_posts": 3}
+
+
+def test_envelope_stream_reads_every_line(spark, grown):
+    found = rows(replay.envelope_stream(spark, grown))
+    assert found == rows(batch.envelope_alerts(spark, grown)) and found.total() == 3

@@ -232,7 +232,7 @@ def envelope_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts of the wrapped feed, streamed line by line; returns the alerts table."""
     work = new_work_dir(spark, "envelope-stream")
     snap = bootstrap(spark, folder, work)
-    lines = line_stream(spark, folder, file_glob="hub_envelopes.parquet", fmt="parquet")
+    lines = line_stream(spark, fmt="parquet", **tables.stream_files(spark, folder, "hub_envelopes"))
     q = jobs.start_envelope_stream(lines, snap.profiles_path, snap.profile_rows,
                                    f"{work}/checkpoint", f"{work}/out", trigger=AVAILABLE_NOW)
     jobs.run_until_done(q)
