@@ -81,3 +81,10 @@ def test_fanout_reads_every_record(spark, grown):
 def test_envelope_stream_reads_every_line(spark, grown):
     found = rows(replay.envelope_stream(spark, grown))
     assert found == rows(batch.envelope_alerts(spark, grown)) and found.total() == 3
+
+
+def test_bursts_count_every_alert(spark, grown):
+    counts = Counter()
+    for row in replay.alert_bursts(spark, grown).collect():
+        counts.update(level1=row.level1, level2=row.level2)
+    assert counts == {"level1": 2, "level2": 1}

@@ -1,38 +1,30 @@
 """Alert counts per device and ten minutes, kept up to date while the stream runs.
 
 A window belongs to the device's clock, but the broker's record times drive the
-watermark.  So a device with a wrong clock can't close another's windows, and a
-window is forgotten once no alert in time can reach it any more.  Each window
-remembers which alerts it has counted; replayed readings add nothing.
+watermark.  So a device with a wrong clock can't close another's windows.  Counted
+alerts are remembered until no repeat of them can be in time, so replayed readings
+add nothing, and a window is forgotten once no alert in time can reach it any more.
 """
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vibralert.functions.time import device_time
 from vibralert.operators import decode, scoring
 from vibralert.schemas import PROFILE_SCHEMA
 from vibralert.sinks.tables import read_table, write_batch
 from vibralert.streaming.jobs import _writer
-from vibralert.workers import ship_library
 
 WINDOW_SECONDS = 600
 MAX_DELAY_HOURS = 6.0
 
 # Record times may run backwards by so much between partitions of a topic.
-DISORDER = "10 minutes"
+DISORDER_SECONDS = 600
 
 LATE_COLUMNS = ["deviceId", "msgID", "utcTime", "level", "alert_id", "recorded"]
-UPDATES = ("deviceId string, window_start timestamp, level1 long, level2 long, "
-           "msgID string, utcTime string, level int, alert_id string, recorded timestamp")
-
-# Bytes of an alert id that a window remembers.
-ID_BYTES = 8
 
 
 def timed_alerts(messages: DataFrame, profiles: DataFrame, profile_rows: int,
@@ -52,68 +44,39 @@ def in_time(max_delay_hours: float = MAX_DELAY_HOURS):
     return F.coalesce(apart <= int(max_delay_hours * 3_600_000_000), F.lit(False))
 
 
-def _counter(max_delay_hours: float):
-    reach = int((WINDOW_SECONDS + max_delay_hours * 3600) * 1000) + 1
-
-    def count(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        device, timely, start = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if not timely:  # passed on as they are, for the side table
-            for frame in frames:
-                yield frame[LATE_COLUMNS].assign(window_start=pd.NaT, level1=None, level2=None)[UPDATE_NAMES]
-            return
-        marks, *counts = state.get if state.exists else (b"", 0, 0)
-        seen = {marks[at : at + ID_BYTES] for at in range(0, len(marks), ID_BYTES)}
-        for frame in frames:
-            for alert_id, level in zip(frame["alert_id"], frame["level"]):
-                mark = bytes.fromhex(alert_id[: 2 * ID_BYTES])
-                if mark not in seen:
-                    seen.add(mark)
-                    counts[level - 1] += 1
-        state.update((b"".join(seen), *counts))
-        state.setTimeoutTimestamp(int(start) // 1000 + reach)
-        row = {"deviceId": device, "window_start": pd.Timestamp(int(start), unit="us"), "level1": counts[0], "level2": counts[1]}
-        yield pd.DataFrame([row]).reindex(columns=UPDATE_NAMES)
-
-    return count
-
-
-UPDATE_NAMES = [field.split()[0] for field in UPDATES.split(", ")]
-
-
 def start_burst_stream(messages: DataFrame, profiles_path: str, profile_rows: int, checkpoint: str, out_dir: str,
                        max_delay_hours: float = MAX_DELAY_HOURS, trigger=None) -> StreamingQuery:
     """Keep ``out_dir/alert_bursts`` up to date, and collect alerts that are not in time in ``out_dir/late_alerts``.
 
-    Each micro-batch writes the new counts of the windows that its alerts belong to
-    (``read_bursts`` takes the last), so a restart or a replayed batch changes nothing.
+    Each micro-batch writes what it adds to the windows that its alerts belong to
+    (``read_bursts`` adds it up), so a restart or a replayed batch changes nothing.
     """
     spark = messages.sparkSession
-    ship_library(spark)
     profiles = spark.read.schema(PROFILE_SCHEMA).parquet(profiles_path)
-    alerts = timed_alerts(messages, profiles, profile_rows).withWatermark("recorded", DISORDER)
-    timely, taken = in_time(max_delay_hours), F.unix_micros("taken")
-    start = taken - F.pmod(taken, F.lit(WINDOW_SECONDS * 1_000_000))
-    keyed = alerts.withColumns({"timely": timely, "start": F.when(timely, start).otherwise(0)})
-    updates = keyed.groupBy("deviceId", "timely", "start").applyInPandasWithState(
-        _counter(max_delay_hours), UPDATES, "marks binary, level1 long, level2 long", "update", GroupStateTimeout.EventTimeTimeout)
+    timely = in_time(max_delay_hours)
+    # Repeats of an alert that are in time were recorded at most twice the delay apart.
+    memory = f"{math.ceil(2 * max_delay_hours * 3600) + DISORDER_SECONDS} seconds"
+    alerts = timed_alerts(messages, profiles, profile_rows).withWatermark("recorded", memory)
+    # Alerts that are not in time are all kept, repeats too: each gets a number of its own.
+    marked = alerts.withColumns({"timely": timely, "copy": F.when(timely, 0.0).otherwise(F.rand(7))})
+    fresh = marked.dropDuplicatesWithinWatermark(["alert_id", "timely", "copy"])
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # the counts must be taken once
+        batch = batch.persist()  # repeats must be dropped once
         try:
-            counts = batch.where("window_start is not null").select("deviceId", "window_start", "level1", "level2")
-            write_batch(counts, f"{out_dir}/alert_bursts", batch_id, counts.count())
-            late = batch.where("window_start is null").select(*LATE_COLUMNS)
+            window = F.window("taken", f"{WINDOW_SECONDS} seconds")["start"].alias("window_start")
+            counts = batch.where("timely").groupBy("deviceId", window).agg(
+                F.count_if(F.col("level") == 1).alias("level1"), F.count_if(F.col("level") == 2).alias("level2"))
+            write_batch(counts, f"{out_dir}/alert_bursts", batch_id)
+            late = batch.where("not timely").select(*LATE_COLUMNS)
             write_batch(late, f"{out_dir}/late_alerts", batch_id, late.count())
         finally:
             batch.unpersist()
 
-    return _writer(updates, checkpoint, trigger).outputMode("update").foreachBatch(route).start()
+    return _writer(fresh, checkpoint, trigger).foreachBatch(route).start()
 
 
 def read_bursts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """One row per device and window: counts only grow, so the largest are the last."""
+    """One row per device and window, with all that the micro-batches counted."""
     updates = read_table(spark, f"{out_dir}/alert_bursts")
-    return updates.groupBy("deviceId", "window_start").agg(F.max("level1").alias("level1"), F.max("level2").alias("level2"))
+    return updates.groupBy("deviceId", "window_start").agg(F.sum("level1").alias("level1"), F.sum("level2").alias("level2"))
