@@ -132,3 +132,9 @@ def test_payload_parsed_once(spark):
     filtered = decoded.where((F.col("gyroX") > 1) & (F.col("accZ") > 0) & F.col("reject_reason").isNull())
     plan = filtered._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_payload_is_prepared_once(spark):
+    records = spark.createDataFrame([("{}",)], "payload string")
+    plan = decode_payloads(records)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 1
