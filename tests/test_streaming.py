@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from vibralert.plans import batch, replay
 from vibralert.plans.bootstrap import save_profile_snapshot
@@ -182,3 +183,10 @@ def test_merged_tables_keep_their_rows_and_the_stream_resumes(spark, sf001, land
     assert rows(read_table(spark, plain.path("commands"))) == wanted["commands"] - last + wanted["commands"]
     with pytest.raises(ValueError, match="merged"):
         plain(records, 3)
+
+
+def test_few_files_are_filled_by_many_tasks(spark, scratch):
+    frame = spark.range(0, 8, 1, 4).select("id", F.spark_partition_id().alias("task"))
+    found = spark.read.parquet(tables_module.write_batch(frame, f"{scratch}/table", 0, rows=8))
+    assert len(found.inputFiles()) == 1
+    assert {row.task for row in found.collect()} == {0, 1, 2, 3}
