@@ -33,7 +33,7 @@ def _stars(links: DataFrame, larger: bool) -> DataFrame:
     """Link each node's larger (or smaller) neighbours to the smallest node it knows."""
     seen = links.union(links.select("b", "a")) if larger else links
     least = seen.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
-    joined = seen.join(least, "a")
+    joined = seen.join(least.hint("merge"), "a")  # never broadcast: there is a row for each node
     if larger:
         return joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     moved = joined.select(F.col("b").alias("a"), F.col("least").alias("b")).union(least.select("a", F.col("least").alias("b")))

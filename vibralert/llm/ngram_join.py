@@ -261,8 +261,11 @@ def _sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _product(texts: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) found in the blocks that ``nodes`` (``row``, ``node``, ``places``) are put in."""
-    sets = texts.join(nodes, "row").select("node", "places", "text").mapInArrow(_sets_of, f"node long, places {PLACES}, shingles binary")
+    """Links (``a``, ``b``) found in the blocks that ``nodes`` (``row``, ``node``, ``places``) are put in.
+
+    Lists of places take far more memory than their files suggest, so ``nodes`` is never broadcast.
+    """
+    sets = texts.join(nodes.hint("shuffle_hash"), "row").select("node", "places", "text").mapInArrow(_sets_of, f"node long, places {PLACES}, shingles binary")
     blocks = sets.select(F.explode("places").alias("place"), "node", "shingles").groupBy("place")
     return blocks.applyInPandas(_linked(percent), "a long, b long")
 
@@ -283,10 +286,10 @@ def _linked_groups(texts: DataFrame, nodes: DataFrame, percent: int) -> DataFram
     own = place(cluster, part, F.lit(0))
     places = (F.when(small, F.array(place(F.pmod(F.xxhash64("cluster"), F.lit(math.ceil(sharing) + 1)), F.lit(0), F.lit(-1))))
               .when(also, F.array(own, place(cluster, F.pmod(part + 1, parts), F.lit(0)))).otherwise(F.array(own)))
-    groups = components(_product(texts, nodes.select("row", "node", places.alias("places")).hint("shuffle_hash"), percent))
+    groups = components(_product(texts, nodes.select("row", "node", places.alias("places")), percent))
 
     # Nodes outside the largest group of a divided cluster may have links to any of its parts.
-    divided = staged(nodes.where("parts > 1").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")), "divided-clusters")
+    divided = staged(nodes.where("parts > 1").join(groups.hint("merge"), "node", "left").withColumn("group", F.coalesce("component", "node")), "divided-clusters")
     if divided.isEmpty():
         return groups
     counts = divided.groupBy("cluster", "group").agg(F.count(F.lit(1)).alias("n"))
@@ -303,7 +306,7 @@ def _linked_groups(texts: DataFrame, nodes: DataFrame, percent: int) -> DataFram
     as_member = F.transform(F.sequence(zero, slices - 1), lambda i: place(F.col("home"), part, i))
     as_outsider = F.transform(F.sequence(zero, parts - 1), lambda i: place(F.col("home"), i, piece))
     places = F.when(F.col("outside"), F.array_union(as_member, as_outsider)).otherwise(as_member)
-    undecided = banded.join(bands, "home").groupBy("row", "node").agg(F.flatten(F.collect_list(places)).alias("places"))
+    undecided = banded.join(bands.hint("merge"), "home").groupBy("row", "node").agg(F.flatten(F.collect_list(places)).alias("places"))
     undecided = staged(undecided, "undecided-nodes")
     if undecided.isEmpty():
         return groups
@@ -320,6 +323,7 @@ def group_near_copies(documents: DataFrame, percent: int = PERCENT) -> DataFrame
     """
     ship_library(documents.sparkSession)
     texts = documents.select("doc_id", row_key(F.col("doc_id"), F.col("text"))["a"].alias("row"), "text")
+    # Tables of nodes grow with the documents: joins merge them, as the driver has no room to broadcast them.
     length = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = length // BLOCK + 8
     kind = documents.schema["doc_id"].dataType.simpleString()
@@ -335,17 +339,17 @@ def group_near_copies(documents: DataFrame, percent: int = PERCENT) -> DataFrame
     nodes = rows.where("size > 0").select("node", "size", order).groupBy("node")
     nodes = staged(nodes.agg(F.count(F.lit(1)).alias("held"), F.min("size").alias("size"), F.min("order").alias("least")), "distinct-sets")
     clusters = staged(components(matrix.where("joined is not null").select("node", "joined")).withColumnRenamed("component", "cluster"), "clusters")
-    chosen = nodes.select("node", "size", F.col("least.row").alias("row")).join(clusters, "node")
+    chosen = nodes.select("node", "size", F.col("least.row").alias("row")).join(clusters.hint("merge"), "node")
     parts = F.greatest(F.count(F.lit(1)) / PART, F.sum("size") / SHINGLES)
-    chosen = staged(chosen.join(chosen.groupBy("cluster").agg(parts.alias("parts")), "cluster"), "clustered-nodes")
+    chosen = staged(chosen.join(chosen.groupBy("cluster").agg(parts.alias("parts")).hint("merge"), "cluster"), "clustered-nodes")
     groups = _linked_groups(texts, chosen, percent)
 
-    linked = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).where("component is not null or held > 1")
+    linked = nodes.join(groups.hint("merge"), "node", "left").withColumn("group", F.coalesce("component", "node")).where("component is not null or held > 1")
     linked = staged(linked.select("node", "held", "group", "least"), "linked-sets")
     firsts = linked.groupBy("group").agg(F.count(F.lit(1)).alias("held"), F.min("least").alias("least")).withColumnRenamed("group", "key")
-    named = join_counted(linked.drop("least"), staged(firsts, "group-names"), F.col("group"), F.col("node"))
+    named = join_counted(linked.drop("least"), staged(firsts, "group-names"), F.col("group"), F.col("node"), merge=True)
     facts = staged(named.select(F.col("node").alias("key"), "held", F.col("fact.least").alias("least")), "set-names")
-    found = join_counted(rows, facts, F.when(F.col("size") > 0, F.col("node")), F.col("row"))
+    found = join_counted(rows, facts, F.when(F.col("size") > 0, F.col("node")), F.col("row"), merge=True)
     least, alone = F.col("fact.least"), F.col("fact").isNull()
     return found.select(
         "doc_id", F.col("size").alias("n_shingles"), F.when(alone, F.col("doc_id")).otherwise(least["doc_id"]).alias("component_id"),
