@@ -50,6 +50,21 @@ def test_only_missing_alerts_are_sent_again(spark, scratch, monkeypatch):
     assert len(known("other")) == 40
 
 
+def test_an_outbox_is_worked_out_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ledger, "SLICE", 15)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            seen.add(len(frame))
+            yield frame
+
+    outbox = spark.createDataFrame(OUTBOX, "alert_id string, device string, body string, message_id string, correlation_id string")
+    outbox = outbox.mapInPandas(counted, outbox.schema)
+    ledger.deliver_missing(outbox, f"{scratch}/ledger", "commands", lambda: ledger.CommandCalls(SpoolSender(f"{scratch}/sent")))
+    assert seen.value == len(OUTBOX) and ledger.acknowledged(spark, f"{scratch}/ledger").count() == 40
+
+
 def test_refused_posts_fail_the_run(spark, scratch):
     from vibralert.sources.maintenance import Reply
 

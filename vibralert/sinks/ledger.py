@@ -2,7 +2,7 @@
 
 The log is a table of attempts: one row for each call, written after it ended, with
 its error if it failed.  What it lists without an error has been acknowledged and
-isn't sent to that destination again.  An outbox is worked through in slices, and
+isn't sent to that destination again.  What is missing is saved once, in slices, and
 each slice's attempts are saved before the next begins, which bounds what is
 repeated when a run is killed.
 """
@@ -11,11 +11,12 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vibralert.sources.maintenance import MaintenanceSession
 from vibralert.workers import ship_library
+from vibralert.workspace import new_work_dir
 
 ATTEMPTS = "destination string, alert_id string, error string, attempted_at timestamp"
 
@@ -103,14 +104,23 @@ def deliver_missing(outbox: DataFrame, ledger: str, destination: str, open_calls
     ship_library(spark)
     columns = F.struct(*[name for name in outbox.columns if name != "alert_id"])
     single = outbox.groupBy("alert_id").agg(F.min(columns).alias("row")).select("alert_id", "row.*")
-    waiting = lambda: single.join(acknowledged(spark, ledger).where(F.col("destination") == destination), "alert_id", "left_anti")
-    slices = waiting().count() // SLICE + 1
+    known = acknowledged(spark, ledger).where(F.col("destination") == destination)
+    work = new_work_dir(spark, "missing")
+    single.join(known, "alert_id", "left_anti").write.parquet(f"{work}/all")
+    missing = spark.read.schema(single.schema).parquet(f"{work}/all")
+    slices = missing.count() // SLICE + 1
+    if slices > 1:
+        number = F.pmod(F.xxhash64("alert_id"), F.lit(slices)).alias("slice")
+        missing.select("*", number).repartition(slices, "slice").write.partitionBy("slice").parquet(f"{work}/slices")
+        missing = spark.read.parquet(f"{work}/slices")
     for number in range(slices):
-        some = waiting().where(F.pmod(F.xxhash64("alert_id"), F.lit(slices)) == number)
+        # Each slice is read by itself, so a long outbox isn't gone through again for each of them.
+        some = missing.where(F.col("slice") == number).drop("slice") if slices > 1 else missing
         some = some.repartition(int(tasks or spark.sparkContext.defaultParallelism), "alert_id")
-        before = attempts(spark, ledger).where("error is not null").count()
-        some.mapInPandas(_attempted(destination, open_calls), ATTEMPTS).write.mode("append").parquet(ledger)
-        failed = attempts(spark, ledger).where("error is not null")
-        if failed.count() > before:
-            last = failed.orderBy(F.desc("attempted_at")).first()
+        failure = F.when(F.col("error").isNotNull(), F.struct("attempted_at", "alert_id", "error"))
+        seen = Observation()
+        calls = some.mapInPandas(_attempted(destination, open_calls), ATTEMPTS).observe(seen, F.max(failure).alias("last"))
+        calls.write.mode("append").parquet(ledger)
+        last = seen.get.get("last")
+        if last:
             raise RuntimeError(f"{destination} not delivered: alert {last['alert_id']}, {last['error']}")
