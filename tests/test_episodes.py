@@ -1,9 +1,10 @@
 import random
 from datetime import datetime, timedelta, timezone
 
+import pandas as pd
 import pytest
 
-from vibralert.operators.episodes import alert_episodes
+from vibralert.operators.episodes import _leads_to, alert_episodes
 
 START = datetime(2026, 3, 1, 22, tzinfo=timezone.utc)
 
@@ -53,6 +54,12 @@ def test_episodes_equal_a_step_by_step_walk(spark, open_after, close_after):
     assert len(found) == len(walked(rows, open_after, close_after)) > 3
 
 
+def test_many_devices_share_a_call():
+    steps = pd.DataFrame({"deviceId": ["b", "a", "a"], "day": [0, 1, 0], "taken": [5, 9, 3], "level": [1, 0, 2]})
+    found = _leads_to(2, 1)(steps)
+    assert found.to_numpy().tolist() == [["a", 0, [1, 2, 2], [3], [2]], ["a", 1, [0, 0, 0], [9], [0]], ["b", 0, [1, 2, 2], [5], [1]]]
+
+
 def test_no_readings(spark):
     assert alert_episodes(spark.createDataFrame([], "deviceId string, taken timestamp, level int")).count() == 0
     with pytest.raises(ValueError):
