@@ -278,6 +278,8 @@ def _linked_groups(texts: DataFrame, nodes: DataFrame, percent: int) -> DataFram
     def place(home, part, piece):
         return F.struct(*(c.cast("long").alias(n) for c, n in ((home, "home"), (part, "part"), (piece, "slice"))))
 
+    # Most texts are in no cluster, so all of them are shuffled only here, not for every product.
+    texts = staged(texts.join(nodes.select("row").hint("shuffle_hash"), "row", "left_semi"), "clustered-texts")
     small = F.col("parts") <= 0.25
     sharing = nodes.where(small).agg(2 * F.greatest(F.count(F.lit(1)) / PART, F.sum("size") / SHINGLES)).first()[0] or 0
     cluster, parts = F.col("cluster"), F.ceil("parts")
@@ -342,7 +344,7 @@ def group_near_copies(documents: DataFrame, percent: int = PERCENT) -> DataFrame
     chosen = nodes.select("node", "size", F.col("least.row").alias("row")).join(clusters.hint("merge"), "node")
     parts = F.greatest(F.count(F.lit(1)) / PART, F.sum("size") / SHINGLES)
     chosen = staged(chosen.join(chosen.groupBy("cluster").agg(parts.alias("parts")).hint("merge"), "cluster"), "clustered-nodes")
-    groups = _linked_groups(texts, chosen, percent)
+    groups = _linked_groups(texts.select("row", "text"), chosen, percent)
 
     linked = nodes.join(groups.hint("merge"), "node", "left").withColumn("group", F.coalesce("component", "node")).where("component is not null or held > 1")
     linked = staged(linked.select("node", "held", "group", "least"), "linked-sets")
