@@ -1,5 +1,6 @@
 """Streams over a split copy of the stored messages equal the batch jobs."""
 
+import json
 import math
 from collections import Counter
 
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 
 from vibralert.plans import batch, replay
 from vibralert.plans.bootstrap import save_profile_snapshot
+from vibralert.plans.grading import ALERT, REJECTED, VALID
+from vibralert.schemas import PROFILE_SCHEMA, WIRE_FIELDS
 from vibralert.sinks import tables as tables_module
 from vibralert.sinks.tables import read_table
 from vibralert.sources import tables
 from vibralert.sources.streams import message_stream
-from vibralert.streaming import jobs
+from vibralert.streaming import fanout, jobs
 from vibralert.streaming.fanout import FanoutWriter
 
 NOW = {"availableNow": True}
@@ -190,3 +193,17 @@ def test_few_files_are_filled_by_many_tasks(spark, scratch):
     found = spark.read.parquet(tables_module.write_batch(frame, f"{scratch}/table", 0, rows=8))
     assert len(found.inputFiles()) == 1
     assert {row.task for row in found.collect()} == {0, 1, 2, 3}
+
+
+def test_only_rows_of_the_destinations_are_kept(spark, scratch, monkeypatch):
+    kept, split = [], fanout.destinations
+    monkeypatch.setattr(fanout, "destinations", lambda staged: kept.append({row.kind for row in staged.select("kind").distinct().collect()}) or split(staged))
+    spark.createDataFrame([("a", *[0.0] * 6, *[1.0] * 12)], PROFILE_SCHEMA).write.parquet(f"{scratch}/profiles")
+    # Made-up readings of one device: below its limits, above them, and a damaged one.
+    payloads = [json.dumps({name: "a" if name == "deviceId" else value for name in WIRE_FIELDS}) for value in ("0.5", "2")] + ["{"]
+    records = spark.createDataFrame([(0, i, text) for i, text in enumerate(payloads)], "partition int, offset long, payload string")
+    for name in ("alerts", "rejects", "dashboard"):
+        writer = FanoutWriter(f"{scratch}/profiles", 1, f"{scratch}/out", destination_names=(name,))
+        writer(records, 0)
+        assert read_table(spark, writer.path(name)).count() == len(kept[-1])
+    assert kept == [{ALERT}, {REJECTED}, {VALID, ALERT}]
