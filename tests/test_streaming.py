@@ -7,9 +7,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from vibralert.operators.decode import topic_records
 from vibralert.plans import batch, replay
 from vibralert.plans.bootstrap import save_profile_snapshot
-from vibralert.plans.grading import ALERT, REJECTED, VALID
+from vibralert.plans.grading import ALERT, ALERT_COLUMNS, REJECTED, VALID
 from vibralert.schemas import PROFILE_SCHEMA, WIRE_FIELDS
 from vibralert.sinks import tables as tables_module
 from vibralert.sinks.tables import read_table
@@ -207,3 +208,12 @@ def test_only_rows_of_the_destinations_are_kept(spark, scratch, monkeypatch):
         writer(records, 0)
         assert read_table(spark, writer.path(name)).count() == len(kept[-1])
     assert kept == [{ALERT}, {REJECTED}, {VALID, ALERT}]
+
+
+def test_a_table_of_alerts_needs_no_texts_of_other_tables(spark, sf001, snapshot, scratch, monkeypatch):
+    columns, split = [], fanout.destinations
+    monkeypatch.setattr(fanout, "destinations", lambda staged: columns.append(staged.columns) or split(staged))
+    writer = FanoutWriter(snapshot.profiles_path, snapshot.profile_rows, f"{scratch}/out", destination_names=("alerts",))
+    writer(topic_records(tables.messages(spark, sf001)), 0)
+    assert columns == [[*ALERT_COLUMNS, "kind"]]
+    assert rows(read_table(spark, writer.path("alerts"))) == rows(batch.alerts(spark, sf001))
