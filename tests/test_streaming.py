@@ -217,3 +217,17 @@ def test_a_table_of_alerts_needs_no_texts_of_other_tables(spark, sf001, snapshot
     writer(topic_records(tables.messages(spark, sf001)), 0)
     assert columns == [[*ALERT_COLUMNS, "kind"]]
     assert rows(read_table(spark, writer.path("alerts"))) == rows(batch.alerts(spark, sf001))
+
+
+def test_copies_of_a_record_go_to_one_task(spark, scratch):
+    # Made-up records: four copies of each of 20 positions.
+    copies = spark.range(0, 80, 1, 1).selectExpr(
+        "cast(null as binary) key", "cast('{}' as binary) value", "'sensor_raw' topic", "0 partition", "id div 4 offset",
+        "timestamp'2026-03-01' timestamp", "0 timestampType")
+    copies.write.parquet(f"{scratch}/copies")
+    spread = message_stream(spark, starting="earliest", source="files", folder=f"{scratch}/copies", min_partitions=4)
+    found = []
+    query = spread.writeStream.option("checkpointLocation", f"{scratch}/copies-ck").trigger(**NOW).foreachBatch(
+        lambda records, _: found.extend(records.select("offset", F.spark_partition_id().alias("task")).distinct().collect()))
+    jobs.run_until_done(query.start())
+    assert len(found) == 20 and len({row.task for row in found}) > 1

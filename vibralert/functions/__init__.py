@@ -1,7 +1,7 @@
 """Column expressions shared by the operators (all JVM-side, no Python UDFs)."""
 
 from vibralert.functions.numbers import NUMBER_TEXT_PATTERN, is_number_text, number_from_text
-from vibralert.functions.json import STRICT_JSON, is_json_object_text, parse_json_once
+from vibralert.functions.json import STRICT_JSON, parse_json_once
 from vibralert.functions.text import double_text
 from vibralert.functions.time import device_time, seconds_between
 
@@ -10,7 +10,6 @@ __all__ = [
     "STRICT_JSON",
     "device_time",
     "double_text",
-    "is_json_object_text",
     "is_number_text",
     "number_from_text",
     "parse_json_once",
