@@ -210,6 +210,35 @@ def test_only_rows_of_the_destinations_are_kept(spark, scratch, monkeypatch):
     assert kept == [{ALERT}, {REJECTED}, {VALID, ALERT}]
 
 
+@pytest.mark.parametrize("shared", [False, True])
+def test_readings_for_all_destinations_are_graded_once(spark, sf001, snapshot, scratch, monkeypatch, shared):
+    plans, split = [], fanout.destinations
+    monkeypatch.setattr(fanout, "destinations", lambda staged: plans.append(staged._jdf.queryExecution().optimizedPlan().toString()) or split(staged))
+    profile = snapshot.profiles(spark).drop("deviceId").first().asDict() if shared else None
+    writer = FanoutWriter(snapshot.profiles_path, snapshot.profile_rows, f"{scratch}/out", shared_profile=profile)
+    settings = {"spark.sql.debug.maxToStringFields": "100", "spark.sql.adaptive.enabled": "false"}
+    for name, value in settings.items():  # the plan in full, and only one version of it
+        spark.conf.set(name, value)
+    try:
+        writer(topic_records(tables.messages(spark, sf001)), 0)
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    # Six axes are compared with two limits each.
+    assert plans[0].count("nanvl(") == 12
+
+
+def test_odd_records_reach_their_destinations(spark, scratch):
+    spark.createDataFrame([("a", *[0.0] * 6, *[1.0] * 12)], PROFILE_SCHEMA).write.parquet(f"{scratch}/profiles")
+    # Made-up records: no text, an empty one, a device without a profile, and an alert that comes twice.
+    payloads = [None, ""] + [json.dumps({name: device if name == "deviceId" else "2" for name in WIRE_FIELDS}) for device in "baa"]
+    records = spark.createDataFrame([(0, min(i, 3), text) for i, text in enumerate(payloads)], "partition int, offset long, payload string")
+    writer = FanoutWriter(f"{scratch}/profiles", 1, f"{scratch}/out")
+    writer(records, 0)
+    offsets = {name: sorted(row.offset for row in read_table(spark, writer.path(name)).collect()) for name in ("rejects", "dashboard", "alert_audit")}
+    assert offsets == {"rejects": [0, 1], "dashboard": [2, 3, 3], "alert_audit": [3, 3]}
+
+
 def test_a_table_of_alerts_needs_no_texts_of_other_tables(spark, sf001, snapshot, scratch, monkeypatch):
     columns, split = [], fanout.destinations
     monkeypatch.setattr(fanout, "destinations", lambda staged: columns.append(staged.columns) or split(staged))

@@ -15,7 +15,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vibralert.plans.grading import ALERT, ALERT_COLUMNS, DESTINATIONS, KINDS_OF, destinations, grade_records, stage
+from vibralert.plans.grading import (
+    ALERT, ALERT_COLUMNS, DESTINATIONS, KINDS_OF, REJECTED, VALID, destinations, grade_records, stage,
+)
 from vibralert.schemas import PROFILE_SCHEMA
 from vibralert.sinks.delivery import deliver_alert_posts, deliver_commands
 from vibralert.sinks.tables import publish_to_kafka, write_batch
@@ -81,7 +83,9 @@ class FanoutWriter:
         staged = stage(grade_records(records, profiles, self.profile_rows, self.shared_profile), axes=display)
         shown = ("display",) if self.show_rows else ()
         wanted = {kind for name in self.destination_names + shown for kind in KINDS_OF.get(name, (ALERT,))}
-        staged = staged.where(F.col("kind").isin(*wanted))
+        if wanted != {REJECTED, VALID, ALERT}:
+            # The optimizer moves this condition below the grading by copying the grading into it.
+            staged = staged.where(F.col("kind").isin(*wanted))
         if self.destination_names + shown == ("alerts",):
             # Without the texts of the other tables, the JVM also compiles the grading instead of interpreting it.
             staged = staged.select(*ALERT_COLUMNS, F.lit(ALERT).alias("kind"))
