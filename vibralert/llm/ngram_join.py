@@ -69,7 +69,9 @@ def shingle_sets(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.nd
     first = np.searchsorted(row, short)
     whole = np.array([mix(np.uint64(n) + mix(np.cumsum(mix(hashes[f : f + n] + np.uint64(7))))[-1:])[0] for f, n in zip(first, count[short])], np.uint64)
     found, owner = np.concatenate([found, whole]), np.concatenate([owner, short])
-    order = np.lexsort((found, owner))
+    order = np.argsort(found)
+    # Numbers of 16 bits, which suffice for the texts of nearly every slice, are sorted in linear time.
+    order = order[np.argsort(owner[order].astype(np.min_scalar_type(len(offsets))), kind="stable")]
     found, owner = found[order], owner[order]
     new = np.ones(len(found), bool)
     new[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
